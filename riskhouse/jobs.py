@@ -9,6 +9,7 @@ must also store tables write them under :meth:`TableStore.for_source`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskhouse.operators import dimensions as dims
 from riskhouse.operators import features as feats
@@ -213,3 +214,179 @@ def chronological_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def next_year_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return feats.next_year_features(country_year_counts(spark, source_dir))
+
+
+# ---- forecasting -------------------------------------------------------------
+
+from riskhouse.operators import forecast as fc  # noqa: E402
+from riskhouse.sources.tables import TableStore, checkpointed, export_csv  # noqa: E402
+
+
+def _store(spark: SparkSession, source_dir: str) -> TableStore:
+    return TableStore.for_source(spark, source_dir)
+
+
+def modelling_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country-year counts, materialized once so the model jobs never rescan incidents.
+
+    The saved series is spread by country over one wave of tasks, the layout the
+    feature windows and the per-country fits both need.
+    """
+    counts = checkpointed(country_year_counts(spark, source_dir), _store(spark, source_dir), "work/country_year_counts")
+    return fc.spread_by_country(counts)
+
+
+def boosted_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
+    split = feats.modelling_frame(modelling_series(spark, source_dir), feats.FORECAST_MIN_YEARS)
+    preds = fc.holdout_predictions(split, models=(reports.XGB,))
+    return preds.select("country_name", "year", "actual", "predicted")
+
+
+def forest_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
+    split = feats.modelling_frame(modelling_series(spark, source_dir), feats.FORECAST_MIN_YEARS)
+    preds = fc.holdout_predictions(split, models=(reports.FOREST,))
+    return preds.select("country_name", "year", "actual", "predicted")
+
+
+def forecast_from_series(counts: DataFrame, store: TableStore, min_years: int = feats.FORECAST_MIN_YEARS) -> DataFrame:
+    """Holdout both models, keep the better per country, refit it and forecast next year.
+
+    Replaces the stored ``predictions`` table, unless no country is eligible, in
+    which case the stored table is left as it was.
+    """
+    split = feats.modelling_frame(counts, min_years)
+    holdout = checkpointed(fc.holdout_predictions(split), store, "work/holdout_predictions")
+    winners = fc.select_winner(fc.holdout_accuracy(holdout))
+    ahead = feats.next_year_features(counts, min_years)
+    forecasts = fc.winner_forecasts(split, ahead, winners)
+    published = checkpointed(fc.risk_predictions(winners, forecasts, ahead), store, "work/risk_predictions")
+    if not published.isEmpty():
+        return store.write(published, "predictions")
+    return published
+
+
+def risk_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast_from_series(modelling_series(spark, source_dir), _store(spark, source_dir))
+
+
+def evaluate_series(
+    counts: DataFrame,
+    store: TableStore,
+    report: str = "model_evaluation",
+    frame: tuple[int, int] = feats.CURRENT_AND_TWO_BEFORE,
+    min_years: int = feats.EVALUATION_MIN_YEARS,
+) -> DataFrame:
+    """Holdout MAE, RMSE and R-squared of both model families, averaged per model.
+
+    Stores the per-country detail as table ``<report>_detail`` and exports the
+    summary as CSV under ``reports/<report>_summary``.
+    """
+    split = feats.modelling_frame(counts, min_years, frame)
+    preds = fc.holdout_predictions(split, boosted=fc.EVALUATION_BOOSTED)
+    detail = store.write(fc.regression_metrics(preds), f"{report}_detail")
+    summary = checkpointed(fc.evaluation_summary(detail), store, f"work/{report}_summary")
+    export_csv(summary, store.path("reports", f"{report}_summary"))
+    return summary
+
+
+def model_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluate_series(modelling_series(spark, source_dir), _store(spark, source_dir))
+
+
+def leak_free_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The evaluation with rolling features over the three previous years only."""
+    return evaluate_series(
+        modelling_series(spark, source_dir),
+        _store(spark, source_dir),
+        report="leak_free_evaluation",
+        frame=feats.THREE_BEFORE,
+    )
+
+
+# ---- raw loads and incident analytics ----------------------------------------
+
+from riskhouse.operators import incidents as inc  # noqa: E402
+from riskhouse.operators import operations as ops  # noqa: E402
+from riskhouse.schemas import INCIDENTS  # noqa: E402
+from riskhouse.sources.incident_files import parse_deliveries  # noqa: E402
+
+DELIVERY_TABLE = "raw/incident_deliveries"
+MERGED_INCIDENTS_TABLE = "raw/incidents"
+RAW_INDEX_TABLE = "raw/property_index"
+INDEX_EXPORT = "exports/property_index"
+
+
+def load_deliveries(objects: DataFrame, store: TableStore) -> DataFrame:
+    """Parse landed incident CSV objects into the stored raw batch table.
+
+    The table is partitioned by object key and only the loaded objects'
+    partitions are replaced, so reloading the same objects never duplicates rows.
+    """
+    parsed = parse_deliveries(objects)
+    store.write(parsed, DELIVERY_TABLE, partition_by=["source_key"], replace_partitions=True)
+    keys = objects.select(F.col("object_key").alias("source_key"))
+    return store.read(DELIVERY_TABLE).join(keys, "source_key", "left_semi").select(*parsed.columns)
+
+
+def incident_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_deliveries(_raw(spark, source_dir).incident_files, _store(spark, source_dir))
+
+
+def merge_incidents(incidents: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The newest version of each event over the raw table and parsed deliveries."""
+    columns = [f.name for f in INCIDENTS.fields]
+    both = incidents.select(*columns).unionByName(deliveries.select(*columns))
+    return staging.latest_versions(both)
+
+
+def incident_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the landed deliveries into the raw incident table (stored in the lake)."""
+    raw = _raw(spark, source_dir)
+    store = _store(spark, source_dir)
+    merged = merge_incidents(raw.incidents, load_deliveries(raw.incident_files, store))
+    return store.write(merged, MERGED_INCIDENTS_TABLE)
+
+
+def load_price_index(price_feed: DataFrame, store: TableStore) -> DataFrame:
+    """Replace the raw index table and its CSV export with the newest successful fetch."""
+    if feed.latest_successful_fetch(price_feed).isEmpty():
+        raise ValueError("the house-price feed has no successful fetch to load")
+    stored = store.write(feed.flatten_latest(price_feed), RAW_INDEX_TABLE)
+    export_csv(stored, store.path(INDEX_EXPORT))
+    return stored
+
+
+def price_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_price_index(_raw(spark, source_dir).price_feed, _store(spark, source_dir))
+
+
+def price_feed_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.fetch_revisions(_raw(spark, source_dir).price_feed)
+
+
+def task_failure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ops.task_failure_summary(_raw(spark, source_dir).task_runs)
+
+
+def task_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ops.task_duration_quantiles(_raw(spark, source_dir).task_runs)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inc.late_arrival_report(_raw(spark, source_dir).incidents)
+
+
+def incident_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inc.incident_corrections(_raw(spark, source_dir).incidents)
+
+
+def casualty_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inc.casualty_quantiles(stg_attacks(spark, source_dir))
+
+
+def group_count_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inc.group_count_estimate(stg_attacks(spark, source_dir))
+
+
+def country_name_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inc.country_name_reconciliation(stg_attacks(spark, source_dir), stg_economy(spark, source_dir))

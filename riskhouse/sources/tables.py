@@ -123,11 +123,19 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace table ``name`` with ``df``; return the stored table read back."""
+    def write(
+        self, df: DataFrame, name: str, partition_by: list[str] | None = None, replace_partitions: bool = False
+    ) -> DataFrame:
+        """Replace table ``name`` with ``df``; return the stored table read back.
+
+        With ``replace_partitions`` only the partitions present in ``df`` are
+        replaced and the table's other partitions are kept.
+        """
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if replace_partitions:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
         return self.read(name)
 
@@ -136,3 +144,29 @@ class TableStore:
 
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         return read_parquet_or_empty(self.spark, self.path(name), schema)
+
+
+def checkpointed(df: DataFrame, store: "TableStore | None" = None, name: str | None = None) -> DataFrame:
+    """Materialize ``df`` once and cut its lineage.
+
+    Uses a reliable checkpoint in the session's checkpoint folder
+    (``spark.checkpoint.dir``, shared storage on a cluster); without one, writes
+    ``df`` as table ``name`` of ``store`` and reads it back.  Either way a lost
+    executor re-reads the saved rows instead of recomputing the upstream plan.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    if store is None or name is None:
+        raise RuntimeError("set spark.checkpoint.dir or pass a table store to materialize into")
+    return store.write(df, name)
+
+
+def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write ``df`` as CSV with a header, replacing what was at ``path``.
+
+    Quotes are doubled inside quoted fields and NULL is written as an empty field.
+    ``single_file`` gathers the rows into one part file; use it only for small
+    report tables.
+    """
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
