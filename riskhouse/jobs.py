@@ -390,3 +390,71 @@ def group_count_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def country_name_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return inc.country_name_reconciliation(stg_attacks(spark, source_dir), stg_economy(spark, source_dir))
+
+
+# ---- plans -------------------------------------------------------------------
+
+from riskhouse.plans import snapshots as snap  # noqa: E402
+from riskhouse.plans.audit import audit_append as append_audit  # noqa: E402
+from riskhouse.plans.daily import run_daily_refresh  # noqa: E402
+from riskhouse.plans.warehouse import PUBLISHED, refresh_warehouse  # noqa: E402
+
+SNAPSHOT_TABLES = [
+    "dim_country",
+    "dim_date",
+    "dim_location",
+    "dim_attack",
+    "dim_target",
+    "dim_perpetrator",
+    "dim_weapon",
+    "dim_narrative",
+    "dim_economy",
+    "fact_attacks",
+    "mart_risk_analysis",
+    "predictions",
+]
+OBJECTS_TABLE = "raw/objects"
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild and publish the warehouse from the raw incidents and the newest index fetch."""
+    raw = _raw(spark, source_dir)
+    return refresh_warehouse(raw.incidents, feed.flatten_latest(raw.price_feed), _store(spark, source_dir))
+
+
+def _snapshot_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    store = _store(spark, source_dir)
+    warehouse_refresh(spark, source_dir).collect()
+    tables = {name: store.read(name) for name in PUBLISHED}
+    tables["predictions"] = _raw(spark, source_dir).risk_forecasts
+    return {name: tables[name] for name in SNAPSHOT_TABLES}
+
+
+def table_snapshot(spark: SparkSession, source_dir: str, ds: str | None = None) -> DataFrame:
+    """Refresh the warehouse, then save it and the predictions under snapshot ``ds`` (default: today, UTC)."""
+    store = _store(spark, source_dir)
+    return snap.table_snapshot(_snapshot_inputs(spark, source_dir), store.path("snapshots"), ds or snap.today())
+
+
+def raw_snapshot(spark: SparkSession, source_dir: str, ds: str | None = None) -> DataFrame:
+    store = _store(spark, source_dir)
+    return snap.raw_snapshot(_raw(spark, source_dir).incident_files, store.path("snapshots"), ds or snap.today())
+
+
+def snapshot_restore(spark: SparkSession, source_dir: str, ds: str | None = None) -> DataFrame:
+    """Snapshot the refreshed warehouse and the landed objects under ``ds``, then restore them."""
+    ds = ds or snap.today()
+    store = _store(spark, source_dir)
+    root = store.path("snapshots")
+    snap.table_snapshot(_snapshot_inputs(spark, source_dir), root, ds).collect()
+    snap.raw_snapshot(_raw(spark, source_dir).incident_files, root, ds).count()
+    return snap.snapshot_restore(spark, root, ds, SNAPSHOT_TABLES, store, OBJECTS_TABLE, overwrite=True)
+
+
+def audit_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append every task run record to the audit log; return the appended rows."""
+    return append_audit(_raw(spark, source_dir).task_runs, _store(spark, source_dir)).rows
+
+
+def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_daily_refresh(_raw(spark, source_dir), _store(spark, source_dir))

@@ -220,3 +220,43 @@ SELECT countries[CAST(split_part(series_key, ':', 1) AS INTEGER) + 1].name AS co
        CAST(substr(periods[CAST(o.key AS INTEGER) + 1].id, 1, 4) AS BIGINT) AS year
 FROM obs
 """
+
+# Reference SQL (DuckDB): changes between consecutive successful fetches.
+PRICE_FEED_REVISIONS_SQL = r"""
+WITH fetches AS (
+  SELECT fetch_id, fetched_at, body FROM price_feed WHERE status_code = 200 AND body IS NOT NULL
+),
+chain AS (
+  SELECT fetch_id, lag(fetch_id) OVER (ORDER BY fetched_at, fetch_id) AS prev_id FROM fetches
+),
+doc AS (
+  SELECT fetch_id, json_transform(body, '{"dataSets": [{"series": "MAP(VARCHAR, STRUCT(observations MAP(VARCHAR, DOUBLE[])))"}],
+    "structure": {"dimensions": {"series": [{"values": [{"name": "VARCHAR"}]}],
+                                 "observation": [{"values": [{"id": "VARCHAR"}]}]}}}') AS d
+  FROM fetches
+),
+series AS (
+  SELECT fetch_id, d.structure.dimensions.series[1]."values" AS countries,
+         d.structure.dimensions.observation[1]."values" AS periods,
+         unnest(map_entries(d.dataSets[1].series)) AS s
+  FROM doc
+),
+obs AS (
+  SELECT fetch_id, countries, periods, s.key AS series_key, unnest(map_entries(s.value.observations)) AS o
+  FROM series
+),
+flat AS (
+  SELECT fetch_id, countries[CAST(split_part(series_key, ':', 1) AS INTEGER) + 1].name AS country,
+         periods[CAST(o.key AS INTEGER) + 1].id AS period, o.value[1] AS value
+  FROM obs
+),
+newer AS (SELECT c.fetch_id, f.country, f.period, f.value FROM chain AS c JOIN flat AS f ON f.fetch_id = c.fetch_id
+          WHERE c.prev_id IS NOT NULL),
+older AS (SELECT c.fetch_id, f.country, f.period, f.value FROM chain AS c JOIN flat AS f ON f.fetch_id = c.prev_id)
+SELECT coalesce(n.fetch_id, o.fetch_id) AS fetch_id, coalesce(n.country, o.country) AS country,
+       coalesce(n.period, o.period) AS period, o.value AS old_value, n.value AS new_value,
+       CASE WHEN o.fetch_id IS NULL THEN 'added' WHEN n.fetch_id IS NULL THEN 'removed' ELSE 'revised' END AS change
+FROM newer AS n
+FULL OUTER JOIN older AS o ON n.fetch_id = o.fetch_id AND n.country = o.country AND n.period = o.period
+WHERE o.fetch_id IS NULL OR n.fetch_id IS NULL OR o.value IS DISTINCT FROM n.value
+"""
