@@ -222,8 +222,13 @@ from riskhouse.operators import forecast as fc  # noqa: E402
 from riskhouse.sources.tables import TableStore, checkpointed, export_csv  # noqa: E402
 
 
-def _store(spark: SparkSession, source_dir: str) -> TableStore:
-    return TableStore.for_source(spark, source_dir)
+def _store(spark: SparkSession, source_dir: str, job: str) -> TableStore:
+    """The storage area of one job over one input folder.
+
+    Each job writes only its own area, so running one job never rewrites the
+    files behind another job's result.
+    """
+    return TableStore.for_source(spark, source_dir, area=job)
 
 
 def modelling_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -232,7 +237,7 @@ def modelling_series(spark: SparkSession, source_dir: str) -> DataFrame:
     The saved series is spread by country over one wave of tasks, the layout the
     feature windows and the per-country fits both need.
     """
-    counts = checkpointed(country_year_counts(spark, source_dir), _store(spark, source_dir), "work/country_year_counts")
+    counts = checkpointed(country_year_counts(spark, source_dir), _store(spark, source_dir, "modelling_series"), "work/country_year_counts")
     return fc.spread_by_country(counts)
 
 
@@ -266,7 +271,7 @@ def forecast_from_series(counts: DataFrame, store: TableStore, min_years: int =
 
 
 def risk_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast_from_series(modelling_series(spark, source_dir), _store(spark, source_dir))
+    return forecast_from_series(modelling_series(spark, source_dir), _store(spark, source_dir, "risk_forecast"))
 
 
 def evaluate_series(
@@ -290,14 +295,14 @@ def evaluate_series(
 
 
 def model_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return evaluate_series(modelling_series(spark, source_dir), _store(spark, source_dir))
+    return evaluate_series(modelling_series(spark, source_dir), _store(spark, source_dir, "model_evaluation"))
 
 
 def leak_free_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The evaluation with rolling features over the three previous years only."""
     return evaluate_series(
         modelling_series(spark, source_dir),
-        _store(spark, source_dir),
+        _store(spark, source_dir, "leak_free_evaluation"),
         report="leak_free_evaluation",
         frame=feats.THREE_BEFORE,
     )
@@ -329,7 +334,7 @@ def load_deliveries(objects: DataFrame, store: TableStore) -> DataFrame:
 
 
 def incident_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_deliveries(_raw(spark, source_dir).incident_files, _store(spark, source_dir))
+    return load_deliveries(_raw(spark, source_dir).incident_files, _store(spark, source_dir, "incident_file_load"))
 
 
 def merge_incidents(incidents: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -342,7 +347,7 @@ def merge_incidents(incidents: DataFrame, deliveries: DataFrame) -> DataFrame:
 def incident_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the landed deliveries into the raw incident table (stored in the lake)."""
     raw = _raw(spark, source_dir)
-    store = _store(spark, source_dir)
+    store = _store(spark, source_dir, "incident_upsert")
     merged = merge_incidents(raw.incidents, load_deliveries(raw.incident_files, store))
     return store.write(merged, MERGED_INCIDENTS_TABLE)
 
@@ -357,7 +362,7 @@ def load_price_index(price_feed: DataFrame, store: TableStore) -> DataFrame:
 
 
 def price_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_price_index(_raw(spark, source_dir).price_feed, _store(spark, source_dir))
+    return load_price_index(_raw(spark, source_dir).price_feed, _store(spark, source_dir, "price_feed_load"))
 
 
 def price_feed_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -419,12 +424,13 @@ OBJECTS_TABLE = "raw/objects"
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and publish the warehouse from the raw incidents and the newest index fetch."""
     raw = _raw(spark, source_dir)
-    return refresh_warehouse(raw.incidents, feed.flatten_latest(raw.price_feed), _store(spark, source_dir))
+    return refresh_warehouse(raw.incidents, feed.flatten_latest(raw.price_feed), _store(spark, source_dir, "warehouse_refresh"))
 
 
-def _snapshot_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    store = _store(spark, source_dir)
-    warehouse_refresh(spark, source_dir).collect()
+def _snapshot_inputs(spark: SparkSession, source_dir: str, store: TableStore) -> dict[str, DataFrame]:
+    """Refresh the warehouse into ``store`` and list the tables a snapshot saves."""
+    raw = _raw(spark, source_dir)
+    refresh_warehouse(raw.incidents, feed.flatten_latest(raw.price_feed), store).collect()
     tables = {name: store.read(name) for name in PUBLISHED}
     tables["predictions"] = _raw(spark, source_dir).risk_forecasts
     return {name: tables[name] for name in SNAPSHOT_TABLES}
@@ -432,29 +438,29 @@ def _snapshot_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFram
 
 def table_snapshot(spark: SparkSession, source_dir: str, ds: str | None = None) -> DataFrame:
     """Refresh the warehouse, then save it and the predictions under snapshot ``ds`` (default: today, UTC)."""
-    store = _store(spark, source_dir)
-    return snap.table_snapshot(_snapshot_inputs(spark, source_dir), store.path("snapshots"), ds or snap.today())
+    store = _store(spark, source_dir, "table_snapshot")
+    return snap.table_snapshot(_snapshot_inputs(spark, source_dir, store), store.path("snapshots"), ds or snap.today())
 
 
 def raw_snapshot(spark: SparkSession, source_dir: str, ds: str | None = None) -> DataFrame:
-    store = _store(spark, source_dir)
+    store = _store(spark, source_dir, "raw_snapshot")
     return snap.raw_snapshot(_raw(spark, source_dir).incident_files, store.path("snapshots"), ds or snap.today())
 
 
 def snapshot_restore(spark: SparkSession, source_dir: str, ds: str | None = None) -> DataFrame:
     """Snapshot the refreshed warehouse and the landed objects under ``ds``, then restore them."""
     ds = ds or snap.today()
-    store = _store(spark, source_dir)
+    store = _store(spark, source_dir, "snapshot_restore")
     root = store.path("snapshots")
-    snap.table_snapshot(_snapshot_inputs(spark, source_dir), root, ds).collect()
+    snap.table_snapshot(_snapshot_inputs(spark, source_dir, store), root, ds).collect()
     snap.raw_snapshot(_raw(spark, source_dir).incident_files, root, ds).count()
     return snap.snapshot_restore(spark, root, ds, SNAPSHOT_TABLES, store, OBJECTS_TABLE, overwrite=True)
 
 
 def audit_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append every task run record to the audit log; return the appended rows."""
-    return append_audit(_raw(spark, source_dir).task_runs, _store(spark, source_dir)).rows
+    return append_audit(_raw(spark, source_dir).task_runs, _store(spark, source_dir, "audit_append")).rows
 
 
 def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_daily_refresh(_raw(spark, source_dir), _store(spark, source_dir))
+    return run_daily_refresh(_raw(spark, source_dir), _store(spark, source_dir, "daily_refresh"))
