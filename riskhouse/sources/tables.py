@@ -115,7 +115,7 @@ class TableStore:
         return cls(spark, f"{base.rstrip('/')}/riskhouse/{tag}/{area}")
 
     def path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
+        return "/".join([self.root, *[p for p in parts if p]])
 
     def sub(self, *parts: str) -> "TableStore":
         return TableStore(self.spark, self.path(*parts))

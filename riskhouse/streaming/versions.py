@@ -1,0 +1,103 @@
+"""Keyed state of the newest version of each incident.
+
+``applyInPandasWithState`` keeps, per event id, the arrival time of the newest
+version seen so far plus what that version contributed.  A repeat or an older
+version changes nothing; a newer one replaces the state.  The state lives in the
+streaming query's state store (use the RocksDB provider for large key counts),
+checkpointed with the query, so a restart neither loses nor repeats an update.
+No watermark drops anything: a correction may arrive at any age.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from riskhouse.functions.tasks import ship_with_tasks
+
+COUNT_STATE = "arrived long, counted boolean, country_name string, year long"
+DELTAS = "country_name string, year long, delta long"
+MIN_YEAR_EXCLUSIVE = 1900
+
+
+def _newest(pdfs) -> pd.Series:
+    rows = pd.concat(list(pdfs), ignore_index=True)
+    rows = rows.sort_values(["_arrived"] + [c for c in rows.columns if c != "_arrived"], kind="stable", na_position="first")
+    return rows.iloc[-1]
+
+
+def _count_deltas(key, pdfs, state):
+    newest = _newest(pdfs)
+    arrived = int(newest["_arrived"])
+    if state.exists:
+        seen, counted, country, year = state.get
+        if arrived <= seen:
+            return
+    else:
+        counted, country, year = False, None, None
+    out = []
+    if counted:
+        out.append((country, int(year), -1))
+    now_counted = bool(newest["_countable"])
+    if now_counted:
+        out.append((newest["country_name"], int(newest["year"]), 1))
+    state.update((arrived, now_counted, newest["country_name"], int(newest["year"])))
+    if out:
+        yield pd.DataFrame(out, columns=["country_name", "year", "delta"])
+
+
+ship_with_tasks(sys.modules[__name__])
+
+
+def countable() -> F.Column:
+    """A version counts when it is dated after 1900 and fully located."""
+    cond = F.col("iyear") > MIN_YEAR_EXCLUSIVE
+    for raw in ("country_txt", "region_txt", "city", "latitude", "longitude"):
+        cond = cond & F.col(raw).isNotNull()
+    return cond
+
+
+def country_year_deltas(arrivals: DataFrame) -> DataFrame:
+    """+1 / -1 changes of located-incident counts per (country, year) as versions arrive."""
+    versions = arrivals.select(
+        "eventid",
+        F.unix_micros("ingested_at").alias("_arrived"),
+        F.col("country_txt").alias("country_name"),
+        F.col("iyear").alias("year"),
+        countable().alias("_countable"),
+    )
+    return versions.groupBy("eventid").applyInPandasWithState(
+        _count_deltas, DELTAS, COUNT_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+
+
+NEWEST_STATE = "arrived long"
+
+
+def _newer_versions(key, pdfs, state):
+    newest = _newest(pdfs)
+    arrived = int(newest["_arrived"])
+    if state.exists and arrived <= state.get[0]:
+        return
+    state.update((arrived,))
+    yield newest.to_frame().T
+
+
+def newest_versions(arrivals: DataFrame) -> DataFrame:
+    """Each arriving version that is newer than every version seen before for its event.
+
+    The output rows are the incident columns with ``_arrived`` (microseconds)
+    in place of ``ingested_at``.
+    """
+    columns = [c for c in arrivals.columns if c != "ingested_at"]
+    rows = arrivals.select(*columns, F.unix_micros("ingested_at").alias("_arrived"))
+    schema = rows.schema
+    return rows.groupBy("eventid").applyInPandasWithState(
+        _newer_versions, schema, NEWEST_STATE, "append", GroupStateTimeout.NoTimeout
+    )
