@@ -97,13 +97,13 @@ FORECAST_SCHEMA = T.StructType(
 ship_with_tasks(trees, sys.modules[__name__])
 
 
-def fitting_partitions(spark: SparkSession) -> int:
-    """Partitions for the grouped fits: one wave of tasks over the cluster's cores."""
-    return max(1, spark.sparkContext.defaultParallelism)
+def fitting_partitions(spark: SparkSession, per_core: int = 2) -> int:
+    """Partitions for the grouped fits: a few per core, so uneven countries still balance."""
+    return max(1, per_core * spark.sparkContext.defaultParallelism)
 
 
 def spread_by_country(series: DataFrame) -> DataFrame:
-    """Hash-partition a country series into one wave of fitting tasks.
+    """Hash-partition a country series into the fitting tasks.
 
     Done before the feature windows, this one shuffle serves the windows and the
     grouped fits alike.  A fixed-count repartition is never merged by adaptive

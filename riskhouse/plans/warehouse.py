@@ -20,6 +20,7 @@ folder; the same inputs give the same tables.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -44,6 +45,16 @@ STAGED_INCIDENTS = "staging/stg_attacks"
 RELATION_ORDER = ["stg_attacks", "stg_economy"] + PUBLISHED
 
 
+# Independent table writes submitted at once; Spark runs them as concurrent jobs.
+CONCURRENT_WRITES = 4
+
+
+def _write_all(store: TableStore, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = {name: pool.submit(store.write, df, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 class WarehouseCheckError(RuntimeError):
     """Raised when a rebuilt warehouse violates a primary or foreign key."""
 
@@ -76,16 +87,15 @@ def refresh_warehouse(incidents: DataFrame, raw_index: DataFrame, store: TableSt
     try:
         stg = build.write(staging.stg_attacks(incidents), "stg_attacks")
         stg_econ = build.write(staging.stg_economy(raw_index), "stg_economy")
-        built = {name: build.write(df, name) for name, df in build_tables(stg, stg_econ).items()}
+        built = _write_all(build, build_tables(stg, stg_econ))
         keyed = {name: built[name] for name in quality.WAREHOUSE_PRIMARY_KEYS}
         pk = quality.primary_key_check(keyed).limit(20).collect()
         fk = quality.foreign_key_check(keyed).limit(20).collect()
         if pk or fk:
             raise WarehouseCheckError(f"key violations, nothing published: primary {pk}, foreign {fk}")
         counts = {"stg_attacks": stg.count(), "stg_economy": stg_econ.count()}
-        store.write(stg, STAGED_INCIDENTS)
-        for name in PUBLISHED:
-            counts[name] = store.write(built[name], name).count()
+        published = _write_all(store, {STAGED_INCIDENTS: stg, **{name: built[name] for name in PUBLISHED}})
+        counts.update({name: published[name].count() for name in PUBLISHED})
     finally:
         remove_path(spark, build.root)
     rows = [(name, int(counts[name])) for name in RELATION_ORDER]

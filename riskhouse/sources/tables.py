@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -147,18 +148,24 @@ class TableStore:
 
 
 def checkpointed(df: DataFrame, store: "TableStore | None" = None, name: str | None = None) -> DataFrame:
-    """Materialize ``df`` once and cut its lineage.
+    """Compute ``df`` once, save it as Parquet and continue from the saved rows.
 
-    Uses a reliable checkpoint in the session's checkpoint folder
-    (``spark.checkpoint.dir``, shared storage on a cluster); without one, writes
-    ``df`` as table ``name`` of ``store`` and reads it back.  Either way a lost
-    executor re-reads the saved rows instead of recomputing the upstream plan.
+    The rows go to a new folder under the session's checkpoint folder
+    (``spark.checkpoint.dir``, shared storage on a cluster), or under ``store``
+    when no checkpoint folder is set.  Later steps and retries after a lost
+    executor read the saved rows instead of recomputing the upstream plan.
+    (An RDD checkpoint would run the plan a second time to write it.)
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    if store is None or name is None:
-        raise RuntimeError("set spark.checkpoint.dir or pass a table store to materialize into")
-    return store.write(df, name)
+    spark = df.sparkSession
+    base = spark.sparkContext.getCheckpointDir()
+    if base:
+        folder = f"{base.rstrip('/')}/riskhouse/{name or 'rows'}-{uuid.uuid4().hex}"
+    elif store is not None:
+        folder = store.path("_saved", f"{name or 'rows'}-{uuid.uuid4().hex}")
+    else:
+        raise RuntimeError("set spark.checkpoint.dir or pass a table store to save into")
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
