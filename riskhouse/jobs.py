@@ -16,7 +16,7 @@ from riskhouse.operators import features as feats
 from riskhouse.operators import marts, quality, reports, staging
 from riskhouse.operators.fact import fact_attacks as build_fact
 from riskhouse.sources import price_feed as feed
-from riskhouse.sources.tables import RawTables
+from riskhouse.sources.tables import RawTables, TableStore, checkpointed, export_csv
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
@@ -89,9 +89,13 @@ def fact_attacks(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_fact(stg_attacks(spark, source_dir), annual_economy(spark, source_dir))
 
 
-def warehouse_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The nine dimensions and the fact as lazy DataFrames over one staging plan."""
-    stg = stg_attacks(spark, source_dir)
+def warehouse_tables(spark: SparkSession, source_dir: str, job: str = "warehouse_tables") -> dict[str, DataFrame]:
+    """The nine dimensions and the fact over one saved copy of staging.
+
+    Staging is computed once (one version shuffle) and every table reads the
+    saved rows, pruned to its own columns.
+    """
+    stg = checkpointed(stg_attacks(spark, source_dir), _store(spark, source_dir, job), "work/stg_attacks")
     annual = annual_economy(spark, source_dir)
     country = dims.dim_country(stg)
     return {
@@ -109,11 +113,11 @@ def warehouse_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFram
 
 
 def primary_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.primary_key_check(warehouse_tables(spark, source_dir))
+    return quality.primary_key_check(warehouse_tables(spark, source_dir, "primary_key_check"))
 
 
 def foreign_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.foreign_key_check(warehouse_tables(spark, source_dir))
+    return quality.foreign_key_check(warehouse_tables(spark, source_dir, "foreign_key_check"))
 
 
 def incident_validation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,9 +136,14 @@ def security_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_risk_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Located incidents per country-year joined with the yearly index, labelled.
+
+    The inner join with the located counts already keeps only countries that
+    have incidents, so the index needs no separate restriction to incident
+    countries (which would deduplicate the incidents a second time).
+    """
     stg = stg_attacks(spark, source_dir)
-    econ = marts.economic_metrics(annual_economy(spark, source_dir), dims.dim_country(stg))
-    return marts.mart_risk_analysis(marts.security_metrics(stg), econ)
+    return marts.mart_risk_analysis(marts.security_metrics(stg), annual_economy(spark, source_dir))
 
 
 def country_year_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,7 +228,6 @@ def next_year_features(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- forecasting -------------------------------------------------------------
 
 from riskhouse.operators import forecast as fc  # noqa: E402
-from riskhouse.sources.tables import TableStore, checkpointed, export_csv  # noqa: E402
 
 
 def _store(spark: SparkSession, source_dir: str, job: str) -> TableStore:

@@ -17,14 +17,13 @@ INDEX_COUNTRY_ALIASES = {
 def latest_versions(incidents: DataFrame, key: str = "eventid", version: str = "ingested_at") -> DataFrame:
     """One row per ``key``: its row with the greatest ``version``.
 
-    Rows equal in key and version are copies, so any one of them stands for all;
-    should two such rows differ, a hash of the row decides, so the pick never
-    depends on arrival order.  Planned as a row-number window with a filter of
-    1, which Spark turns into a partial per-key limit before the shuffle and a
-    final one after it.
+    Rows equal in key and version are copies, so any one of them stands for all.
+    Planned as a row-number window with a filter of 1, which Spark turns into a
+    partial per-key limit before the shuffle and a final one after it.  The
+    window reads only the key and version, so the scan and the shuffle carry
+    just the columns the caller goes on to use.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in incidents.columns])
-    w = Window.partitionBy(key).orderBy(F.col(version).desc(), row_hash.desc())
+    w = Window.partitionBy(key).orderBy(F.col(version).desc())
     return (
         incidents.withColumn("_version_rank", F.row_number().over(w))
         .where(F.col("_version_rank") == 1)

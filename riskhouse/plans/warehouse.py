@@ -75,8 +75,7 @@ def build_tables(stg: DataFrame, stg_econ: DataFrame) -> dict[str, DataFrame]:
         "dim_economy": dims.dim_economy(annual, country),
         "fact_attacks": fact_attacks(stg, annual),
     }
-    econ = marts.economic_metrics(annual, country)
-    tables["mart_risk_analysis"] = marts.mart_risk_analysis(marts.security_metrics(stg), econ)
+    tables["mart_risk_analysis"] = marts.mart_risk_analysis(marts.security_metrics(stg), annual)
     return tables
 
 
