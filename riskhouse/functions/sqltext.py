@@ -1,7 +1,7 @@
 """Assemble reference SQL statements from named relation bodies.
 
-The reference SQL kept beside each query states, in plain SQL over the raw tables,
-what the query returns; tests run it in DuckDB and compare.  Each statement is
+The SQL kept beside a query states in plain SQL over the raw tables what the
+query returns; tests run it in DuckDB and compare.  Each statement is
 built as ``WITH <name> AS (<body>), ... <select>`` from the bodies of the
 relations it reads.
 """

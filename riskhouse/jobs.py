@@ -13,12 +13,20 @@ from pyspark.sql import functions as F
 
 from riskhouse.operators import dimensions as dims
 from riskhouse.operators import features as feats
+from riskhouse.operators import forecast as fc
+from riskhouse.operators import incidents as inc
 from riskhouse.operators import marts, quality, reports, staging
+from riskhouse.operators import operations as ops
 from riskhouse.operators.fact import fact_attacks as build_fact
+from riskhouse.plans import snapshots as snap
+from riskhouse.plans.audit import audit_append as append_audit
+from riskhouse.plans.daily import run_daily_refresh
+from riskhouse.plans.warehouse import PUBLISHED, refresh_warehouse
+from riskhouse.schemas import INCIDENTS
 from riskhouse.sources import price_feed as feed
+from riskhouse.sources.incident_files import parse_deliveries
 from riskhouse.sources.tables import RawTables, TableStore, checkpointed, export_csv
 
-
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
     return RawTables(spark, source_dir)
 
@@ -227,7 +235,6 @@ def next_year_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- forecasting -------------------------------------------------------------
 
-from riskhouse.operators import forecast as fc  # noqa: E402
 
 
 def _store(spark: SparkSession, source_dir: str, job: str) -> TableStore:
@@ -318,10 +325,6 @@ def leak_free_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- raw loads and incident analytics ----------------------------------------
 
-from riskhouse.operators import incidents as inc  # noqa: E402
-from riskhouse.operators import operations as ops  # noqa: E402
-from riskhouse.schemas import INCIDENTS  # noqa: E402
-from riskhouse.sources.incident_files import parse_deliveries  # noqa: E402
 
 DELIVERY_TABLE = "raw/incident_deliveries"
 MERGED_INCIDENTS_TABLE = "raw/incidents"
@@ -407,10 +410,6 @@ def country_name_reconciliation(spark: SparkSession, source_dir: str) -> DataFra
 
 # ---- plans -------------------------------------------------------------------
 
-from riskhouse.plans import snapshots as snap  # noqa: E402
-from riskhouse.plans.audit import audit_append as append_audit  # noqa: E402
-from riskhouse.plans.daily import run_daily_refresh  # noqa: E402
-from riskhouse.plans.warehouse import PUBLISHED, refresh_warehouse  # noqa: E402
 
 SNAPSHOT_TABLES = [
     "dim_country",

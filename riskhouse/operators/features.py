@@ -29,8 +29,8 @@ FORECAST_MIN_YEARS = 13
 EVALUATION_MIN_YEARS = 10
 TRAIN_SHARE_NUM, TRAIN_SHARE_DEN = 4, 5  # first floor(0.8 n) rows train
 
-# Rolling window of the current row and the two before it: the reference form,
-# which lets the predicted year's own count feed its features.
+# Rolling window of the current row and the two before it: the default form,
+# which lets the predicted year's own count feed its own features.
 CURRENT_AND_TWO_BEFORE = (-2, 0)
 # Rolling window of the three rows before the current one: the leak-free form.
 THREE_BEFORE = (-3, -1)

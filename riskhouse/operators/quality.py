@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskhouse.functions import is_calendar_date
@@ -110,21 +110,16 @@ def incident_validation(incidents: DataFrame, min_year_exclusive: int = 1900) ->
     """Raw incident rows that repeat an event id or break a date, year or coordinate rule.
 
     One row per (distinct raw row, reason).  Identical copies are counted, not
-    listed.  Everything happens after one shuffle by event id: the per-event and
-    per-version counts share that partitioning.
+    listed.  Copies and per-event row counts are both plain aggregates with
+    map-side partial counts, so even an event id repeated on a large share of
+    the rows collapses before the shuffle; the two meet in one join on event id.
     """
-    by_event = Window.partitionBy("eventid")
-    by_version = Window.partitionBy("eventid", "ingested_at")
-    pick = Window.partitionBy("eventid", "ingested_at").orderBy(F.lit(1))
-    rows = incidents.select(
-        "eventid", "ingested_at", "iyear", "imonth", "iday", "latitude", "longitude"
-    ).select(
-        "*",
-        F.count(F.lit(1)).over(by_event).alias("event_rows"),
-        F.count(F.lit(1)).over(by_version).alias("copies"),
-        F.row_number().over(pick).alias("_copy"),
+    versions = incidents.groupBy("eventid", "ingested_at").agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.any_value(c).alias(c) for c in ("iyear", "imonth", "iday", "latitude", "longitude")],
     )
-    versions = rows.where(F.col("_copy") == 1)
+    per_event = incidents.groupBy("eventid").agg(F.count(F.lit(1)).alias("event_rows"))
+    rows = versions.join(per_event, "eventid")
     lat, lon = F.col("latitude"), F.col("longitude")
     reasons = F.array(
         F.when(F.col("event_rows") > 1, F.lit("repeated_event")),
@@ -144,7 +139,7 @@ def incident_validation(incidents: DataFrame, min_year_exclusive: int = 1900) ->
         ),
         F.when(lat.isNull() != lon.isNull(), F.lit("half_located")),
     )
-    return versions.select(
+    return rows.select(
         "eventid",
         "ingested_at",
         F.explode(F.array_compact(reasons)).alias("reason"),
