@@ -154,6 +154,11 @@ def mart_risk_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.mart_risk_analysis(marts.security_metrics(stg), annual_economy(spark, source_dir))
 
 
+def country_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-country yearly incidents and deaths with year-over-year change and a rolling mean."""
+    return marts.country_risk_trend(marts.security_metrics(stg_attacks(spark, source_dir)))
+
+
 def country_year_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.country_year_counts(stg_attacks(spark, source_dir))
 
