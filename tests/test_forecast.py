@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 import numpy as np
 import pytest
@@ -135,3 +136,40 @@ def test_holdout_predictions_do_not_depend_on_partitioning(spark, sf0001):
     assert runs[0] == runs[1] and len(runs[0]) > 0
     for row in runs[0]:
         assert math.isfinite(row[4]) and row[4] > -1
+
+
+def test_missing_forecast_table_reads_as_empty(spark):
+    from riskhouse import jobs
+
+    folder = tempfile.mkdtemp(prefix="riskhouse-empty-")
+    assert jobs.ranked_predictions(spark, folder).count() == 0
+    assert jobs.safest_country(spark, folder).collect()[0].country_name == "N/A"
+    board = jobs.model_scoreboard(spark, folder).collect()[0]
+    assert (board.countries, board.avg_xgb_accuracy, board.accuracy_gap) == (0, 0.0, 0.0)
+
+
+def test_forest_predictions_stay_within_train_counts(spark, sf0001):
+    from riskhouse import jobs
+
+    split = feats.modelling_frame(jobs.country_year_counts(spark, sf0001), 13)
+    preds = fc.holdout_predictions(split, models=(fc.FOREST,), forest=fc.ForestSettings(n_trees=30))
+    bounds = (
+        split.where(F.col("is_train"))
+        .groupBy("country_name")
+        .agg(F.min("annual_attacks").alias("lo"), F.max("annual_attacks").alias("hi"))
+    )
+    out = preds.join(bounds, "country_name")
+    assert out.count() > 0
+    assert out.where((F.col("predicted") < F.col("lo") - 1e-9) | (F.col("predicted") > F.col("hi") + 1e-9)).count() == 0
+
+
+def test_no_eligible_country_keeps_stored_predictions(spark, series):
+    from riskhouse import jobs
+    from riskhouse.sources.tables import TableStore
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="riskhouse-preds-"))
+    kept = spark.createDataFrame([("Old", 2020, 1.0, 1.0, 50.0, 40.0, 50.0, "XGBoost")], jobs._raw(spark, "/").risk_forecasts.schema)
+    store.write(kept, "predictions")
+    short = series.orderBy("year").limit(12)
+    assert jobs.forecast_from_series(short, store).count() == 0
+    assert store.read("predictions").collect()[0].country_name == "Old"
