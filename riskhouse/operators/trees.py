@@ -40,24 +40,37 @@ class Tree:
             node[rows] = np.where(go_left, self.left[node[inner]], self.right[node[inner]])
 
 
-def _best_split(Xn, s, w, c, lam, min_weight, min_count, min_gain):
+def _best_split(Xn, s, w, lam, min_weight, min_count, min_gain):
     """Best (column, threshold) of a node by the gain ``S_L^2/(W_L+lam) + S_R^2/(W_R+lam) - S^2/(W+lam)``.
 
-    ``s`` are per-row sums (gradients or weighted labels), ``w`` weights, ``c``
-    distinct-row indicators; all columns of ``Xn`` are searched at once.
+    ``s`` are per-row sums (gradients or weighted labels) and ``w`` row weights,
+    or None when every weight is 1; each row of the node is a distinct row, so
+    row counts are positions.  All columns of ``Xn`` are searched at once.
     """
     m, k = Xn.shape
-    if m < 2:
+    if m < max(2, 2 * min_count):
         return None
     order = Xn.argsort(axis=0, kind="stable")
     xs = Xn[order, np.arange(k)]
-    cum = np.stack((s, w, c))[:, order].cumsum(axis=1)
-    s_tot, w_tot, c_tot = cum[0, -1, 0], cum[1, -1, 0], cum[2, -1, 0]
-    SL, WL, CL = cum[0, :-1], cum[1, :-1], cum[2, :-1]
-    SR, WR, CR = s_tot - SL, w_tot - WL, c_tot - CL
-    ok = (xs[1:] > xs[:-1]) & (WL >= min_weight) & (WR >= min_weight) & (CL >= min_count) & (CR >= min_count)
+    left_rows = np.arange(1, m, dtype=np.float64)[:, None]
+    right_rows = m - left_rows
+    ok = xs[1:] > xs[:-1]
+    if min_count > 1:
+        ok &= (left_rows >= min_count) & (right_rows >= min_count)
+    if w is None:
+        S = s[order].cumsum(axis=0)
+        s_tot, w_tot = S[-1, 0], float(m)
+        SL, WL, WR = S[:-1], left_rows, right_rows
+    else:
+        cum = np.stack((s, w))[:, order].cumsum(axis=1)
+        s_tot, w_tot = cum[0, -1, 0], cum[1, -1, 0]
+        SL, WL = cum[0, :-1], cum[1, :-1]
+        WR = w_tot - WL
+    if min_weight > 1 or w is not None:
+        ok &= (WL >= min_weight) & (WR >= min_weight)
     if not ok.any():
         return None
+    SR = s_tot - SL
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = SL * SL / (WL + lam) + SR * SR / (WR + lam)
     gain[~ok] = -np.inf
@@ -71,7 +84,7 @@ def _best_split(Xn, s, w, c, lam, min_weight, min_count, min_gain):
     return j, (mid if lo <= mid < hi else lo)
 
 
-def _grow(X, s, w, c, features, max_depth, lam, min_weight, min_count, min_gain, leaf_value):
+def _grow(X, s, w, features, max_depth, lam, min_weight, min_count, min_gain, leaf_value, unit_weights=False):
     feature, threshold, left, right, value = [], [], [], [], []
     Xf = X[:, features]
 
@@ -90,7 +103,9 @@ def _grow(X, s, w, c, features, max_depth, lam, min_weight, min_count, min_gain,
         value[node] = leaf_value(s[rows].sum(), w[rows].sum())
         if depth >= max_depth:
             continue
-        split = _best_split(Xf[rows], s[rows], w[rows], c[rows], lam, min_weight, min_count, min_gain)
+        split = _best_split(
+            Xf[rows], s[rows], None if unit_weights else w[rows], lam, min_weight, min_count, min_gain
+        )
         if split is None:
             continue
         j, thr = split
@@ -153,7 +168,6 @@ def boosted_trees(
             X[rows],
             grad[rows],
             ones[rows],
-            ones[rows],
             cols,
             max_depth,
             l2,
@@ -161,6 +175,7 @@ def boosted_trees(
             1,
             1e-6,
             lambda g_sum, h_sum: -g_sum / (h_sum + l2),
+            unit_weights=True,
         )
         pred += learning_rate * tree.predict(X)
         trees.append(tree)
@@ -199,7 +214,6 @@ def random_forest(
             X[rows],
             w * y[rows],
             w,
-            np.ones(len(rows)),
             all_cols,
             max_depth,
             0.0,
