@@ -104,3 +104,22 @@ def refresh_warehouse(incidents: DataFrame, raw_index: DataFrame, store: TableSt
 def published_tables(store: TableStore) -> dict[str, DataFrame]:
     """The published dimensions, fact and mart."""
     return {name: store.read(name) for name in PUBLISHED}
+
+
+def dashboard_reports(store: TableStore) -> dict[str, DataFrame]:
+    """The dashboard's reports over the last published refresh.
+
+    They read the published staging and mart, so serving the reports never
+    re-runs the version shuffle over the raw incidents.
+    """
+    from riskhouse.operators import reports
+
+    stg = store.read(STAGED_INCIDENTS)
+    mart = store.read("mart_risk_analysis")
+    trend = reports.yearly_trend(stg)
+    return {
+        "yearly_trend": trend,
+        "global_kpis": reports.global_kpis(trend),
+        "recent_map_points": reports.recent_map_points(stg),
+        "latest_signals": reports.latest_signals(mart),
+    }

@@ -38,6 +38,16 @@ def test_refresh_publishes_what_the_queries_compute(spark, sf0001):
     assert counts["stg_economy"] == jobs.stg_economy(spark, sf0001).count()
 
 
+def test_dashboard_reports_from_published_tables(spark, sf0001):
+    from riskhouse.plans.warehouse import dashboard_reports
+
+    raw = RawTables(spark, sf0001)
+    store = _store(spark)
+    refresh_warehouse(raw.incidents, flatten_latest(raw.price_feed), store).collect()
+    for name, df in dashboard_reports(store).items():
+        assert _same(df, getattr(jobs, name)(spark, sf0001)), name
+
+
 def test_failed_refresh_keeps_published_tables(spark, sf0001):
     raw = RawTables(spark, sf0001)
     store = _store(spark)
