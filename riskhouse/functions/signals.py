@@ -35,8 +35,9 @@ def investment_signal(
 def risk_score(forecast: Column | str, alarm_above: float = 50.0, cap: float = 100.0) -> Column:
     """Score in [0, cap]: the forecast clamped, but ``cap`` once it exceeds ``alarm_above``.
 
-    Rounded to two places; the comparison uses the unrounded forecast.
+    Rounded to two places; the comparison uses the unrounded forecast.  A
+    missing forecast has no score.
     """
     p = F.col(forecast) if isinstance(forecast, str) else forecast
     clamped = F.least(F.greatest(p, F.lit(0.0)), F.lit(cap))
-    return F.round(F.when(p > alarm_above, F.lit(cap)).otherwise(clamped), 2)
+    return F.round(F.when(p > alarm_above, F.lit(cap)).when(p.isNotNull(), clamped), 2)

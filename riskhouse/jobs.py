@@ -128,8 +128,13 @@ def foreign_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.foreign_key_check(warehouse_tables(spark, source_dir, "foreign_key_check"))
 
 
+QUARANTINE_TABLE = "quality/incident_quarantine"
+
+
 def incident_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.incident_validation(_raw(spark, source_dir).incidents)
+    """List raw incident rows that break a rule, and store the list as the quarantine table."""
+    store = _store(spark, source_dir, "incident_validation")
+    return store.write(quality.incident_validation(_raw(spark, source_dir).incidents), QUARANTINE_TABLE)
 
 
 # ---- marts -------------------------------------------------------------------
