@@ -31,12 +31,12 @@ class AuditResult:
     error: str | None = None
 
 
-def _with_serial_ids(records: DataFrame, after: int) -> DataFrame:
+def _with_serial_ids(records: DataFrame, after: int, store: TableStore) -> DataFrame:
     spark = records.sparkSession
     tagged = records.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     )
-    tagged = checkpointed(tagged)
+    tagged = checkpointed(tagged, store, "work/audit_batch")
     sizes = sorted(tagged.groupBy("_part").count().collect())
     starts = [0] + list(accumulate(n for _, n in sizes))[:-1]
     offsets = spark.createDataFrame(
@@ -55,19 +55,21 @@ def audit_append(records: DataFrame, store: TableStore, table: str = AUDIT_TABLE
     rewritten.  A failed write is logged and reported, never raised, so the
     audited task is not failed by its audit record.
     """
-    log = store.read_or_empty(table, AUDIT_LOG)
-    previous = log.agg(F.max("log_id")).first()[0] or 0
-    base = records.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TASK_RUNS.fields]
-    ).withColumn("duration_seconds", F.coalesce("duration_seconds", F.lit(0.0)))
-    rows = checkpointed(
-        _with_serial_ids(base, int(previous))
-        .withColumn("created_at", F.current_timestamp())
-        .select(*[f.name for f in AUDIT_LOG.fields])
-    )
     try:
+        log = store.read_or_empty(table, AUDIT_LOG)
+        previous = log.agg(F.max("log_id")).first()[0] or 0
+        base = records.select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TASK_RUNS.fields]
+        ).withColumn("duration_seconds", F.coalesce("duration_seconds", F.lit(0.0)))
+        rows = checkpointed(
+            _with_serial_ids(base, int(previous), store)
+            .withColumn("created_at", F.current_timestamp())
+            .select(*[f.name for f in AUDIT_LOG.fields]),
+            store,
+            "work/audit_rows",
+        )
         rows.write.mode("append").parquet(store.path(table))
     except Exception as err:  # reported, never raised: auditing must not fail the task
         LOG.warning("audit log write failed: %s", err)
-        return AuditResult(rows, False, str(err))
+        return AuditResult(records.sparkSession.createDataFrame([], AUDIT_LOG), False, str(err))
     return AuditResult(rows, True)

@@ -116,3 +116,23 @@ def test_daily_refresh_skips_dependants_of_a_failed_task(spark, sf0001):
     log = store.read(AUDIT_TABLE).collect()
     assert {(r.task_id, r.status) for r in log} == {("load_incidents", "FAILED"), ("load_price_index", "SUCCESS")}
     assert all(r.dag_id == "incident_refresh" for r in log)
+
+
+def test_snapshot_reports_a_failing_table_and_saves_the_rest(spark):
+    store = _store(spark)
+    good = spark.createDataFrame([(1,)], "k int")
+    # A made-up table whose rows cannot be computed.
+    bad = spark.range(3).select(F.raise_error(F.lit("made-up failure for the test")).alias("k"))
+    out = {r.table_name: (r.status, r.row_count) for r in snap.table_snapshot({"bad": bad, "good": good}, store.path("snapshots"), "2024-02-04").collect()}
+    assert out == {"bad": ("failed", 0), "good": ("saved", 1)}
+
+
+def test_failed_audit_write_is_reported_not_raised(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="riskhouse-audit-")
+    store = TableStore(spark, folder)
+    os.makedirs(os.path.join(folder, "audit"))
+    with open(os.path.join(folder, "audit", "etl_audit_logs"), "w") as blocker:
+        blocker.write("a file where the log folder should be")
+    runs = spark.read.parquet(os.path.join(sf0001, "task_runs.parquet")).limit(3)
+    result = audit_append(runs, store)
+    assert not result.written and result.error
