@@ -78,7 +78,8 @@ def foreign_key_check(
     """Non-NULL references whose value names no parent row, with their row counts.
 
     Child values are counted per (table, column, value) before the join, so the
-    anti join sees each distinct value once.
+    anti join sees each distinct value once; parent keys need no de-duplication,
+    since an anti join only tests existence.
     """
     children = _union(
         [
@@ -103,7 +104,7 @@ def foreign_key_check(
     counted = children.groupBy("child_table", "child_column", "key_value").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
-    return counted.join(parents.distinct(), ["child_table", "child_column", "key_value"], "left_anti")
+    return counted.join(parents, ["child_table", "child_column", "key_value"], "left_anti")
 
 
 def incident_validation(incidents: DataFrame, min_year_exclusive: int = 1900) -> DataFrame:
