@@ -106,6 +106,16 @@ def published_tables(store: TableStore) -> dict[str, DataFrame]:
     return {name: store.read(name) for name in PUBLISHED}
 
 
+def register_views(store: TableStore) -> list[str]:
+    """Register the published tables (and staging) as temporary views for ``spark.sql``."""
+    names = []
+    for name in PUBLISHED + [STAGED_INCIDENTS]:
+        view = name.split("/")[-1]
+        store.read(name).createOrReplaceTempView(view)
+        names.append(view)
+    return names
+
+
 def dashboard_reports(store: TableStore) -> dict[str, DataFrame]:
     """The dashboard's reports over the last published refresh.
 

@@ -48,6 +48,20 @@ def test_dashboard_reports_from_published_tables(spark, sf0001):
         assert _same(df, getattr(jobs, name)(spark, sf0001)), name
 
 
+def test_published_tables_answer_sql(spark, sf0001):
+    from riskhouse.plans.warehouse import register_views
+
+    raw = RawTables(spark, sf0001)
+    store = _store(spark)
+    refresh_warehouse(raw.incidents, flatten_latest(raw.price_feed), store).collect()
+    assert "fact_attacks" in register_views(store)
+    by_sql = spark.sql(
+        "SELECT d.year, count(*) AS total_attacks, sum(f.killed) AS total_killed, sum(f.wounded) AS total_wounded "
+        "FROM fact_attacks f JOIN dim_date d ON f.date_id = d.date_id GROUP BY d.year"
+    )
+    assert _same(by_sql, jobs.yearly_trend(spark, sf0001))
+
+
 def test_failed_refresh_keeps_published_tables(spark, sf0001):
     raw = RawTables(spark, sf0001)
     store = _store(spark)
