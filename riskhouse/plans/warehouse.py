@@ -130,6 +130,6 @@ def dashboard_reports(store: TableStore) -> dict[str, DataFrame]:
     return {
         "yearly_trend": trend,
         "global_kpis": reports.global_kpis(trend),
-        "recent_map_points": reports.recent_map_points(stg),
+        "recent_map_points": reports.recent_map_points(stg, month_prefilter=True),
         "latest_signals": reports.latest_signals(mart),
     }
