@@ -50,6 +50,10 @@ def _best_split(Xn, s, w, lam, min_weight, min_count, min_gain):
     m, k = Xn.shape
     if m < max(2, 2 * min_count):
         return None
+    # Equal per-row values (labels, or gradients) leave no split with positive gain.
+    per_row = s if w is None else s / w
+    if per_row.min() == per_row.max():
+        return None
     order = Xn.argsort(axis=0, kind="stable")
     xs = Xn[order, np.arange(k)]
     left_rows = np.arange(1, m, dtype=np.float64)[:, None]
