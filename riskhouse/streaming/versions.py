@@ -24,10 +24,30 @@ DELTAS = "country_name string, year long, delta long"
 MIN_YEAR_EXCLUSIVE = 1900
 
 
+def _last_in_order(rows: pd.DataFrame) -> pd.DataFrame:
+    order = ["_arrived"] + [c for c in rows.columns if c != "_arrived"]
+    return rows.sort_values(order, kind="stable", na_position="first").iloc[[-1]]
+
+
 def _newest(pdfs) -> pd.Series:
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    rows = rows.sort_values(["_arrived"] + [c for c in rows.columns if c != "_arrived"], kind="stable", na_position="first")
-    return rows.iloc[-1]
+    """The newest version among a key's batches, ties broken by the other columns.
+
+    Batches are reduced one at a time, so a key with very many versions in one
+    micro-batch holds one Arrow batch in memory, never the whole group.
+    """
+    best = None
+    for chunk in pdfs:
+        if chunk.empty:
+            continue
+        latest = chunk["_arrived"].max()
+        if best is not None:
+            if latest < best["_arrived"].iat[0]:
+                continue
+            chunk = pd.concat([best, chunk[chunk["_arrived"] == latest]], ignore_index=True)
+        else:
+            chunk = chunk[chunk["_arrived"] == latest]
+        best = _last_in_order(chunk)
+    return best.iloc[0]
 
 
 def _count_deltas(key, pdfs, state):

@@ -71,3 +71,30 @@ def test_fact_updates_equal_a_rebuild(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert sorted(r[0] for r in got.select("event_id").collect()) == [1, 3, 4]
     assert got.where((F.col("event_id") == 1) & F.col("economy_id").isNotNull()).count() == 1
+
+
+def test_newest_version_is_reduced_batch_by_batch():
+    """The batch-by-batch pick equals sorting all of a key's versions at once."""
+    import numpy as np
+    import pandas as pd
+
+    from riskhouse.streaming.versions import _newest
+
+    rng = np.random.default_rng(7)
+    for _ in range(200):
+        n = int(rng.integers(1, 40))
+        rows = pd.DataFrame(
+            {
+                "_arrived": rng.integers(0, 4, n),
+                "country_name": rng.choice(["A", "B", None], n),
+                "year": rng.integers(1990, 1993, n).astype(float),
+            }
+        )
+        rows.loc[rng.random(n) < 0.2, "year"] = np.nan
+        cuts = np.sort(rng.integers(0, n + 1, int(rng.integers(0, 4))))
+        chunks = [rows.iloc[a:b] for a, b in zip([0, *cuts], [*cuts, n])]
+        whole = rows.sort_values(["_arrived", "country_name", "year"], kind="stable", na_position="first").iloc[-1]
+        picked = _newest(iter(chunks))
+        assert picked["_arrived"] == whole["_arrived"]
+        assert picked["country_name"] == whole["country_name"] or (pd.isna(picked["country_name"]) and pd.isna(whole["country_name"]))
+        assert picked["year"] == whole["year"] or (pd.isna(picked["year"]) and pd.isna(whole["year"]))
