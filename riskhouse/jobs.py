@@ -164,6 +164,11 @@ def country_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.country_risk_trend(marts.security_metrics(stg_attacks(spark, source_dir)))
 
 
+def region_year_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region and year, how many country-years carry each investment signal."""
+    return marts.region_year_signals(stg_attacks(spark, source_dir), annual_economy(spark, source_dir))
+
+
 def country_year_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.country_year_counts(stg_attacks(spark, source_dir))
 
