@@ -64,18 +64,17 @@ def rule_ledger(documents: DataFrame, text: str = "text") -> DataFrame:
     ).withColumn("lines", F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
     rows = rows.withColumn("position_bits", F.coalesce(F.length(F.bin(F.size("words"))), F.lit(0)))
     rows = rows.withColumn("windows", F.expr(_WINDOW_KEYS)).withColumn("repeats", F.expr(_REPEAT_STARTS))
-    measured = rows.select(
-        "doc",
-        F.struct(
-            F.size("words").cast("long").alias("n_words"),
-            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-            F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            F.regexp_count(body, F.lit("!")).cast("long").alias("n_marks"),
-            F.size("lines").cast("long").alias("n_lines"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            F.expr(_COVERED_WORDS).alias("n_repeat_words"),
-        ).alias("m"),
+    measures = F.struct(
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.regexp_count(body, F.lit("!")).cast("long").alias("n_marks"),
+        F.size("lines").cast("long").alias("n_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        F.expr(_COVERED_WORDS).alias("n_repeat_words"),
     )
+    # As a generated column: the optimizer would copy plain ones into every filter above.
+    measured = rows.select("doc", F.explode_outer(F.array(measures)).alias("m"))
     return measured.select("doc", F.struct("m.*", _failure_bits("m").alias("failures")).alias("ledger"))
 
 
