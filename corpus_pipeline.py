@@ -23,13 +23,13 @@ def pass_classifier(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
     """Documents that the quality classifier keeps."""
     labels = spark.read.parquet(f"{source_dir.rstrip('/')}/labels.parquet")
     scores = quality_classifier.score_quality(docs, labels, F.col("source"), F.col("lang"))
-    return _without(docs, scores.where("not kept"), "classifier")
+    return _without(docs, scores.where("not kept"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The first document of each near-duplicate group."""
     groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
-    return _without(docs, groups.where("doc_id <> component_id"), "near_duplicates")
+    return _without(docs, groups.where("doc_id <> component_id"))
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -64,8 +64,6 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs
 
 
-def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """``docs`` less the rejected ids.  The ids are stored first, so that Spark knows their
-    size and sends them to every task only if they are few."""
-    rejected = Scratch(docs.sparkSession, name).save(rejected.select("doc_id"), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` less the rejected ids, merged by sorting however few they are."""
+    return docs.join(rejected.select("doc_id").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
