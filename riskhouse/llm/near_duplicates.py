@@ -7,8 +7,8 @@
 3. Sets that agree in a whole band of the signature are candidates.  Each bucket has a
    hub, the member that shares the most buckets, and every member is compared with it.
    This joins nearly all of a large group of copies at the cost of one check per member.
-4. Members that still stand apart from a component in their bucket are compared with the
-   whole component, in blocks of bounded size, so no candidate goes unchecked.
+4. Where the members around a hub still form several components, those outside the largest
+   are compared with all of them, in blocks of bounded size, so no candidate goes unchecked.
 5. Every link is confirmed on the full shingle sets; linked nodes form the components.
 
 Candidates are missed only if no band agrees: at the default 24 bands of 5 slots, about
@@ -51,28 +51,27 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, similarity: float =
     sketches = scratch.save(texts.mapInArrow(lambda batches: _sketch(batches, shingle), _SKETCH), "sketches")
 
     same_set = ["set_a", "set_b", "n_shingles"]
-    nodes = sketches.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("node"))
-    nodes = scratch.save(nodes, "nodes")
-    keys = sketches.join(nodes, [*same_set]).where("doc_id = node").select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    keys = scratch.save(keys.distinct(), "keys")
+    sets_found = sketches.where("n_shingles > 0").groupBy(*same_set)
+    nodes = scratch.save(sets_found.agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")), "nodes")
+    keys = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = scratch.save(keys.join(shared, "bucket"), "members")
-    scratch.drop("keys")
 
     # The most central member: copies with few changes share the most buckets.
     central = members.groupBy("node").agg(F.sum(F.log2("members")).alias("weight"))
     weighed = members.join(central, "node")
     hubs = weighed.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("node")).alias("negated"), "n_shingles")).alias("hub"))
-    tests = (
-        members.join(hubs, "bucket")
-        .select("node", (-F.col("hub.negated")).alias("hub"), "n_shingles", F.col("hub.n_shingles").alias("hub_shingles"))
-        .where(f"node <> hub and 100 * least(n_shingles, hub_shingles) >= {percent} * greatest(n_shingles, hub_shingles)")
-        .select("node", "hub")
-        .distinct()
+    # Who shares a bucket with whom, by hub; the hub is in its own group.
+    groups = members.join(hubs, "bucket").select(
+        (-F.col("hub.negated")).alias("hub"), "node", "n_shingles", F.col("hub.n_shingles").alias("hub_shingles")
     )
-    tests = scratch.save(tests, "tests")
+    groups = scratch.save(groups.distinct(), "groups")
+    tests = groups.where(
+        f"node <> hub and 100 * least(n_shingles, hub_shingles) >= {percent} * greatest(n_shingles, hub_shingles)"
+    ).select("node", "hub")
 
-    candidates = scratch.save(members.select("node").distinct(), "candidates")
+    # Merged by sorting at every size: texts are never planned around a small list of ids.
+    candidates = members.select("node").distinct().hint("merge")
     sets = texts.join(candidates, F.col("doc_id") == F.col("node"), "left_semi")
     sets = scratch.save(sets.mapInArrow(lambda batches: _sets(batches, shingle), "node long, shingles binary"), "sets")
     pairs = tests.join(sets, "node").join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_set")), "hub")
@@ -80,58 +79,52 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, similarity: float =
     links = scratch.save(links, "hub_links")
 
     grown = scratch.save(connected_components(links, scratch, "hub_components"), "grown")
-    rest = _links_across(members, tests, sets, grown, percent, scratch)
+    rest = _links_across(groups.select("hub", "node"), grown, percent, scratch)
     components = connected_components(links.union(rest), scratch, "components")
 
     placed = nodes.join(components, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component"))
     placed = scratch.save(placed, "placed")
-    scratch.drop("members", "tests", "candidates", "sets", "hub_links", "grown", "nodes")
+    scratch.drop("members", "groups", "sets", "hub_links", "grown", "nodes")
     return sketches.select("doc_id", *same_set).join(placed, same_set, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
 
-def _links_across(
-    members: DataFrame, tests: DataFrame, sets: DataFrame, grown: DataFrame, percent: int, scratch: Scratch
-) -> DataFrame:
-    """Links between components that share a bucket, each node against the whole larger one."""
-    nodes = members.select("node").distinct().join(grown, "node", "left")
-    nodes = scratch.save(nodes.select("node", F.coalesce("component", "node").alias("component")), "grown_nodes")
-    sizes = nodes.groupBy("component").agg(F.count("*").alias("size"))
-    labelled = members.select("bucket", "node").join(nodes, "node").join(sizes, "component")
+def _links_across(groups: DataFrame, grown: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Links between components that meet in a hub's group.
+
+    Of any two components of a group, one isn't its largest.  So all nodes outside the
+    largest are compared with the whole group, block by block.
+    """
+    labelled = groups.join(grown, "node", "left").select("hub", "node", F.coalesce("component", "node").alias("component"))
     labelled = scratch.save(labelled, "labelled")
-    present = labelled.select("bucket", F.col("component").alias("target"), F.col("size").alias("target_size")).distinct()
-    open_buckets = present.groupBy("bucket").count().where("count > 1").select("bucket")
-    across = (
-        labelled.join(present.join(open_buckets, "bucket"), "bucket")
-        .where("target_size > size or (target_size = size and target < component)")
-        .select("node", "target", "target_size")
-        .distinct()
+    sizes = labelled.groupBy("hub", "component").agg(F.count("*").alias("size"))
+    # A group of two has been compared already.
+    parted = sizes.groupBy("hub").agg(
+        F.max(F.struct("size", "component")).getField("component").alias("largest"),
+        F.max("size").alias("most"),
+        F.sum("size").alias("size"),
+    ).where("size > 2 and most < size")
+    parts = lambda count, size: F.ceil(count / size).cast("int")
+    parted = parted.select(
+        "hub",
+        "largest",
+        parts(F.col("size"), BLOCK_MEMBERS).alias("member_parts"),
+        parts(F.col("size") - F.col("most"), BLOCK_QUERIES).alias("query_parts"),
     )
-    # A single node that was the hub of this one has been compared already.
-    done = tests.select("node", F.col("hub").alias("target"), F.lit(1).cast("long").alias("target_size"))
-    done = done.union(tests.select(F.col("hub"), F.col("node"), F.lit(1).cast("long")))
-    across = scratch.save(across.join(done, ["node", "target", "target_size"], "left_anti"), "across")
-
-    asked = across.groupBy("target").agg(F.count("*").alias("queries"), F.max("target_size").alias("target_size"))
-    parts = lambda count, size: F.ceil(F.col(count) / size).cast("int")
-    asked = asked.select(
-        "target", parts("queries", BLOCK_QUERIES).alias("query_parts"), parts("target_size", BLOCK_MEMBERS).alias("member_parts")
-    )
-    asked = scratch.save(asked, "asked")
+    scratch.save(parted, "parted")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     part = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
-    targets = (
-        nodes.withColumnRenamed("component", "target").join(asked, "target").join(sets, "node")
-        .select("target", part("member_parts").alias("member_part"), every("query_parts").alias("query_part"), "node", "shingles")
-    )
-    asked, sets = scratch.read("asked"), scratch.read("sets")  # read apart: the cogroup joins both sides
-    queries = (
-        across.join(asked, "target").join(sets, "node")
-        .select("target", part("query_parts").alias("query_part"), every("member_parts").alias("member_part"), "node", "shingles")
-    )
-    block = ["target", "member_part", "query_part"]
-    links = targets.groupBy(*block).cogroup(queries.groupBy(*block)).applyInPandas(
+    block = ["hub", "member_part", "query_part"]
+
+    def side(own: str, other: str, only: str) -> DataFrame:
+        # Read anew for each side, since the cogroup joins the two.
+        rows = scratch.read("labelled").join(scratch.read("parted"), "hub").where(only).join(scratch.read("sets"), "node")
+        dealt = rows.select("hub", part(f"{own}_parts").alias(f"{own}_part"), every(f"{other}_parts").alias(f"{other}_part"), "node", "shingles")
+        return dealt.select(*block, "node", "shingles")
+
+    members, queries = side("member", "query", "true"), side("query", "member", "component <> largest")
+    links = members.groupBy(*block).cogroup(queries.groupBy(*block)).applyInPandas(
         lambda left, right: _linked_blocks(left, right, percent), "a long, b long"
     )
     return scratch.save(links, "across_links")
