@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +41,10 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     """
     scratch = Scratch(documents.sparkSession, "repeated_passages")
     columns = [F.col(f"`{c}`") for c in documents.columns]
-    rows = documents.select(F.struct(*columns).alias("doc"), F.col("doc_id").cast("long").alias("id"), "text")
-    rows = rows.withColumn("text_key", F.xxhash64("text"))
+    key = [F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key")]
+    rows = documents.select(*key, F.struct(*columns).alias("doc"))
 
-    found = rows.where("text <> ''").select("id", "text_key", "text").mapInArrow(_chunks, _CHUNKS)
+    found = documents.where("text <> ''").select(*key, "text").mapInArrow(_chunks, _CHUNKS)
     found = scratch.save(found, "chunks")
     chunks = found.select("id", "text_key", F.posexplode("digests").alias("nth", "digest"))
     place = F.struct("id", "text_key", "nth")
@@ -55,21 +56,15 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
         .agg(F.sort_array(F.collect_set("nth")).alias("repeats"))
     )
     repeats = scratch.save(repeats, "repeats")
-    marked = rows.join(repeats, ["id", "text_key"], "left")
-    changed = marked.where("repeats is not null").select("doc", "text", "repeats").mapInArrow(
-        lambda batches: _cut(batches, min_words), _cut_schema(marked)
-    )
-    nothing = F.array().cast("array<struct<start:long,length:long>>")
-    return marked.where("repeats is null").select("doc", "text", nothing.alias("cuts")).union(changed)
+    scratch.drop("chunks")
+    marked = rows.join(repeats, ["id", "text_key"], "left").select("doc", "repeats")
+    schema = f"doc {marked.schema['doc'].dataType.simpleString()}, text string, cuts array<struct<start:long,length:long>>"
+    return marked.mapInArrow(lambda batches: _cut(batches, min_words), schema)
 
 
 _CHUNKS = "id long, text_key long, digests array<long>"
 
 
-def _cut_schema(marked: DataFrame) -> str:
-    return f"doc {marked.schema['doc'].dataType.simpleString()}, text string, cuts array<struct<start:long,length:long>>"
-
-
 def chunk_ends(body: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ends of all chunks of the texts in ``body``, and each text's bounds among them."""
     gear = _GEARS[body]
@@ -111,15 +106,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, cuts = [], []
-        for text, repeats in zip(batch.column("text").to_pylist(), batch.column("repeats")):
-            body = text.encode()
-            spans = passage_spans(body, repeats.values.to_numpy(), min_words)
-            kept, at = [], 0
-            for start, end in spans:
-                kept.append(body[at:start])
-                at = end
-            texts.append(b"".join([*kept, body[at:]]).decode())
+        texts, cuts = pc.struct_field(batch.column("doc"), "text").to_pylist(), []
+        for i, repeats in enumerate(batch.column("repeats")):
+            spans = []
+            if repeats.is_valid:
+                body = texts[i].encode()
+                spans = passage_spans(body, repeats.values.to_numpy(), min_words)
+                edges = [0, *(edge for span in spans for edge in span), len(body)]
+                texts[i] = b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
             cuts.append([{"start": start, "length": end - start} for start, end in spans])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc"), pa.array(texts, pa.string()), pa.array(cuts, _SPANS)], names=["doc", "text", "cuts"]
