@@ -3,6 +3,7 @@
 from riskhouse.functions.keys import (
     NULL_KEY_TEXT,
     coordinate_text,
+    exact_key,
     guarded_key,
     surrogate_key,
 )
@@ -12,6 +13,7 @@ from riskhouse.functions.signals import investment_signal, risk_score
 __all__ = [
     "NULL_KEY_TEXT",
     "coordinate_text",
+    "exact_key",
     "days_in_month",
     "guarded_key",
     "investment_signal",

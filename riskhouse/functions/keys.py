@@ -21,14 +21,19 @@ def _text(part: Column | str) -> Column:
 
 
 def coordinate_text(coordinate: Column | str) -> Column:
-    """Fixed-point text of a coordinate, so that equal numbers give equal key text.
+    """Shortest exact text of a coordinate: equal numbers, and only those, have equal text."""
+    col = F.col(coordinate) if isinstance(coordinate, str) else coordinate
+    return (col.cast("double") + F.lit(0.0)).cast("string")  # -0.0 + 0.0 is 0.0
+
 
-    Doubles print differently across engines (``1.0E-4`` against ``0.0001``); nine
-    decimals in ``decimal(18,9)`` print the same everywhere and keep every
-    coordinate that carries up to nine decimal places apart.
+def exact_key(*parts: Column | str) -> Column:
+    """MD5 key that differs for any two different lists of parts.
+
+    Each part's length stands before it, so a separator inside free text can't make two
+    members look alike; a NULL part has no length.
     """
-    col = F.col(coordinate) if isinstance(coordinate, str) else coordinate
-    return col.cast("decimal(18,9)").cast("string")
+    texts = [_text(p) for p in parts]
+    return F.md5(F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]))
 
 
 def surrogate_key(*parts: Column | str) -> Column:

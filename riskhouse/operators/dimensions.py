@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskhouse.functions import NULL_KEY_TEXT, coordinate_text, guarded_key, partial_date, surrogate_key
+from riskhouse.functions import NULL_KEY_TEXT, coordinate_text, exact_key, guarded_key, partial_date, surrogate_key
 from riskhouse.functions.sqltext import with_relations
 from riskhouse.operators.staging import STAGING_RELATIONS
 
@@ -106,7 +106,7 @@ def dim_location(stg: DataFrame) -> DataFrame:
         stg.select(*LOCATION_PARTS)
         .distinct()
         .select(
-            surrogate_key(*location_key_parts()).alias("location_id"),
+            exact_key(*location_key_parts()).alias("location_id"),
             guarded_key("country_name").alias("country_id"),
             *LOCATION_PARTS,
         )
@@ -136,10 +136,6 @@ def _key(expr: str) -> str:
     return f"coalesce(CAST({expr} AS VARCHAR), '{NULL_KEY_TEXT}')"
 
 
-def _coord(expr: str) -> str:
-    return _key(f"CAST({expr} AS DECIMAL(18,9))")
-
-
 DIM_COUNTRY_BODY = f"""
 SELECT md5({_key('country_name')}) AS country_id, country_name
 FROM (SELECT DISTINCT country_name FROM stg_attacks) AS members
@@ -171,31 +167,6 @@ SELECT md5({_key('event_id')}) AS narrative_id, event_id AS original_event_id,
        coalesce(summary, '{NO_SUMMARY}') AS incident_summary
 FROM stg_attacks
 """
-DIM_LOCATION_BODY = f"""
-SELECT md5({_key('l.country_name')} || '-' || {_key('l.region_name')} || '-' || {_key('l.city_name')}
-           || '-' || {_coord('l.latitude')} || '-' || {_coord('l.longitude')}) AS location_id,
-       c.country_id, l.country_name, l.region_name, l.city_name, l.latitude, l.longitude
-FROM (SELECT DISTINCT country_name, region_name, city_name, latitude, longitude FROM stg_attacks) AS l
-LEFT JOIN dim_country AS c ON l.country_name = c.country_name
-"""
-DIM_ECONOMY_BODY = f"""
-SELECT md5({_key('a.country_name')} || '-' || {_key('a.year')}) AS economy_id,
-       c.country_id, a.year, a.property_index
-FROM annual_economy AS a
-JOIN dim_country AS c ON a.country_name = c.country_name
-"""
-
-DIMENSION_RELATIONS = STAGING_RELATIONS + [
-    ("dim_country", DIM_COUNTRY_BODY),
-    ("dim_attack", DIM_ATTACK_BODY),
-    ("dim_target", DIM_TARGET_BODY),
-    ("dim_weapon", DIM_WEAPON_BODY),
-    ("dim_perpetrator", DIM_PERPETRATOR_BODY),
-    ("dim_date", DIM_DATE_BODY),
-    ("dim_narrative", DIM_NARRATIVE_BODY),
-    ("dim_location", DIM_LOCATION_BODY),
-    ("dim_economy", DIM_ECONOMY_BODY),
-]
 
 DIM_COUNTRY_SQL = with_relations(STAGING_RELATIONS, DIM_COUNTRY_BODY)
 DIM_ATTACK_SQL = with_relations(STAGING_RELATIONS, DIM_ATTACK_BODY)
@@ -204,5 +175,3 @@ DIM_WEAPON_SQL = with_relations(STAGING_RELATIONS, DIM_WEAPON_BODY)
 DIM_PERPETRATOR_SQL = with_relations(STAGING_RELATIONS, DIM_PERPETRATOR_BODY)
 DIM_DATE_SQL = with_relations(STAGING_RELATIONS, DIM_DATE_BODY)
 DIM_NARRATIVE_SQL = with_relations(STAGING_RELATIONS, DIM_NARRATIVE_BODY)
-DIM_LOCATION_SQL = with_relations(DIMENSION_RELATIONS[:5], DIM_LOCATION_BODY)
-DIM_ECONOMY_SQL = with_relations(DIMENSION_RELATIONS[:5], DIM_ECONOMY_BODY)

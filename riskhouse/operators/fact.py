@@ -11,12 +11,14 @@ size check.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskhouse.functions import coordinate_text, guarded_key
-from riskhouse.functions.sqltext import with_relations
-from riskhouse.operators.dimensions import DIMENSION_RELATIONS, economy_key
+from riskhouse.functions import exact_key, guarded_key
+from riskhouse.operators.dimensions import economy_key, location_key_parts
 from riskhouse.operators.joins import broadcast_if_bounded
 
 FACT_COLUMNS = [
@@ -52,16 +54,9 @@ def fact_attacks(stg: DataFrame, annual_econ: DataFrame) -> DataFrame:
     located = stg.select(
         "*",
         guarded_key("year", "month", "day").alias("date_id"),
-        F.when(
-            F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
-            guarded_key(
-                F.col("country_name"),
-                F.col("region_name"),
-                F.col("city_name"),
-                coordinate_text("latitude"),
-                coordinate_text("longitude"),
-            ),
-        ).alias("location_id"),
+        F.when(reduce(and_, [p.isNotNull() for p in location_key_parts()]), exact_key(*location_key_parts())).alias(
+            "location_id"
+        ),
         guarded_key("attack_type").alias("attack_id"),
         guarded_key("target_type").alias("target_id"),
         guarded_key("group_name").alias("perpetrator_id"),
@@ -83,26 +78,3 @@ def fact_attacks(stg: DataFrame, annual_econ: DataFrame) -> DataFrame:
         (F.col("killed") + F.col("wounded")).alias("total_casualties"),
         F.lit(1).cast("int").alias("incident_count"),
     )
-
-
-# Reference SQL (DuckDB): the fact as nine left lookups on natural keys.
-FACT_ATTACKS_BODY = """
-SELECT d.date_id, l.location_id, a.attack_id, t.target_id, p.perpetrator_id, w.weapon_id,
-       n.narrative_id, e.economy_id, s.event_id, s.killed, s.wounded,
-       s.killed + s.wounded AS total_casualties, CAST(1 AS INTEGER) AS incident_count
-FROM stg_attacks AS s
-LEFT JOIN dim_date AS d ON s.year = d.year AND s.month = d.month AND s.day = d.day
-LEFT JOIN dim_location AS l
-  ON s.country_name = l.country_name AND s.region_name = l.region_name
- AND s.city_name = l.city_name AND s.latitude = l.latitude AND s.longitude = l.longitude
-LEFT JOIN dim_attack AS a ON s.attack_type = a.attack_type
-LEFT JOIN dim_target AS t ON s.target_type = t.target_type
-LEFT JOIN dim_perpetrator AS p ON s.group_name = p.group_name
-LEFT JOIN dim_weapon AS w ON s.weapon_type = w.weapon_type
-LEFT JOIN dim_narrative AS n ON s.event_id = n.original_event_id
-LEFT JOIN dim_country AS c ON s.country_name = c.country_name
-LEFT JOIN dim_economy AS e ON c.country_id = e.country_id AND s.year = e.year
-"""
-
-WAREHOUSE_RELATIONS = DIMENSION_RELATIONS + [("fact_attacks", FACT_ATTACKS_BODY)]
-FACT_ATTACKS_SQL = with_relations(DIMENSION_RELATIONS, FACT_ATTACKS_BODY)

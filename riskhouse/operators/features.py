@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskhouse.functions.sqltext import with_relations
-from riskhouse.operators.marts import MART_RELATIONS
 
 FEATURES = [
     "attacks_lag1",
@@ -235,7 +234,8 @@ FROM (
 WHERE year = last_year
 """
 
-FEATURE_RELATIONS = MART_RELATIONS + [
+# All over the view country_year_counts.
+FEATURE_RELATIONS = [
     ("lag_features", LAG_FEATURES_BODY),
     ("rolling_features", ROLLING_FEATURES_BODY),
     ("year_scaled", YEAR_SCALED_BODY),
@@ -243,10 +243,10 @@ FEATURE_RELATIONS = MART_RELATIONS + [
     ("history_gate", HISTORY_GATE_BODY),
 ]
 
-LAG_FEATURES_SQL = with_relations(MART_RELATIONS, LAG_FEATURES_BODY)
-ROLLING_FEATURES_SQL = with_relations(MART_RELATIONS, ROLLING_FEATURES_BODY)
-YEAR_SCALED_SQL = with_relations(MART_RELATIONS, YEAR_SCALED_BODY)
+LAG_FEATURES_SQL = LAG_FEATURES_BODY
+ROLLING_FEATURES_SQL = ROLLING_FEATURES_BODY
+YEAR_SCALED_SQL = YEAR_SCALED_BODY
 TRAINING_FRAME_SQL = with_relations(FEATURE_RELATIONS[:-2], TRAINING_FRAME_BODY)
-HISTORY_GATE_SQL = with_relations(MART_RELATIONS, HISTORY_GATE_BODY)
+HISTORY_GATE_SQL = HISTORY_GATE_BODY
 CHRONOLOGICAL_SPLIT_SQL = with_relations(FEATURE_RELATIONS, CHRONOLOGICAL_SPLIT_BODY)
 NEXT_YEAR_FEATURES_SQL = with_relations(FEATURE_RELATIONS, NEXT_YEAR_FEATURES_BODY)

@@ -37,13 +37,14 @@ def late_arrival_report(incidents: DataFrame, late_after_days: int = 30) -> Data
 def incident_corrections(incidents: DataFrame) -> DataFrame:
     """Events delivered in more than one version, with first and latest casualty figures.
 
-    One aggregate per event id (copies of a version are identical, so the set of
-    arrival times counts the versions); no per-version shuffle.
+    Copies of a version collapse first, then versions are counted per event; both steps
+    combine before their shuffle, so an event with many versions fills no buffer.
     """
     first = F.min_by(F.struct("nkill", "nwound"), "ingested_at")
     last = F.max_by(F.struct("nkill", "nwound"), "ingested_at")
-    per_event = incidents.groupBy("eventid").agg(
-        F.size(F.collect_set("ingested_at")).cast("bigint").alias("versions"),
+    versions = incidents.groupBy("eventid", "ingested_at").agg(F.first("nkill").alias("nkill"), F.first("nwound").alias("nwound"))
+    per_event = versions.groupBy("eventid").agg(
+        F.count(F.lit(1)).alias("versions"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
         first.alias("_first"),

@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskhouse.functions import is_calendar_date
-from riskhouse.functions.sqltext import with_relations
-from riskhouse.operators.fact import WAREHOUSE_RELATIONS
 
 
 @dataclass(frozen=True)
@@ -168,20 +166,6 @@ def _fk_union(side: str) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-PRIMARY_KEY_CHECK_BODY = f"""
-SELECT table_name, key_value, count(*) AS occurrences
-FROM ({_pk_union()}) AS keyed
-GROUP BY table_name, key_value
-HAVING key_value IS NULL OR count(*) > 1
-"""
-FOREIGN_KEY_CHECK_BODY = f"""
-SELECT c.child_table, c.child_column, c.key_value, count(*) AS occurrences
-FROM ({_fk_union('child')}) AS c
-WHERE NOT EXISTS (
-  SELECT 1 FROM ({_fk_union('parent')}) AS p
-  WHERE p.child_table = c.child_table AND p.child_column = c.child_column AND p.key_value = c.key_value)
-GROUP BY c.child_table, c.child_column, c.key_value
-"""
 INCIDENT_VALIDATION_SQL = """
 WITH versions AS (
   SELECT eventid, ingested_at, any_value(iyear) AS iyear, any_value(imonth) AS imonth,
@@ -205,6 +189,3 @@ UNION ALL
 SELECT eventid, ingested_at, 'half_located', copies FROM flagged
 WHERE (latitude IS NULL) <> (longitude IS NULL)
 """
-
-PRIMARY_KEY_CHECK_SQL = with_relations(WAREHOUSE_RELATIONS, PRIMARY_KEY_CHECK_BODY)
-FOREIGN_KEY_CHECK_SQL = with_relations(WAREHOUSE_RELATIONS, FOREIGN_KEY_CHECK_BODY)

@@ -1,6 +1,6 @@
 """Dated snapshots of the published tables and the landed raw objects, and restore.
 
-Tables are saved as Parquet with their schema as JSON beside them, so a restore
+Tables are saved as Parquet; a manifest lists those saved whole, with their schema, so a restore
 gives back identical schema and values (NULLs, empty strings and spaces apart).
 Raw objects are archived as rows of (key, length, SHA-256, bytes): one
 distributed write, not a per-file copy loop on one machine.
@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +19,27 @@ from pyspark.sql import types as T
 
 from riskhouse.sources.tables import TableStore, checkpointed, list_dir, path_exists
 
+_log = logging.getLogger(__name__)
+
 SNAPSHOT_RESULT = "table_name string, status string, row_count bigint"
 RESTORE_RESULT = "item string, kind string, status string, amount bigint"
 ARCHIVE_COLUMNS = ["snapshot_date", "object_key", "size_bytes", "sha256", "content"]
 
 
-def _schema_path(root: str, ds: str, name: str) -> str:
-    return f"{root}/{ds}/schemas/{name}"
+def _manifests(root: str, ds: str) -> str:
+    return f"{root}/{ds}/manifests"
+
 
+def saved_tables(spark: SparkSession, root: str, ds: str) -> dict[str, dict]:
+    """What snapshot ``ds`` holds: path, schema and row count of each table saved whole.
 
-def _table_path(root: str, ds: str, name: str) -> str:
-    return f"{root}/{ds}/tables/{name}"
+    Every run adds a manifest once its tables are written; the newest finished one counts.
+    """
+    folder = _manifests(root, ds)
+    done = [name for name in list_dir(spark, folder) if path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+    if not done:
+        return {}
+    return json.loads(spark.read.text(f"{folder}/{max(done)}", wholetext=True).first()[0])
 
 
 def _raw_path(root: str, ds: str) -> str:
@@ -35,26 +47,31 @@ def _raw_path(root: str, ds: str) -> str:
 
 
 def table_snapshot(tables: dict[str, DataFrame], root: str, ds: str) -> DataFrame:
-    """Save each non-empty table under ``<root>/<ds>/tables/<name>``.
+    """Save each non-empty table in a new folder under ``<root>/<ds>/tables/<name>``.
 
-    Returns (table_name, status, row_count) with status 'saved', 'empty' or
-    'failed'; a failing table does not stop the others.
+    Returns (table_name, status, row_count) with status 'saved', 'empty' or 'failed'; a
+    failing table does not stop the others.  A rerun replaces the date's snapshot: an
+    empty table is no longer part of it, and one that failed keeps its last whole save.
     """
     spark = next(iter(tables.values())).sparkSession
-    results = []
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    manifest, results = saved_tables(spark, root, ds), []
     for name, df in tables.items():
         try:
             if df.isEmpty():
+                manifest.pop(name, None)
                 results.append((name, "empty", 0))
                 continue
-            path = _table_path(root, ds, name)
-            df.write.mode("overwrite").parquet(path)
-            spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1).write.mode(
-                "overwrite"
-            ).text(_schema_path(root, ds, name))
-            results.append((name, "saved", spark.read.parquet(path).count()))
+            path = f"{root}/{ds}/tables/{name}/{run}"
+            df.write.parquet(path)
+            rows = spark.read.parquet(path).count()
+            manifest[name] = {"path": path, "schema": df.schema.jsonValue(), "rows": rows}
+            results.append((name, "saved", rows))
         except Exception:  # a failing table is reported and the others go on
+            _log.exception("table %s was not saved in snapshot %s", name, ds)
             results.append((name, "failed", 0))
+    text = spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1)
+    text.write.text(f"{_manifests(root, ds)}/{run}")
     return spark.createDataFrame(results, SNAPSHOT_RESULT)
 
 
@@ -82,14 +99,6 @@ def snapshot_ids(spark: SparkSession, root: str) -> list[str]:
     return list_dir(spark, root)
 
 
-def _saved_schema(spark: SparkSession, root: str, ds: str, name: str) -> T.StructType | None:
-    path = _schema_path(root, ds, name)
-    if not path_exists(spark, path):
-        return None
-    text = spark.read.text(path).first()[0]
-    return T.StructType.fromJson(json.loads(text))
-
-
 def snapshot_restore(
     spark: SparkSession,
     root: str,
@@ -108,10 +117,10 @@ def snapshot_restore(
     """
     if not path_exists(spark, f"{root}/{ds}"):
         raise ValueError(f"unknown snapshot {ds!r}")
-    saved = [n for n in table_names if path_exists(spark, _table_path(root, ds, n))]
+    saved = saved_tables(spark, root, ds)
     has_raw = path_exists(spark, _raw_path(root, ds))
     if not overwrite:
-        clashes = [n for n in saved if live.exists(n)] + ([objects_table] if has_raw and live.exists(objects_table) else [])
+        clashes = [n for n in table_names if n in saved and live.exists(n)] + ([objects_table] if has_raw and live.exists(objects_table) else [])
         if clashes:
             raise ValueError(f"restore would replace live data {clashes}; pass overwrite=True")
     results = []
@@ -119,10 +128,10 @@ def snapshot_restore(
         if name not in saved:
             results.append((name, "table", "missing", 0))
             continue
-        schema = _saved_schema(spark, root, ds, name)
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        restored = live.write(reader.parquet(_table_path(root, ds, name)), name)
-        results.append((name, "table", "restored", restored.count()))
+        kept = spark.read.schema(T.StructType.fromJson(saved[name]["schema"])).parquet(saved[name]["path"])
+        if kept.count() != saved[name]["rows"]:
+            raise ValueError(f"snapshot {ds!r} of table {name!r} is damaged; the live table was not touched")
+        results.append((name, "table", "restored", live.write(kept, name).count()))
     if has_raw:
         archive = spark.read.parquet(_raw_path(root, ds))
         back = archive.select("object_key", "last_modified", "size_bytes", "content")

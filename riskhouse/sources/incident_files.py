@@ -75,6 +75,7 @@ def _parse_objects(batches):
                     dtype=str,
                     keep_default_na=False,
                     na_filter=False,
+                    index_col=False,
                 )
             except pd.errors.EmptyDataError:
                 continue

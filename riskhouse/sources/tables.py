@@ -9,7 +9,6 @@ duplicates rows.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, whatever folder the session was started in."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(jpath).toString()
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder; empty when it does not exist."""
     jvm = spark.sparkContext._jvm
@@ -112,7 +118,7 @@ class TableStore:
         outputs of different inputs never mix.
         """
         base = spark.conf.get(LAKE_DIR_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
-        tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+        tag = hashlib.sha1(qualified(spark, source_dir).encode()).hexdigest()[:12]
         return cls(spark, f"{base.rstrip('/')}/riskhouse/{tag}/{area}")
 
     def path(self, *parts: str) -> str:
@@ -176,4 +182,6 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     report tables.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    out.write.mode("overwrite").option("header", True).option("escape", '"').option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(path)

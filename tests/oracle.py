@@ -57,9 +57,11 @@ def duck_rows(con, sql: str):
     return [tuple(r) for r in cur.fetchall()], [d[0] for d in cur.description]
 
 
-def assert_matches(df, sql: str, source_dir: str, ordered: bool = False):
+def assert_matches(df, sql: str, source_dir: str, ordered: bool = False, views=None):
     """The Spark DataFrame and the SQL give the same columns and the same rows."""
     con = duck(source_dir)
+    for name, rows in (views or {}).items():
+        con.register(name, rows.toArrow())
     expected, columns = duck_rows(con, sql)
     assert df.columns == columns, f"columns differ: {df.columns} != {columns}"
     got = canon_rows(spark_rows(df), ordered)

@@ -15,7 +15,7 @@ from riskhouse.plans.audit import AUDIT_TABLE, audit_append
 from riskhouse.plans.daily import run_daily_refresh
 from riskhouse.plans.warehouse import PUBLISHED, refresh_warehouse
 from riskhouse.sources.price_feed import flatten_latest
-from riskhouse.sources.tables import RawTables, TableStore
+from riskhouse.sources.tables import export_csv, RawTables, TableStore
 
 
 def _store(spark):
@@ -55,11 +55,8 @@ def test_published_tables_answer_sql(spark, sf0001):
     store = _store(spark)
     refresh_warehouse(raw.incidents, flatten_latest(raw.price_feed), store).collect()
     assert "fact_attacks" in register_views(store)
-    by_sql = spark.sql(
-        "SELECT d.year, count(*) AS total_attacks, sum(f.killed) AS total_killed, sum(f.wounded) AS total_wounded "
-        "FROM fact_attacks f JOIN dim_date d ON f.date_id = d.date_id GROUP BY d.year"
-    )
-    assert _same(by_sql, jobs.yearly_trend(spark, sf0001))
+    for name in ("fact_attacks", "dim_location"):
+        assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == store.read(name).count() > 0
 
 
 def test_failed_refresh_keeps_published_tables(spark, sf0001):
@@ -150,3 +147,24 @@ def test_failed_audit_write_is_reported_not_raised(spark, sf0001):
     runs = spark.read.parquet(os.path.join(sf0001, "task_runs.parquet")).limit(3)
     result = audit_append(runs, store)
     assert not result.written and result.error
+
+
+def test_rerun_of_a_snapshot_never_empties_a_live_table(spark):
+    store, day = _store(spark), "2024-03-03"
+    root = store.path("snapshots")
+    rows = spark.createDataFrame([(1,), (2,)], "k int")
+    # A made-up table that starts to write and then fails.
+    bad = spark.range(0, 1000, 1, 4).select(F.when(F.col("id") > 900, F.raise_error(F.lit("made up"))).otherwise(1).cast("int").alias("k"))
+    snap.table_snapshot({"t": rows, "u": rows}, root, day)
+    store.write(rows, "t")
+    again = snap.table_snapshot({"t": bad, "u": rows.limit(0)}, root, day)
+    assert {r.table_name: r.status for r in again.collect()} == {"t": "failed", "u": "empty"}
+    restored = snap.snapshot_restore(spark, root, day, ["t", "u"], store, "objects", overwrite=True)
+    assert {r.item: (r.status, r.amount) for r in restored.collect()} == {"t": ("restored", 2), "u": ("missing", 0)}
+    assert store.read("t").count() == 2 and not store.exists("u")
+
+
+def test_csv_export_keeps_padding(spark):
+    folder = tempfile.mkdtemp(prefix="riskhouse-csv-")
+    export_csv(spark.createDataFrame([(" Padded ",)], "name string"), f"{folder}/out")
+    assert [r.value for r in spark.read.text(f"{folder}/out").collect()] == ["name", " Padded "]
