@@ -50,7 +50,7 @@ def shuffle_into_shards(rows: DataFrame, key: str, shards: int, seed: int = 0, b
     index = F.col("place").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
     sent = (
         local.withColumn("source", source)
-        .join(ends, "source")
+        .join(F.broadcast(ends), "source")  # one row per input partition
         .withColumn("shard", F.size(F.filter("ends", lambda end: end <= index)))
         .withColumn("block", F.pmod(draw(1), F.lit(blocks)).cast("int"))
     )
