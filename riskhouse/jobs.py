@@ -304,6 +304,32 @@ def risk_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast_from_series(modelling_series(spark, source_dir), _store(spark, source_dir, "risk_forecast"))
 
 
+def backtest_series(
+    counts: DataFrame,
+    store: TableStore,
+    min_years: int = feats.FORECAST_MIN_YEARS,
+    boosted: fc.BoostedSettings = fc.FORECAST_BOOSTED,
+    forest: fc.ForestSettings = fc.FOREST_DEFAULT,
+) -> DataFrame:
+    """The forecast of every observed year that has ``min_years`` observed years before it.
+
+    Each (country, year) replay holds only the rows before that year and goes through
+    the forecast as a series of its own, so all replays are fitted side by side.
+    """
+    replays = fc.spread_by_country(checkpointed(fc.replay_series(counts, min_years), store, "work/replays"))
+    split = feats.modelling_frame(replays, min_years)
+    holdout = checkpointed(fc.holdout_predictions(split, boosted=boosted, forest=forest), store, "work/replay_holdouts")
+    winners = fc.select_winner(fc.holdout_accuracy(holdout))
+    ahead = feats.next_year_features(replays, min_years, "prediction_year")
+    forecasts = checkpointed(fc.winner_forecasts(split, ahead, winners, boosted, forest), store, "work/replay_forecasts")
+    return fc.forecast_errors(replays, winners, forecasts)
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each past year's forecast from the years before it, against what was observed."""
+    return backtest_series(modelling_series(spark, source_dir), _store(spark, source_dir, "forecast_backtest"))
+
+
 def evaluate_series(
     counts: DataFrame,
     store: TableStore,

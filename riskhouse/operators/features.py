@@ -136,10 +136,13 @@ def modelling_frame(counts: DataFrame, min_years: int, frame: tuple[int, int] =
     return chronological_split(training_frame(history_gate(counts, min_years), frame))
 
 
-def next_year_features(counts: DataFrame, min_years: int = FORECAST_MIN_YEARS) -> DataFrame:
+def next_year_features(
+    counts: DataFrame, min_years: int = FORECAST_MIN_YEARS, forecast_year: str = "year + 1"
+) -> DataFrame:
     """The feature row of the year after each gated country's last observed year.
 
-    The rolling statistics cover the last three observed counts, with the
+    ``forecast_year`` is an expression over the last observed row of ``counts``, for
+    forecasting another year than the next.  The rolling statistics cover the last three observed counts, with the
     population deviation; the scaled year lies above 1.
     """
     gated = history_gate(counts, min_years)
@@ -151,14 +154,14 @@ def next_year_features(counts: DataFrame, min_years: int = FORECAST_MIN_YEARS) -
         "country_name",
         "year",
         last.alias("_last"),
-        (F.col("year") + 1).alias("_next"),
+        F.expr(forecast_year).alias("_next"),
         _x().alias("attacks_lag1"),
         F.lag(_x(), 1).over(w).alias("attacks_lag2"),
         F.lag(_x(), 2).over(w).alias("attacks_lag3"),
         F.avg(_x()).over(last3).alias("mean_3y"),
         F.stddev_pop(_x()).over(last3).alias("std_3y"),
         (_x() - F.lag(_x(), 1).over(w)).alias("trend_1y"),
-        F.try_divide((F.col("year") + 1 - first).cast("double"), (last - first).cast("double")).alias(
+        F.try_divide((F.expr(forecast_year) - first).cast("double"), (last - first).cast("double")).alias(
             "year_scaled"
         ),
     )

@@ -18,7 +18,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -276,3 +276,44 @@ def risk_predictions(winners: DataFrame, forecasts: DataFrame, next_rows: DataFr
             "model_used",
         )
     )
+
+
+def replay_series(counts: DataFrame, min_years: int) -> DataFrame:
+    """A series per country and observed year, holding the country's rows before that year.
+
+    ``country_name`` names the replay (year, blank, country); ``country``,
+    ``prediction_year`` and ``actual_attacks`` say what it has to forecast.
+    """
+    earlier = F.count(F.lit(1)).over(Window.partitionBy("country_name").orderBy("year")) - 1
+    targets = counts.withColumn("earlier", earlier).where(F.col("earlier") >= min_years).select(
+        F.col("country_name").alias("country"),
+        F.col("year").cast("bigint").alias("prediction_year"),
+        F.col("attack_count").cast("bigint").alias("actual_attacks"),
+    )
+    history = counts.select(F.col("country_name").alias("country"), "year", "attack_count")
+    return history.join(targets, "country").where("year < prediction_year").select(
+        F.concat_ws(" ", "prediction_year", "country").alias("country_name"),
+        "year",
+        "attack_count",
+        "country",
+        "prediction_year",
+        "actual_attacks",
+    )
+
+
+def forecast_errors(replays: DataFrame, winners: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Forecast (2 decimals), observed count and absolute error of each replay."""
+    asked = replays.select("country_name", "country", "prediction_year", "actual_attacks").distinct()
+    predicted = F.round("forecast", 2)
+    return (
+        asked.join(winners.select("country_name", "model_used"), "country_name")
+        .join(forecasts, "country_name")
+        .select(
+            F.col("country").alias("country_name"),
+            "prediction_year",
+            "actual_attacks",
+            predicted.alias("predicted_attacks"),
+            F.abs(F.col("actual_attacks") - predicted).alias("absolute_error"),
+            "model_used",
+        )
+    )

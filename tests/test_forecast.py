@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskhouse import jobs
 from riskhouse.functions import investment_signal, risk_score
 from riskhouse.operators import features as feats
 from riskhouse.operators import forecast as fc
 from riskhouse.operators.trees import boosted_trees, random_forest
+from riskhouse.sources.tables import TableStore
 
 # A made-up yearly series with a gap (2006-2007 missing).
 YEARS = [2000, 2001, 2002, 2003, 2004, 2005, 2008, 2009, 2010, 2011, 2012, 2013, 2014]
@@ -173,3 +175,32 @@ def test_no_eligible_country_keeps_stored_predictions(spark, series):
     short = series.orderBy("year").limit(12)
     assert jobs.forecast_from_series(short, store).count() == 0
     assert store.read("predictions").collect()[0].country_name == "Old"
+
+
+# Fewer trees than in production, so that a test's many fits stay short.
+FEW_BOOSTED = fc.BoostedSettings(n_trees=400, learning_rate=0.05)
+FEW_FOREST = fc.ForestSettings(n_trees=20)
+
+
+def _backtest(spark, folder, rows):
+    counts = spark.createDataFrame(rows, "country_name string, year bigint, attack_count bigint")
+    store = TableStore(spark, str(folder))
+    found = jobs.backtest_series(counts, store, boosted=FEW_BOOSTED, forest=FEW_FOREST).collect()
+    return {(r.country_name, r.prediction_year): r for r in found}
+
+
+def test_backtest_forecasts_from_earlier_years_only(spark, tmp_path):
+    # Made-up countries: one constant with a gap before its last year, one varying, one too short.
+    flat = [("Flat Land", y, 20) for y in [*range(2000, 2014), 2017]]
+    varied = [("Testland", 2000 + i, c) for i, c in enumerate([*COUNTS, 12, 40])]
+    short = [("Shortland", y, 5) for y in range(2000, 2013)]
+    first = _backtest(spark, tmp_path / "first", flat + varied + short)
+    assert set(first) == {("Flat Land", 2013), ("Flat Land", 2017), ("Testland", 2013), ("Testland", 2014)}
+    for year in (2013, 2017):
+        assert first["Flat Land", year].predicted_attacks == pytest.approx(20, rel=0.05)
+    for row in first.values():
+        assert row.absolute_error == pytest.approx(abs(row.actual_attacks - row.predicted_attacks))
+    # Later counts, other countries and the order of rows don't reach a forecast.
+    changed = _backtest(spark, tmp_path / "second", [*varied[:13][::-1], ("Testland", 2013, 900), ("Testland", 2014, 1)])
+    assert changed["Testland", 2013].predicted_attacks == first["Testland", 2013].predicted_attacks
+    assert changed["Testland", 2013].actual_attacks == 900
