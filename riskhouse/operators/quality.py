@@ -75,18 +75,20 @@ def foreign_key_check(
 ) -> DataFrame:
     """Non-NULL references whose value names no parent row, with their row counts.
 
-    Child values are counted per (table, column, value) before the join, so the
-    anti join sees each distinct value once; parent keys need no de-duplication,
-    since an anti join only tests existence.
+    Each child table is read once for all its references.  Child values are counted
+    per (table, column, value) before the join, so the anti join sees each distinct
+    value once; parent keys need no de-duplication, since an anti join only tests
+    existence.
     """
+    columns: dict[str, list[str]] = {}
+    for r in references:
+        columns.setdefault(r.child_table, []).append(r.child_column)
+    value = lambda c: F.struct(F.lit(c).alias("child_column"), F.col(c).cast("string").alias("key_value"))
     children = _union(
         [
-            tables[r.child_table].select(
-                F.lit(r.child_table).alias("child_table"),
-                F.lit(r.child_column).alias("child_column"),
-                F.col(r.child_column).cast("string").alias("key_value"),
-            )
-            for r in references
+            tables[name]
+            .select(F.lit(name).alias("child_table"), F.inline(F.array(*[value(c) for c in names])))
+            for name, names in columns.items()
         ]
     ).where(F.col("key_value").isNotNull())
     parents = _union(
