@@ -7,6 +7,7 @@ locate a token in a shard, or read any document, from that one file.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -14,12 +15,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskhouse.llm.wavelet import WaveletMatrix
-from riskhouse.llm.word_table import encode_by_word, flat_ids
+from riskhouse.llm.word_table import encode_by_word, flat_ids, split_words
 
 END_ID = 1
 SHARD_TOKENS = 4_000_000
@@ -39,17 +39,21 @@ class WordTokenizer:
 
         self.library = Tokenizer.from_str(definition)
         self.known: dict[str, list[int]] = {}
+        self.closing = _closing_ids(self.library, json.loads(definition)["model"].get("end_of_word_suffix"))
         self.fence = self.library.encode(_FENCE, add_special_tokens=False).ids
         self.by_word = (
             len(self.fence) == 1
             and self.library.encode(f"a b\n{_FENCE} c.", add_special_tokens=False).ids
             == [i for word in ("a", "b", _FENCE, "c.") for i in self.library.encode(word, add_special_tokens=False).ids]
+            # A word's first capital and the stops after it have to make no difference to its own ids.
+            and self.library.encode("Who, he...", add_special_tokens=False).ids
+            == [i for word in ("who", ",", "he", "...") for i in self.library.encode(word, add_special_tokens=False).ids]
         )
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Token counts of the texts, end ids included, and all ids in a row."""
         if self.by_word:
-            counts, ids = encode_by_word(pc.split_pattern(pc.replace_substring(texts, "\n", " "), " "), self._words)
+            counts, ids = encode_by_word(split_words(texts), self._words)
         else:
             counts, ids = flat_ids(x.ids for x in self.library.encode_batch_fast(texts.to_pylist(), add_special_tokens=False))
         return counts + 1, np.insert(ids, counts.cumsum(), END_ID)
@@ -63,20 +67,42 @@ class WordTokenizer:
             self.known.update((words[i], parts[i]) for i in new[: KNOWN_WORDS - len(self.known)])
         return flat_ids(parts)
 
-    def _encode_apart(self, words: list[str], per_call: int = 64) -> list[list[int]]:
-        """Ids of each word; a call takes many words with a fence after each."""
-        plain = [i for i, word in enumerate(words) if _FENCE not in word]
-        calls = [f" {_FENCE} ".join([*(words[i] for i in plain[at : at + per_call]), ""]) for at in range(0, len(plain), per_call)]
-        parts = [[] if _FENCE not in word else self.library.encode(word, add_special_tokens=False).ids for word in words]
-        taken = iter(plain)
-        for call in self.library.encode_batch_fast(calls, add_special_tokens=False):
-            ids, start = call.ids, 0
-            for _ in range(ids.count(self.fence[0])):
+    def _encode_apart(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word; a call takes many words."""
+        parts: list[list[int]] = [[]] * len(words)
+        letters = [i for i, word in enumerate(words) if word.isalpha()] if self.closing.any() else []
+        for group, ids in self._calls(words, letters, " "):
+            ends = (np.flatnonzero(self.closing[ids]) + 1).tolist()
+            if len(ends) == len(group):  # every word was one unit, closed by its last id
+                for i, start, end in zip(group, [0, *ends], ends):
+                    parts[i] = ids[start:end]
+        fenced = [i for i, word in enumerate(words) if not parts[i] and _FENCE not in word]
+        for group, ids in self._calls(words, fenced, f" {_FENCE} "):
+            start = 0
+            for i in group:
                 end = ids.index(self.fence[0], start)
-                parts[next(taken)] = ids[start:end]
+                parts[i] = ids[start:end]
                 start = end + 1
+        for i, word in enumerate(words):
+            if _FENCE in word:
+                parts[i] = self.library.encode(word, add_special_tokens=False).ids
         return parts
 
+    def _calls(self, words: list[str], chosen: list[int], gap: str, size: int = 64) -> Iterator[tuple[list[int], list[int]]]:
+        """The chosen words, ``size`` at a time, each followed by ``gap``, and the ids of each such text."""
+        groups = [chosen[at : at + size] for at in range(0, len(chosen), size)]
+        texts = [gap.join([*(words[i] for i in group), ""]) for group in groups]
+        encoded = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        return ((group, part.ids) for group, part in zip(groups, encoded, strict=True))
+
+
+def _closing_ids(library, suffix: str | None) -> np.ndarray:
+    """Whether each id ends a word, where the vocabulary marks that with a suffix."""
+    closing = np.zeros(library.get_vocab_size(), bool)
+    if suffix:
+        closing[[i for token, i in library.get_vocab().items() if token.endswith(suffix)]] = True
+    return closing
+
 
 @cache
 def _tokenizer(definition: str) -> WordTokenizer:

@@ -7,6 +7,7 @@ joined back by position.  The table lasts for one Arrow batch, which bounds its
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable
 from itertools import chain
 
@@ -40,3 +41,36 @@ def encode_by_word(
     words = words_of.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
     bounds = np.concatenate([[0], ends])[np.concatenate([[0], words.cumsum()])]
     return np.diff(bounds), out
+
+
+def split_words(texts: pa.StringArray) -> pa.ListArray:
+    """The words of each text for a tokenizer that ignores case and keeps stops apart from letters.
+
+    Words end at blanks and line ends, and before a stop that follows an ASCII letter.  A capital
+    that begins a word is lowered, unless an accent might follow it.  So ``Word,`` and ``word``
+    share an entry in the table of words.
+    """
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    text = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].copy()
+    offsets = offsets - offsets[0]
+    solid = ~_BLANKS[text]
+    begins = np.ones(len(text) + 1, bool)  # what stands here is not joined to what is before it
+    begins[1:-1] = ~solid[:-1] | (_STOPS[text[1:]] & _LETTERS[text[:-1]])
+    begins[offsets] = True
+    capitals = begins[:-1] & (text >= ord("A")) & (text <= ord("Z"))
+    capitals[:-1] &= text[1:] < 128
+    text[capitals] |= 32
+    starts = np.flatnonzero(begins[:-1] & solid)
+    before = np.concatenate([[0], solid.cumsum()])  # bytes of words before each place
+    bounds = np.append(before[starts], before[-1]).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(text[solid]))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, offsets), pa.int32()), words)
+
+
+def _bytes_in(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
+_BLANKS = _bytes_in(" \n")
+_STOPS = _bytes_in(".,;:!?#*$%&")
+_LETTERS = _bytes_in(string.ascii_letters)

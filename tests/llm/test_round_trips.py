@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -86,3 +87,17 @@ def test_nearest_vectors_with_copies(spark):
         hits += len(set(np.lexsort((np.arange(400), -scores))[:5]) & set(found.vec_id))
     assert len(got) == 40 and hits >= 38
     assert got[got.query_id == 150].vec_id.tolist() == [100, 101, 102, 103, 104]
+
+
+def test_word_ids_equal_the_library_for_odd_texts():
+    """Made-up texts around what the table of words folds: capitals, accents, stops, control strings."""
+    with open(path("word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = token_files.WordTokenizer(file.read())
+    assert tokenizer.by_word
+    draw = random.Random(3)
+    signs = list(" \n,.'ABabstS19é»ΣK<|>&#\x01\t") + ["H\u0331", "e\u0301", "İ"]
+    texts = ["", "  ", "\n", "Don't, I'LL. x's", "<|endoftext|>, <|ENDOFTEXT|> a<|startoftext|>b.", "a,b;C:d!?E#*$"]
+    texts += ["".join(draw.choices(signs, k=draw.randint(1, 30))) for _ in range(3000)]
+    counts, ids = tokenizer.encode(pa.array(texts))
+    got = [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])]
+    assert got == [[*tokenizer.library.encode(t, add_special_tokens=False).ids, token_files.END_ID] for t in texts]
