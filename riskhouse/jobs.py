@@ -15,14 +15,14 @@ from riskhouse.operators import dimensions as dims
 from riskhouse.operators import features as feats
 from riskhouse.operators import forecast as fc
 from riskhouse.operators import incidents as inc
-from riskhouse.operators import marts, quality, reports, staging
+from riskhouse.operators import history, marts, places, quality, reports, staging
 from riskhouse.operators import operations as ops
 from riskhouse.operators.fact import fact_attacks as build_fact
 from riskhouse.plans import snapshots as snap
 from riskhouse.plans.audit import audit_append as append_audit
 from riskhouse.plans.daily import run_daily_refresh
-from riskhouse.plans.warehouse import PUBLISHED, refresh_warehouse
-from riskhouse.schemas import INCIDENTS
+from riskhouse.plans.warehouse import PUBLISHED, STAGED_INCIDENTS, dashboard_reports, refresh_warehouse
+from riskhouse.schemas import INCIDENTS, PREDICTIONS
 from riskhouse.sources import price_feed as feed
 from riskhouse.sources.incident_files import parse_deliveries
 from riskhouse.sources.tables import RawTables, TableStore, checkpointed, export_csv
@@ -449,6 +449,31 @@ def country_name_reconciliation(spark: SparkSession, source_dir: str) -> DataFra
     return inc.country_name_reconciliation(stg_attacks(spark, source_dir), stg_economy(spark, source_dir))
 
 
+def signal_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which signal each country-year carried between which index fetches."""
+    raw = _raw(spark, source_dir)
+    return history.signal_history(raw.incidents, raw.price_feed)
+
+
+# ---- places ------------------------------------------------------------------
+
+
+LOCATION_PLACES_TABLE = "location_places"
+
+
+def dim_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places with incidents; stores which place every location member belongs to."""
+    gazetteer = _raw(spark, source_dir).gazetteer
+    members = places.location_places(stg_attacks(spark, source_dir), gazetteer)
+    stored = _store(spark, source_dir, "dim_place").write(members, LOCATION_PLACES_TABLE)
+    return places.dim_place(stored, gazetteer)
+
+
+def place_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents and deaths near every gazetteer place."""
+    return places.place_exposure(stg_attacks(spark, source_dir), _raw(spark, source_dir).gazetteer)
+
+
 # ---- plans -------------------------------------------------------------------
 
 
@@ -505,6 +530,63 @@ def snapshot_restore(spark: SparkSession, source_dir: str, ds: str | None = None
     return snap.snapshot_restore(spark, root, ds, SNAPSHOT_TABLES, store, OBJECTS_TABLE, overwrite=True)
 
 
+def refresh_dashboard(incidents: DataFrame, raw_index: DataFrame, store: TableStore) -> DataFrame:
+    """Publish the warehouse and a forecast, then store the reports made from them.
+
+    Returns (report, row_count).  Without an eligible country the forecast reports show the
+    predictions published earlier.  The win share is stored but not listed: its length
+    depends on the fitted models.
+    """
+    spark = store.spark
+    refresh_warehouse(incidents, raw_index, store)
+    counts = checkpointed(marts.country_year_counts(store.read(STAGED_INCIDENTS)), store, "work/country_year_counts")
+    forecast_from_series(fc.spread_by_country(counts), store)
+    predictions = store.read_or_empty("predictions", PREDICTIONS)
+    ranked = reports.ranked_predictions(predictions)
+    made = dashboard_reports(store) | {
+        "ranked_predictions": ranked,
+        "top_risk_countries": reports.top_risk_countries(ranked),
+        "safest_country": reports.safest_country(ranked),
+        "prediction_detail": reports.prediction_detail(predictions),
+        "model_scoreboard": reports.model_scoreboard(predictions),
+    }
+    rows = [(name, store.write(report, f"reports/{name}").count()) for name, report in made.items()]
+    store.write(reports.model_win_share(predictions), "reports/model_win_share")
+    return spark.createDataFrame(rows, "report string, row_count bigint")
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return refresh_dashboard(raw.incidents, feed.flatten_latest(raw.price_feed), _store(spark, source_dir, "dashboard_refresh"))
+
+
+def snapshot_rollback(spark: SparkSession, source_dir: str, older: str | None = None, newer: str | None = None) -> DataFrame:
+    """Publish and save the warehouse, publish and save it with the deliveries merged in, then roll back.
+
+    The snapshots are dated ``older`` and ``newer`` (default: yesterday and today, UTC).  Returns the
+    rows of each table at both, and those live after the older one was restored.
+    """
+    raw, store = _raw(spark, source_dir), _store(spark, source_dir, "snapshot_rollback")
+    older, newer, root = older or snap.today(days_ago=1), newer or snap.today(), store.path("snapshots")
+    index = feed.flatten_latest(raw.price_feed)
+    names = [*(name for name in SNAPSHOT_TABLES if name != "predictions"), "risk_forecasts"]
+    store.write(raw.risk_forecasts, "risk_forecasts")
+
+    def publish_and_save(incidents: DataFrame, ds: str) -> dict[str, int]:
+        refresh_warehouse(incidents, index, store)
+        saved = snap.table_snapshot({name: store.read(name) for name in names}, root, ds).collect()
+        failed = [row.table_name for row in saved if row.status == "failed"]
+        if failed:
+            raise RuntimeError(f"snapshot {ds} lacks {failed}; nothing was rolled back")
+        return {row.table_name: row.row_count for row in saved}
+
+    before = publish_and_save(raw.incidents, older)
+    after = publish_and_save(merge_incidents(raw.incidents, load_deliveries(raw.incident_files, store)), newer)
+    snap.snapshot_restore(spark, root, older, names, store, OBJECTS_TABLE, overwrite=True)
+    rows = [(name, before[name], after[name], store.read(name).count()) for name in names]
+    return spark.createDataFrame(rows, "table_name string, older_rows bigint, newer_rows bigint, live_rows bigint")
+
+
 def audit_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append every task run record to the audit log; return the appended rows."""
     return append_audit(_raw(spark, source_dir).task_runs, _store(spark, source_dir, "audit_append")).rows

@@ -149,5 +149,5 @@ def snapshot_restore(
     return spark.createDataFrame(results, RESTORE_RESULT)
 
 
-def today() -> str:
-    return dt.datetime.now(dt.timezone.utc).date().isoformat()
+def today(days_ago: int = 0) -> str:
+    return (dt.datetime.now(dt.timezone.utc) - dt.timedelta(days=days_ago)).date().isoformat()

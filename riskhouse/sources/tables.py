@@ -95,6 +95,10 @@ class RawTables:
     def task_runs(self) -> DataFrame:
         return self.table("task_runs")
 
+    @property
+    def gazetteer(self) -> DataFrame:
+        return self.table("gazetteer")
+
     @property
     def risk_forecasts(self) -> DataFrame:
         from riskhouse.schemas import PREDICTIONS
