@@ -88,3 +88,12 @@ def test_rollback_brings_the_older_tables_back(spark, sf0001):
     assert len(rows) == len(jobs.SNAPSHOT_TABLES)
     assert all(r.live_rows == (r.older_rows or r.newer_rows) for r in rows)
     assert {r.table_name: r.newer_rows > r.older_rows for r in rows}["fact_attacks"]
+
+
+def test_dashboard_reports_the_new_predictions(spark, sf0001):
+    rows = {r.report: r.row_count for r in jobs.dashboard_refresh(spark, sf0001).collect()}
+    store = jobs.TableStore.for_source(spark, sf0001, area="dashboard_refresh")
+    forecast = store.read("predictions")
+    assert len(rows) == 9 and store.exists("reports/model_win_share")
+    assert rows["ranked_predictions"] == rows["prediction_detail"] == forecast.count() > 0
+    assert store.read("reports/ranked_predictions").select("country_name").exceptAll(forecast.select("country_name")).isEmpty()
