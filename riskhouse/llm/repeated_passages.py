@@ -1,18 +1,19 @@
-"""Removing passages that repeat across documents, by content-defined chunks.
+"""Removing passages that repeat across documents, by hashes of windows of words.
 
-A gear rolling hash reads the bytes of each text; a chunk ends where the hash is lowest
-within ``RADIUS`` bytes on both sides.  Such a place depends only on the bytes around it,
-so text inserted before a passage moves its chunks but doesn't change them.  Chunks with
-equal digests are repeats; the one in the smallest document id (then the earliest) stays.
+A passage repeats if ``min_words`` words in a row, with what stands between them, are found
+at an earlier place: in a smaller document id, or before it in the same text.  The earliest
+copy stays; all others are cut from their first word to their last, whatever surrounds them.
 
-Consecutive repeated chunks form a run.  The real passage reaches at most into the chunks
-beside the run, so a run is cut out only if that reach has ``min_words`` words: shorter
-repeats, such as licence lines, stay.  The cut covers the run's whole words.
+Hashing every such window of a corpus would make a row per word, so two steps find them:
+
+1. Of every ``min_words`` words, the phrase of half that length with the lowest hash is an
+   anchor.  Equal windows choose equal anchors, so each repeated window holds a repeated one.
+2. Only windows around repeated anchors are hashed and compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskhouse.llm.scratch import Scratch
-from riskhouse.llm.text_hashes import blocks, span_hashes
+from riskhouse.llm.text_hashes import blocks, span_hashes, words
 
-RADIUS = 20
-WINDOW = 16  # bytes that a gear hash looks back
 MIN_WORDS = 50
-MIN_COVERED = 16  # whole words that the run itself has to hold
-
-_GEARS = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
-_BLANKS = b" \t\n\x0b\x0c\r"
 
 
 def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -43,75 +38,115 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     columns = [F.col(f"`{c}`") for c in documents.columns]
     key = [F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key")]
     rows = documents.select(*key, F.struct(*columns).alias("doc"))
+    texts = documents.where("text <> ''").select(*key, "text")
+
+    found = scratch.save(texts.mapInArrow(lambda batches: _anchors(batches, min_words), _PLACES), "anchors")
+    anchors = scratch.save(_by_text(_repeated(found)), "repeated_anchors")
+    scratch.drop("anchors")
 
-    found = documents.where("text <> ''").select(*key, "text").mapInArrow(_chunks, _CHUNKS)
-    found = scratch.save(found, "chunks")
-    chunks = found.select("id", "text_key", F.posexplode("digests").alias("nth", "digest"))
-    place = F.struct("id", "text_key", "nth")
-    repeated = chunks.groupBy("digest").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
-    repeats = (
-        chunks.join(repeated, "digest")
-        .where(place != F.col("first"))
-        .groupBy("id", "text_key")
-        .agg(F.sort_array(F.collect_set("nth")).alias("repeats"))
-    )
-    repeats = scratch.save(repeats, "repeats")
-    scratch.drop("chunks")
-    marked = rows.join(repeats, ["id", "text_key"], "left").select("doc", "repeats")
+    near = texts.join(anchors, ["id", "text_key"])
+    found = scratch.save(near.mapInArrow(lambda batches: _windows(batches, min_words), _PLACES), "windows")
+    # A window that overlaps its own first copy, as in "la la la", would cut into it.
+    later = f"filter(places, nth -> id <> first.id or text_key <> first.text_key or nth >= first.nth + {min_words})"
+    repeats = _repeated(found).withColumn("places", F.expr(later)).where("size(places) > 0")
+    repeats = scratch.save(_by_text(repeats), "repeats")
+    scratch.drop("repeated_anchors", "windows")
+
+    marked = rows.join(repeats, ["id", "text_key"], "left").select("doc", "places")
     schema = f"doc {marked.schema['doc'].dataType.simpleString()}, text string, cuts array<struct<start:long,length:long>>"
     return marked.mapInArrow(lambda batches: _cut(batches, min_words), schema)
 
 
-_CHUNKS = "id long, text_key long, digests array<long>"
+# A text has one row per digest, so a word said a million times doesn't fill a task.
+_PLACES = "id long, text_key long, places array<int>, digest long"
+
+
+def _repeated(found: DataFrame) -> DataFrame:
+    """The places whose digest is found more than once, with the first of them."""
+    first = F.min(F.struct("id", "text_key", F.element_at("places", 1).alias("nth"))).alias("first")
+    copies = F.sum(F.size("places")).alias("copies")
+    return found.join(found.groupBy("digest").agg(copies, first).where("copies > 1"), "digest")
+
+
+def _by_text(found: DataFrame) -> DataFrame:
+    places = F.array_distinct(F.flatten(F.collect_list("places")))
+    return found.groupBy("id", "text_key").agg(F.sort_array(places).alias("places"))
+
 
+def anchor_phrases(body: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word and hash of every anchor of the texts in ``body``, and each text's first word."""
+    starts, ends, first = words(body, bounds)
+    if len(starts) < min_words:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), first
+    size = (min_words + 1) // 2
+    choices = min_words - size + 1  # phrases in a window
+    hashes = span_hashes(body, starts[: len(starts) - size + 1], ends[size - 1 :])
+    lowest = _over_run(np.minimum, hashes, choices)
+    # Windows that go on into the next text choose nothing.
+    lowest[_words_left(first)[: len(lowest)] < min_words] = 0
+    edge = np.zeros(choices - 1, np.uint64)
+    chosen = np.flatnonzero(hashes == _over_run(np.maximum, np.concatenate([edge, lowest, edge]), choices))
+    return chosen, hashes[chosen], first
 
-def chunk_ends(body: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ends of all chunks of the texts in ``body``, and each text's bounds among them."""
-    gear = _GEARS[body]
-    for step in (1, 2, 4, 8):  # the hash over 16 bytes, from hashes over half as many
-        gear[step:] = gear[step:] + (gear[:-step] << np.uint32(step))
-    low = gear.copy()  # the lowest of this place and those before it, RADIUS in all
+
+def _over_run(extreme: Callable, values: np.ndarray, length: int) -> np.ndarray:
+    """The lowest or highest of each ``length`` values in a row."""
     width = 1
-    while width < RADIUS:
-        step = min(width, RADIUS - width)
-        low[step:] = np.minimum(low[step:], low[:-step].copy())
+    while width < length:
+        step = min(width, length - width)
+        values = extreme(values[:-step], values[step:])
         width += step
-    at = np.zeros(len(body), bool)
-    if len(body) > 2 * RADIUS:
-        middle = gear[RADIUS:-RADIUS]
-        at[RADIUS:-RADIUS] = (middle < low[RADIUS - 1 : -RADIUS - 1]) & (middle <= low[2 * RADIUS :])
-    places = np.flatnonzero(at)
-    text = np.searchsorted(bounds, places, side="right") - 1
-    own = (places - bounds[text] >= WINDOW + RADIUS) & (bounds[text + 1] - places > RADIUS)
-    ends = np.concatenate([places[own] + 1, bounds[1:][np.diff(bounds) > 0]])
-    ends.sort()
-    return ends, np.searchsorted(ends, bounds, side="right")
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return values.copy()
+
+
+def _words_left(first: np.ndarray) -> np.ndarray:
+    """For each word, how many there are from it to its text's end."""
+    return np.repeat(first[1:], np.diff(first)) - np.arange(first[-1])
+
+
+def _anchors(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, body, bounds in blocks(batch.column("text")):
+            yield _places(batch, rows, *anchor_phrases(body, bounds, min_words))
+
+
+def _windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """All windows that hold one of the given anchors."""
+    before = min_words - (min_words + 1) // 2
     for batch in batches:
         for rows, body, bounds in blocks(batch.column("text")):
-            ends, edges = chunk_ends(body, bounds)
-            digests = span_hashes(body, np.concatenate([[0], ends[:-1]]), ends).view(np.int64)
-            size = rows.stop - rows.start
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id").slice(rows.start, size),
-                    batch.column("text_key").slice(rows.start, size),
-                    pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(digests)),
-                ],
-                names=["id", "text_key", "digests"],
-            )
+            starts, ends, first = words(body, bounds)
+            anchors = batch.column("places").slice(rows.start, rows.stop - rows.start)
+            own = np.repeat(first[:-1], pc.list_value_length(anchors).to_numpy(zero_copy_only=False))
+            at = own + anchors.flatten().to_numpy()
+            opened = np.bincount(np.maximum(at - before, own), minlength=len(starts) + 1)
+            closed = np.bincount(at + 1, minlength=len(starts) + 1)
+            inside = (opened - closed).cumsum()[:-1] > 0
+            chosen = np.flatnonzero(inside & (_words_left(first) >= min_words))
+            yield _places(batch, rows, chosen, span_hashes(body, starts[chosen], ends[chosen + min_words - 1]), first)
+
+
+def _places(batch: pa.RecordBatch, rows: slice, chosen: np.ndarray, digests: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+    text = np.searchsorted(first, chosen, side="right") - 1
+    order = np.lexsort((digests, text))  # stable, so places ascend
+    text, digests, nth = text[order], digests[order], (chosen - first[text])[order].astype(np.int32)
+    new = np.ones(len(order), bool)
+    new[1:] = (text[1:] != text[:-1]) | (digests[1:] != digests[:-1])
+    edges = np.append(np.flatnonzero(new), len(order)).astype(np.int32)
+    owner = pa.array(text[new] + rows.start)
+    places = pa.ListArray.from_arrays(pa.array(edges), pa.array(nth))
+    columns = [batch.column("id").take(owner), batch.column("text_key").take(owner), places, pa.array(digests[new].view(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, names=["id", "text_key", "places", "digest"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, cuts = pc.struct_field(batch.column("doc"), "text").to_pylist(), []
-        for i, repeats in enumerate(batch.column("repeats")):
+        for i, places in enumerate(batch.column("places")):
             spans = []
-            if repeats.is_valid:
+            if places.is_valid:
                 body = texts[i].encode()
-                spans = passage_spans(body, repeats.values.to_numpy(), min_words)
+                spans = passage_spans(body, places.values.to_numpy(), min_words)
                 edges = [0, *(edge for span in spans for edge in span), len(body)]
                 texts[i] = b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
             cuts.append([{"start": start, "length": end - start} for start, end in spans])
@@ -123,23 +158,8 @@ def _cut(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Recor
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
 
 
-def passage_spans(body: bytes, repeats: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """The byte spans to cut from one text, given the numbers of its repeated chunks."""
-    data = np.frombuffer(body, np.uint8)
-    ends, _ = chunk_ends(data, np.array([0, len(data)]))
-    starts = np.concatenate([[0], ends[:-1]])
-    spans = []
-    for run in np.split(repeats, np.flatnonzero(np.diff(repeats) > 1) + 1):
-        first, last = int(run[0]), int(run[-1])
-        start, end = int(starts[first]), int(ends[last])
-        # Whole words only: step over a word that begins before the run or goes on after it.
-        if start and body[start - 1] not in _BLANKS:
-            while start < end and body[start] not in _BLANKS:
-                start += 1
-        if end < len(body) and body[end] not in _BLANKS:
-            while end > start and body[end - 1] not in _BLANKS:
-                end -= 1
-        reach = body[int(starts[max(first - 1, 0)]) : int(ends[min(last + 1, len(ends) - 1)])]
-        if len(reach.split()) >= min_words and len(body[start:end].split()) >= MIN_COVERED:
-            spans.append((start, end))
-    return spans
+def passage_spans(body: bytes, windows: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """The byte spans to cut from one text, given the first words of its repeated windows."""
+    starts, ends, _ = words(np.frombuffer(body, np.uint8), np.array([0, len(body)]))
+    runs = np.split(windows, np.flatnonzero(np.diff(windows) > min_words) + 1)
+    return [(int(starts[run[0]]), int(ends[run[-1] + min_words - 1])) for run in runs]

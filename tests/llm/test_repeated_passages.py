@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from riskhouse.llm.repeated_passages import chunk_ends, remove_repeated_passages
+from riskhouse.llm.repeated_passages import anchor_phrases, remove_repeated_passages
 
 
 def words(seed, count):
@@ -40,8 +40,26 @@ def test_copies_and_repeated_rows(spark):
     assert cleaned(spark, []) == {}
 
 
-def test_chunks_resist_insertions():
+def test_passages_are_measured_and_cut_exactly(spark):
+    rows, left = [], {}
+    for count in (45, 49, 50, 51, 55, 58):
+        passage = words(count, count)
+        for i in range(40):
+            doc, before, after = 1000 * count + i, words(5000 + 97 * count + i, i), words(9000 + 89 * count + i, 40 - i)
+            rows.append((doc, f"{before} {passage} {after}"))
+            left[doc] = f"{before}  {after}" if i and count >= 50 else rows[-1][1]
+    assert {doc: row.text for doc, row in cleaned(spark, rows).items()} == left
+
+
+def test_passages_within_one_text(spark):
+    passage, between = words(5, 70), words(6, 9)
+    got = cleaned(spark, [(1, f"{passage} {between} {passage}"), (2, "la " * 200)])
+    assert got[1].text == f"{passage} {between} "
+    assert got[2].text.split() == ["la"] * 50
+
+
+def test_anchors_resist_insertions():
     tail = words(4, 400).encode()
-    ends = [chunk_ends(np.frombuffer(b, np.uint8), np.array([0, len(b)]))[0] for b in (tail, b"new start, " + tail)]
-    same = set((len(tail) - ends[0]).tolist()) & set((len(tail) + 11 - ends[1]).tolist())
-    assert len(same) >= len(ends[0]) - 2
+    bodies = [np.frombuffer(text, np.uint8) for text in (tail, b"new start, " + tail)]
+    plain, moved = [anchor_phrases(body, np.array([0, len(body)]), 50)[0] for body in bodies]
+    assert len(plain) > 10 and set(plain + 2) <= set(moved)
