@@ -62,7 +62,6 @@ def rule_ledger(documents: DataFrame, text: str = "text") -> DataFrame:
     rows = rows.withColumn(
         "words", F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"{BLANK_CLASS}+"))
     ).withColumn("lines", F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
-    rows = rows.withColumn("position_bits", F.coalesce(F.length(F.bin(F.size("words"))), F.lit(0)))
     rows = rows.withColumn("windows", F.expr(_WINDOW_KEYS)).withColumn("repeats", F.expr(_REPEAT_STARTS))
     measures = F.struct(
         F.size("words").cast("long").alias("n_words"),
@@ -116,22 +115,20 @@ def _failure_bits(measures: str) -> Column:
     return bits
 
 
-# Windows of three words as sorted numbers: the window's hash in the high bits and its
-# position in as many low bits as the text needs, so equal windows stand side by side.
+# Windows of three words, sorted by hash and position, so equal windows stand side by side.
 _WINDOW_KEYS = f"""
-    CASE WHEN size(words) < {WINDOW} THEN cast(array() AS array<bigint>)
+    CASE WHEN size(words) < {WINDOW} THEN cast(array() AS array<struct<hash:bigint,at:bigint>>)
     ELSE sort_array(transform(
         sequence(0, size(words) - {WINDOW}),
-        i -> shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), position_bits) | cast(i AS bigint)))
+        i -> named_struct('hash', xxhash64(words[i], words[i + 1], words[i + 2]), 'at', cast(i AS bigint))))
     END"""
 
 # Positions, in order, of the windows that occur more than once.
 _REPEAT_STARTS = """
     sort_array(transform(
         filter(windows, (x, j) ->
-            coalesce(shiftright(x, position_bits) = shiftright(get(windows, j - 1), position_bits), false)
-            OR coalesce(shiftright(x, position_bits) = shiftright(get(windows, j + 1), position_bits), false)),
-        x -> x & (shiftleft(1L, position_bits) - 1)))"""
+            coalesce(x.hash = get(windows, j - 1).hash, false) OR coalesce(x.hash = get(windows, j + 1).hash, false)),
+        x -> x.at))"""
 
 # Words under at least one repeated window: each window adds what the next doesn't cover.
 _COVERED_WORDS = f"""

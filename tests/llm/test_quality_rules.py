@@ -43,6 +43,11 @@ def test_measures(spark):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == recount(text), i
 
 
+def test_no_window_repeats_in_a_long_text_of_different_words(spark):
+    df = spark.range(1).selectExpr("id", "array_join(transform(sequence(1, 1 << 22), i -> cast(i AS string)), ' ') AS text")
+    assert rules.rule_ledger(df).select("ledger.n_words", "ledger.n_repeat_words").first() == (1 << 22, 0)
+
+
 def test_policies_and_ablation(spark):
     bits = {name: 1 << i for i, name in enumerate(rules.RULES)}
     made = [0, bits["few_words"], bits["few_words"] | bits["symbol_heavy"], bits["symbol_heavy"], bits["symbol_heavy"]]
