@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskhouse.llm import (
     chat_format,
+    exact_vectors,
+    lexical_search,
+    merkle_manifest,
     near_duplicates,
     packing,
     piece_codec,
@@ -128,3 +131,29 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     embeddings = _table(spark, source_dir, "embeddings")
     return vector_search.nearest_vectors(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def top_embedding_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector, in whole 256ths."""
+    embeddings = _table(spark, source_dir, "embeddings")
+    vectors = embeddings.select("vec_id", exact_vectors.scaled_integers(F.col("embedding")).alias("v"))
+    return exact_vectors.top_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def benchmark_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def manifest_digests(documents: DataFrame, received: Column | None = None) -> DataFrame:
+    """The Merkle manifest of the documents, and whether each received text belongs to it."""
+    proved = merkle_manifest.manifest(documents, received)
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(merkle_manifest.proof_text(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
