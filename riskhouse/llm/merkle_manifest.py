@@ -3,7 +3,8 @@
 Every row is a leaf; the leaves of a tree stand in order of their ids.  Runs of ``fanout``
 nodes are hashed into their parent, level by level, until one node remains.  The root vouches
 for every row: a reader who holds one row and the digests of its siblings on the way up can
-recompute the root, without the rest of the table.
+recompute the root, without the rest of the table.  Digests are hashed as hexadecimal text, and
+stored as bytes.
 
 Each level is one self-join.  A node offers its digest to the computed places of its siblings
 and the offers are joined with the nodes that stand there, so a join key has at most
@@ -27,10 +28,20 @@ LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def leaf_digest(*fields: Column) -> Column:
-    """SHA-256 of the fields, each as its length in bytes, a colon and its text; ``-`` if NULL."""
+    """Digest of the fields, each as its length in bytes, a colon and its text; ``-`` if NULL."""
     texts = [f.cast("string") for f in fields]
     sized = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
-    return F.sha2(F.concat(*sized), 256)
+    return F.unhex(F.sha2(F.concat(*sized), 256))
+
+
+def as_text(digests: Column) -> Column:
+    """An array of digests in a row, in lower-case hexadecimal."""
+    return F.array_join(F.transform(digests, lambda d: F.lower(F.hex(d))), "")
+
+
+def run_digest(digests: Column) -> Column:
+    """The parent of a run of nodes."""
+    return F.unhex(F.sha2(as_text(digests), 256))
 
 
 def sibling_places(place: Column, fanout: int) -> Column:
@@ -46,6 +57,7 @@ def build_trees(leaves: DataFrame, scratch: Scratch, name: str, fanout: int = FA
 
     A level has ``tree``, ``place``, ``digest`` and ``siblings``: the other nodes of the run, as
     ``(slot, digest)`` in order.  A tree's last level is the one where it has a single node.
+    Further columns of ``leaves`` stay in the lowest level.
     """
     levels, nodes = [], leaves
     while True:
@@ -56,10 +68,11 @@ def build_trees(leaves: DataFrame, scratch: Scratch, name: str, fanout: int = FA
             F.explode(sibling_places(F.col("place"), fanout)).alias("place"),
         )
         level = nodes.join(offers, ["tree", "place"], "left").groupBy("tree", "place").agg(
-            F.any_value("digest").alias("digest"), F.sort_array(F.collect_list("offer")).alias("siblings")
+            *[F.any_value(c).alias(c) for c in nodes.columns if c not in ("tree", "place")],
+            F.sort_array(F.collect_list("offer")).alias("siblings"),
         )
         levels.append(scratch.save(level, f"{name}_{len(levels)}"))
-        parent = F.sha2(F.concat("digest", F.array_join("siblings.digest", "")), 256)
+        parent = run_digest(F.concat(F.array("digest"), "siblings.digest"))
         first = levels[-1].where(f"place % {fanout} = 0").where(f"not ({_IS_ROOT})")
         nodes = first.select("tree", F.expr(f"place div {fanout}").alias("place"), parent.alias("digest"))
         if nodes.isEmpty():
@@ -75,25 +88,26 @@ def tree_roots(levels: list[DataFrame]) -> DataFrame:
 
 
 def proofs(levels: list[DataFrame], fanout: int = FANOUT) -> DataFrame:
-    """``tree``, ``place``, ``digest``, ``root`` and ``proof`` of every leaf.
+    """Every leaf (the lowest level but its ``siblings``) with ``root`` and ``proof``.
 
     A proof has an entry for each level below the root: the node's slot and its siblings.  It
     comes down from parent to child, so each join has as many rows as its level has nodes.
     """
     above = None
     for level in reversed(levels):
-        roots = level.where(_IS_ROOT).select("tree", "place", "digest", F.col("digest").alias("root"), F.array().cast(_PROOF).alias("proof"))
+        own = [c for c in level.columns if c != "siblings"]
+        roots = level.where(_IS_ROOT).select(*own, F.col("digest").alias("root"), F.array().cast(_PROOF).alias("proof"))
         if above is None:
             above = roots
             continue
         parents = above.select("tree", F.col("place").alias("up"), "root", F.col("proof").alias("rest"))
         step = F.array(F.struct((F.col("place") % fanout).cast("int").alias("slot"), "siblings"))
         below = level.where(f"not ({_IS_ROOT})").withColumn("up", F.expr(f"place div {fanout}")).join(parents, ["tree", "up"])
-        above = roots.union(below.select("tree", "place", "digest", "root", F.concat(step, "rest").alias("proof")))
+        above = roots.union(below.select(*own, "root", F.concat(step, "rest").alias("proof")))
     return above
 
 
-_PROOF = "array<struct<slot:int,siblings:array<struct<slot:int,digest:string>>>>"
+_PROOF = "array<struct<slot:int,siblings:array<struct<slot:int,digest:binary>>>>"
 
 
 def folded_root(leaf: Column, proof: Column) -> Column:
@@ -101,17 +115,17 @@ def folded_root(leaf: Column, proof: Column) -> Column:
 
     def parent(digest: Column, level: Column) -> Column:
         def side(keep: Callable[[Column], Column]) -> Column:
-            return F.array_join(F.filter(level["siblings"], keep)["digest"], "")
+            return F.filter(level["siblings"], keep)["digest"]
 
         left, right = side(lambda s: s["slot"] < level["slot"]), side(lambda s: s["slot"] > level["slot"])
-        return F.sha2(F.concat(left, digest, right), 256)
+        return run_digest(F.concat(left, F.array(digest), right))
 
     return F.aggregate(proof, leaf, parent)
 
 
 def proof_text(proof: Column) -> Column:
     """All sibling digests of a proof in a row, from the leaf's level upwards."""
-    return F.array_join(F.flatten(F.transform(proof, lambda level: level["siblings"]["digest"])), "")
+    return as_text(F.flatten(F.transform(proof, lambda level: level["siblings"]["digest"])))
 
 
 def manifest(documents: DataFrame, received: Column | None = None, fanout: int = FANOUT) -> DataFrame:
@@ -139,19 +153,20 @@ def manifest(documents: DataFrame, received: Column | None = None, fanout: int =
     leaves = number_rows(scratch.save(leaves, "leaves"), order, scratch, "ordered", within=("tree",))
     leaves = scratch.save(leaves.withColumnRenamed("position", "place"), "placed")
     scratch.drop("leaves", "ordered")
-    levels = build_trees(leaves.select("tree", "place", "digest"), scratch, "level", fanout)
+    levels = build_trees(leaves.drop("stored_at"), scratch, "level", fanout)
+    scratch.drop("placed")
     subroots = number_rows(tree_roots(levels), ["tree"], scratch, "subroots")
     top = build_trees(subroots.select(F.lit("").alias("tree"), F.col("position").alias("place"), "digest"), scratch, "top", fanout)
 
     upper = proofs(top, fanout).select(F.col("place").alias("position"), F.col("root").alias("top"), F.col("proof").alias("rest"))
     upper = scratch.save(subroots.join(upper, "position").select("tree", "top", "rest"), "upper")
-    proved = proofs(levels, fanout).join(upper, "tree").join(leaves.select("tree", "place", "doc_id", "seen"), ["tree", "place"])
     proof = F.concat("proof", "rest")
-    return proved.select(
+    hexed = lambda digest: F.lower(F.hex(digest))
+    return proofs(levels, fanout).join(upper, "tree").select(
         "doc_id",
-        F.col("digest").alias("leaf"),
-        F.col("root").alias("subroot"),
-        F.col("top").alias("root"),
+        hexed("digest").alias("leaf"),
+        hexed("root").alias("subroot"),
+        hexed("top").alias("root"),
         proof.alias("proof"),
-        folded_root(F.col("seen"), proof).alias("folded_root"),
+        hexed(folded_root(F.col("seen"), proof)).alias("folded_root"),
     )
