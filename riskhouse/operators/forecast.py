@@ -1,10 +1,9 @@
 """Per-country incident forecasts: holdout scoring, model choice, refit and forecast.
 
-Many tiny models rather than one big one: every country is one group of at most a
-few dozen yearly rows.  Spark shuffles the (already aggregated) feature rows by
-country once, and ``applyInPandas`` fits each country's trees in a Python worker
-over Arrow batches.  Everything around the fits (accuracy, winner choice,
-metrics, scores, rounding) is plain Spark aggregation.
+Many tiny models rather than one big one: every country is a series of at most a few
+dozen yearly rows.  Spark gathers each (already aggregated) series into one row and spreads
+these over tasks; a task fits all series of an Arrow batch together.  Everything around the
+fits (accuracy, winner choice, metrics, scores, rounding) is plain Spark aggregation.
 
 The two model families are labelled ``XGBoost`` (boosted trees) and
 ``Random Forest`` (bagged trees), the names reports filter on; the learners are
@@ -14,11 +13,12 @@ this package's own (:mod:`riskhouse.operators.trees`).
 from __future__ import annotations
 
 import sys
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ from riskhouse.functions.tasks import ship_with_tasks
 from riskhouse.operators.features import FEATURES
 from riskhouse.operators.reports import FOREST, XGB
 from riskhouse.operators import trees
-from riskhouse.operators.trees import boosted_trees, random_forest
+from riskhouse.operators.trees import Series, boosted_predictions, forest_predictions
 
 
 @dataclass(frozen=True)
@@ -54,26 +54,10 @@ EVALUATION_BOOSTED = replace(FORECAST_BOOSTED, row_sample=1.0, column_sample=1.0
 FOREST_DEFAULT = ForestSettings()
 
 
-def _fit(model: str, X: np.ndarray, y: np.ndarray, boosted: BoostedSettings, forest: ForestSettings):
-    if model == XGB:
-        return boosted_trees(
-            X,
-            y,
-            n_trees=boosted.n_trees,
-            learning_rate=boosted.learning_rate,
-            max_depth=boosted.max_depth,
-            row_sample=boosted.row_sample,
-            column_sample=boosted.column_sample,
-            seed=boosted.seed,
-        )
-    return random_forest(
-        X,
-        y,
-        n_trees=forest.n_trees,
-        max_depth=forest.max_depth,
-        min_rows_per_leaf=forest.min_rows_per_leaf,
-        seed=forest.seed,
-    )
+def _predictions(model: str, series: list[Series], boosted: BoostedSettings, forest: ForestSettings) -> list[np.ndarray]:
+    """Predicted counts for the rows ahead of each series: ``exp(v) - 1`` of the model's output."""
+    fit, settings = (boosted_predictions, boosted) if model == XGB else (forest_predictions, forest)
+    return [np.expm1(p) for p in fit(series, **asdict(settings))]
 
 
 HOLDOUT_SCHEMA = T.StructType(
@@ -125,37 +109,35 @@ def holdout_predictions(
     model output mapped back to counts by ``exp(v) - 1``.
     """
 
-    def fit_country(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("year", kind="stable")
-        train, test = pdf[pdf["is_train"]], pdf[~pdf["is_train"]]
-        if train.empty or test.empty:
-            return pd.DataFrame(columns=[f.name for f in HOLDOUT_SCHEMA.fields])
-        X_train = train[FEATURES].to_numpy(dtype=np.float64)
-        X_test = test[FEATURES].to_numpy(dtype=np.float64)
-        y_train = train["label"].to_numpy(dtype=np.float64)
-        parts = []
-        for model in models:
-            fitted = _fit(model, X_train, y_train, boosted, forest)
-            parts.append(
-                pd.DataFrame(
-                    {
-                        "country_name": test["country_name"].to_numpy(),
-                        "year": test["year"].to_numpy(dtype=np.int64),
-                        "model": model,
-                        "actual": test["annual_attacks"].to_numpy(dtype=np.float64),
-                        "predicted": np.expm1(fitted.predict(X_test)),
-                    }
-                )
-            )
-        return pd.concat(parts, ignore_index=True)
-
-    spark = split_rows.sparkSession
-    rows = split_rows.select("country_name", "year", *FEATURES, "annual_attacks", "label", "is_train")
-    return (
-        rows.repartition(fitting_partitions(spark), "country_name")
-        .groupBy("country_name")
-        .applyInPandas(fit_country, HOLDOUT_SCHEMA)
-    )
+    def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            series = []
+            for row in frame.itertuples():
+                X, train = np.stack(row.x), row.is_train.astype(bool)
+                series.append(Series(X[train], row.label[train], X[~train]))
+            test = [~row.is_train.astype(bool) for row in frame.itertuples()]
+            for model in models:
+                predicted = _predictions(model, series, boosted, forest)
+                yield pd.DataFrame({
+                    "country_name": np.repeat(frame["country_name"].to_numpy(), [len(p) for p in predicted]),
+                    "year": np.concatenate([years[t] for years, t in zip(frame["year"], test)]),
+                    "model": model,
+                    "actual": np.concatenate([counts[t] for counts, t in zip(frame["actual"], test)]).astype(np.float64),
+                    "predicted": np.concatenate(predicted),
+                })
+
+    rows = _series_rows(split_rows, F.col("annual_attacks").cast("double").alias("actual"), "is_train")
+    both = F.exists("is_train", lambda t: t) & F.exists("is_train", lambda t: ~t)
+    return rows.where(both).mapInPandas(fit, HOLDOUT_SCHEMA)
+
+
+def _series_rows(rows: DataFrame, *fields: Column | str) -> DataFrame:
+    """One row per country: its years in order, their features (``x``), labels and further fields, as arrays."""
+    x = F.array(*[F.col(f).cast("double") for f in FEATURES]).alias("x")
+    yearly = rows.select("country_name", F.struct(F.col("year").cast("long").alias("year"), x, F.col("label").cast("double").alias("label"), *fields).alias("row"))
+    gathered = yearly.groupBy("country_name").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    names = yearly.schema["row"].dataType.names
+    return gathered.select("country_name", *[F.col(f"rows.{n}").alias(n) for n in names]).repartition(fitting_partitions(rows.sparkSession))
 
 
 def holdout_accuracy(predictions: DataFrame) -> DataFrame:
@@ -230,34 +212,17 @@ def winner_forecasts(
     the forecast count, ``exp(v) - 1``, unrounded.
     """
 
-    def refit_country(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("year", kind="stable")
-        fit_rows = pdf[pdf["_role"] == "fit"]
-        ahead = pdf[pdf["_role"] == "forecast"]
-        if fit_rows.empty or ahead.empty:
-            return pd.DataFrame(columns=["country_name", "forecast"])
-        model = str(pdf["model_used"].iloc[0])
-        fitted = _fit(
-            model,
-            fit_rows[FEATURES].to_numpy(dtype=np.float64),
-            fit_rows["label"].to_numpy(dtype=np.float64),
-            boosted,
-            forest,
-        )
-        value = np.expm1(fitted.predict(ahead[FEATURES].to_numpy(dtype=np.float64)))
-        return pd.DataFrame({"country_name": ahead["country_name"].to_numpy(), "forecast": value})
-
-    spark = training_rows.sparkSession
-    fit = training_rows.select("country_name", "year", *FEATURES, "label", F.lit("fit").alias("_role"))
-    ahead = next_rows.select(
-        "country_name", "year", *FEATURES, F.lit(None).cast("double").alias("label"), F.lit("forecast").alias("_role")
-    )
-    rows = fit.unionByName(ahead).join(winners.select("country_name", "model_used"), "country_name")
-    return (
-        rows.repartition(fitting_partitions(spark), "country_name")
-        .groupBy("country_name")
-        .applyInPandas(refit_country, FORECAST_SCHEMA)
-    )
+    def refit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for model, chosen in frame.groupby("model_used"):
+                series = [Series(np.stack(row.x), row.label, np.array([row.next_x])) for row in chosen.itertuples()]
+                forecasts = np.concatenate(_predictions(model, series, boosted, forest))
+                yield pd.DataFrame({"country_name": chosen["country_name"], "forecast": forecasts})
+
+    ahead = next_rows.select("country_name", F.array(*[F.col(f).cast("double") for f in FEATURES]).alias("next_x"))
+    asked = ahead.join(winners.select("country_name", "model_used"), "country_name")
+    rows = _series_rows(training_rows).join(asked, "country_name")
+    return rows.repartition(fitting_partitions(training_rows.sparkSession)).mapInPandas(refit, FORECAST_SCHEMA)
 
 
 def risk_predictions(winners: DataFrame, forecasts: DataFrame, next_rows: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from riskhouse import jobs
 from riskhouse.functions import investment_signal, risk_score
 from riskhouse.operators import features as feats
 from riskhouse.operators import forecast as fc
-from riskhouse.operators.trees import boosted_trees, random_forest
+from riskhouse.operators import trees
 from riskhouse.sources.tables import TableStore
+from tests import plain_trees
 
 # A made-up yearly series with a gap (2006-2007 missing).
 YEARS = [2000, 2001, 2002, 2003, 2004, 2005, 2008, 2009, 2010, 2011, 2012, 2013, 2014]
@@ -112,15 +113,29 @@ def test_risk_score_and_signal_rules(spark):
 def test_learners_on_constant_and_step_series():
     rng = np.random.default_rng(1)
     X = rng.normal(size=(16, 7))
-    constant = np.full(16, math.log1p(7.0))
-    for model in (boosted_trees(X, constant), random_forest(X, constant)):
-        assert np.allclose(np.expm1(model.predict(X)), 7.0)
-    step = np.where(X[:, 2] > 0, 3.0, 0.5)
-    forest = random_forest(X, step)
-    boosted = boosted_trees(X, step, row_sample=1.0, column_sample=1.0)
-    assert np.mean(np.abs(forest.predict(X) - step)) < 0.3
-    assert np.mean(np.abs(boosted.predict(X) - step)) < 0.3
-    assert forest.predict(X).min() >= step.min() - 1e-12 and forest.predict(X).max() <= step.max() + 1e-12
+    constant, step = np.full(16, math.log1p(7.0)), np.where(X[:, 2] > 0, 3.0, 0.5)
+    series = [trees.Series(X, constant, X), trees.Series(X, step, X)]
+    for flat, stepped in (trees.boosted_predictions(series), trees.forest_predictions(series)):
+        assert np.allclose(np.expm1(flat), 7.0)
+        assert np.mean(np.abs(stepped - step)) < 0.3
+    assert stepped.min() >= step.min() - 1e-12 and stepped.max() <= step.max() + 1e-12
+
+
+@pytest.mark.parametrize("at_once", [1_000, 400_000])
+def test_series_fitted_together_equal_series_fitted_alone(monkeypatch, at_once):
+    """Made-up series of all lengths, with tied values, against trees grown node by node."""
+    monkeypatch.setattr(trees, "CELLS_AT_ONCE", at_once)
+    rng = np.random.default_rng(8)
+    series = []
+    for n in [1, 2, 3, 5, 8, 13, 21, 34, 47, 47]:
+        X = np.round(rng.normal(size=(n, 7)) * 4)
+        series.append(trees.Series(X, np.log1p(rng.poisson(6, n)), rng.normal(size=(1 + n % 3, 7)) * 4))
+    samples = {"row_sample": 0.7, "column_sample": 0.7}, {"row_sample": 1.0, "column_sample": 1.0}
+    for sample in samples:
+        for s, got in zip(series, trees.boosted_predictions(series, n_trees=120, **sample), strict=True):
+            assert got == pytest.approx(plain_trees.boosted_trees(s.X, s.y, n_trees=120, **sample).predict(s.ahead), rel=1e-9)
+    for s, got in zip(series, trees.forest_predictions(series, n_trees=40), strict=True):
+        assert got == pytest.approx(plain_trees.random_forest(s.X, s.y, n_trees=40).predict(s.ahead), rel=1e-9)
 
 
 def test_holdout_predictions_do_not_depend_on_partitioning(spark, sf0001):
