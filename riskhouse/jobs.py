@@ -21,10 +21,11 @@ from riskhouse.operators.fact import fact_attacks as build_fact
 from riskhouse.plans import snapshots as snap
 from riskhouse.plans.audit import audit_append as append_audit
 from riskhouse.plans.daily import run_daily_refresh
+from riskhouse.plans.upserts import stage_by_month, upsert_versions
 from riskhouse.plans.warehouse import PUBLISHED, STAGED_INCIDENTS, dashboard_reports, refresh_warehouse
 from riskhouse.schemas import INCIDENTS, PREDICTIONS
 from riskhouse.sources import price_feed as feed
-from riskhouse.sources.incident_files import parse_deliveries
+from riskhouse.sources.incident_files import incident_objects, parse_deliveries
 from riskhouse.sources.tables import RawTables, TableStore, checkpointed, export_csv
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
@@ -374,15 +375,19 @@ INDEX_EXPORT = "exports/property_index"
 
 
 def load_deliveries(objects: DataFrame, store: TableStore) -> DataFrame:
-    """Parse landed incident CSV objects into the stored raw batch table.
+    """Parse landed incident CSV objects and add them to the stored raw batch table.
 
-    The table is partitioned by object key and only the loaded objects'
-    partitions are replaced, so reloading the same objects never duplicates rows.
+    An object that is stored already, with its upload time, is not parsed again, so
+    reloading never duplicates rows.  Returns the rows of the given objects.
     """
-    parsed = parse_deliveries(objects)
-    store.write(parsed, DELIVERY_TABLE, partition_by=["source_key"], replace_partitions=True)
-    keys = objects.select(F.col("object_key").alias("source_key"))
-    return store.read(DELIVERY_TABLE).join(keys, "source_key", "left_semi").select(*parsed.columns)
+    same = [F.col("object_key") == F.col("source_key"), F.col("last_modified") == F.col("ingested_at")]
+    new = objects
+    if store.exists(DELIVERY_TABLE):
+        stored = store.read(DELIVERY_TABLE).select("source_key", "ingested_at").distinct()
+        new = objects.join(stored, same, "left_anti")
+    added = store.append(parse_deliveries(new), DELIVERY_TABLE)
+    asked = objects.select("object_key", "last_modified")
+    return store.read(DELIVERY_TABLE).join(asked, same, "left_semi").select(*added.columns)
 
 
 def incident_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -404,6 +409,54 @@ def incident_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.write(merged, MERGED_INCIDENTS_TABLE)
 
 
+LOAD_RUNS = "load_runs"
+
+
+def load_run(objects: DataFrame, run: str, store: TableStore) -> dict:
+    """Merge one run's landed objects into the stored raw incidents; returns what it changed.
+
+    The merged table and the run's record are committed together.  A run that is on record is
+    not repeated, so a restart after a stop goes on where it stopped.
+    """
+    runs = store.note(LOAD_RUNS) or {}
+    if run in runs:
+        return runs[run]
+    delivered = checkpointed(parse_deliveries(objects).select(*INCIDENTS.names), store, "work/delivered")
+    merged = upsert_versions(store, MERGED_INCIDENTS_TABLE, delivered)
+    before = merged.before.select("eventid", F.col("ingested_at").alias("stored_at"))
+    changed = merged.after.join(before, "eventid", "left").agg(
+        F.count_if(F.col("stored_at").isNull()).alias("new_events"),
+        F.count_if(F.col("ingested_at") > F.col("stored_at")).alias("replaced_events"),
+    ).first()
+    record = {
+        "files": incident_objects(objects).count(),
+        "delivered_rows": delivered.count(),
+        **changed.asDict(),
+        "stored_events": store.note("stored_events") + changed.new_events,
+    }
+    notes = {LOAD_RUNS: runs | {run: record}, "stored_events": record["stored_events"]}
+    store.commit({MERGED_INCIDENTS_TABLE: merged.table}, notes)
+    return record
+
+
+def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the landed deliveries quarter by quarter, each on the table the last one stored, and publish."""
+    raw, store = _raw(spark, source_dir), _store(spark, source_dir, "incremental_load")
+    inputs = raw.changed_at("incidents", "incident_files")
+    if store.note("load_inputs") != inputs:
+        first = staging.latest_versions(raw.incidents.select(*INCIDENTS.names))
+        table = stage_by_month(store, MERGED_INCIDENTS_TABLE, first, "eventid", store.parts(MERGED_INCIDENTS_TABLE))
+        notes = {"load_inputs": inputs, LOAD_RUNS: {}, "stored_events": store.open(table).count()}
+        store.commit({MERGED_INCIDENTS_TABLE: table}, notes)
+    uploaded = F.concat_ws("-Q", F.year("last_modified").cast("string"), F.quarter("last_modified").cast("string"))
+    files = raw.incident_files.withColumn("run", uploaded)
+    quarters = sorted(r.run for r in incident_objects(files).select("run").distinct().collect())
+    rows = [(q, *load_run(files.where(F.col("run") == q).drop("run"), q, store).values()) for q in quarters]
+    refresh_warehouse(store.read(MERGED_INCIDENTS_TABLE), feed.flatten_latest(raw.price_feed), store)
+    schema = "quarter string, files bigint, delivered_rows bigint, new_events bigint, replaced_events bigint, stored_events bigint"
+    return spark.createDataFrame(rows, schema)
+
+
 def load_price_index(price_feed: DataFrame, store: TableStore) -> DataFrame:
     """Replace the raw index table and its CSV export with the newest successful fetch."""
     if feed.latest_successful_fetch(price_feed).isEmpty():
@@ -494,39 +547,49 @@ SNAPSHOT_TABLES = [
 OBJECTS_TABLE = "raw/objects"
 
 
-def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild and publish the warehouse from the raw incidents and the newest index fetch."""
-    raw = _raw(spark, source_dir)
-    return refresh_warehouse(raw.incidents, feed.flatten_latest(raw.price_feed), _store(spark, source_dir, "warehouse_refresh"))
+WAREHOUSE = "warehouse"  # the store that publishing, snapshots and restore share
 
 
-def _snapshot_inputs(spark: SparkSession, source_dir: str, store: TableStore) -> dict[str, DataFrame]:
-    """Refresh the warehouse into ``store`` and list the tables a snapshot saves."""
-    raw = _raw(spark, source_dir)
-    refresh_warehouse(raw.incidents, feed.flatten_latest(raw.price_feed), store).collect()
-    tables = {name: store.read(name) for name in PUBLISHED}
-    tables["predictions"] = _raw(spark, source_dir).risk_forecasts
-    return {name: tables[name] for name in SNAPSHOT_TABLES}
+def _publish(raw: RawTables, store: TableStore) -> DataFrame:
+    notes = {"warehouse_inputs": raw.changed_at("incidents", "price_feed")}
+    return refresh_warehouse(raw.incidents, feed.flatten_latest(raw.price_feed), store, notes)
+
+
+def _published(raw: RawTables, store: TableStore) -> dict[str, DataFrame]:
+    """The tables a snapshot saves: as published, or published now if the inputs have changed since."""
+    if store.note("warehouse_inputs") != raw.changed_at("incidents", "price_feed"):
+        _publish(raw, store)
+    if store.note("predictions_input") != raw.changed_at("risk_forecasts"):
+        predictions = store.stage(raw.risk_forecasts, "predictions")
+        store.commit({"predictions": predictions}, {"predictions_input": raw.changed_at("risk_forecasts")})
+    return {name: store.read_or_empty(name, PREDICTIONS) for name in SNAPSHOT_TABLES}
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild and publish the warehouse from the raw incidents and the newest index fetch."""
+    return _publish(_raw(spark, source_dir), _store(spark, source_dir, WAREHOUSE))
 
 
 def table_snapshot(spark: SparkSession, source_dir: str, ds: str | None = None) -> DataFrame:
-    """Refresh the warehouse, then save it and the predictions under snapshot ``ds`` (default: today, UTC)."""
-    store = _store(spark, source_dir, "table_snapshot")
-    return snap.table_snapshot(_snapshot_inputs(spark, source_dir, store), store.path("snapshots"), ds or snap.today())
+    """Save the published warehouse and the predictions under snapshot ``ds`` (default: today, UTC)."""
+    raw, store = _raw(spark, source_dir), _store(spark, source_dir, WAREHOUSE)
+    return snap.table_snapshot(_published(raw, store), store.path("snapshots"), ds or snap.today(), store)
 
 
 def raw_snapshot(spark: SparkSession, source_dir: str, ds: str | None = None) -> DataFrame:
-    store = _store(spark, source_dir, "raw_snapshot")
+    """Archive the landed objects under snapshot ``ds`` (default: today, UTC)."""
+    store = _store(spark, source_dir, WAREHOUSE)
     return snap.raw_snapshot(_raw(spark, source_dir).incident_files, store.path("snapshots"), ds or snap.today())
 
 
 def snapshot_restore(spark: SparkSession, source_dir: str, ds: str | None = None) -> DataFrame:
-    """Snapshot the refreshed warehouse and the landed objects under ``ds``, then restore them."""
-    ds = ds or snap.today()
-    store = _store(spark, source_dir, "snapshot_restore")
+    """Restore snapshot ``ds``; by default, one taken now of the published warehouse and the landed objects."""
+    store = _store(spark, source_dir, WAREHOUSE)
     root = store.path("snapshots")
-    snap.table_snapshot(_snapshot_inputs(spark, source_dir, store), root, ds).collect()
-    snap.raw_snapshot(_raw(spark, source_dir).incident_files, root, ds).count()
+    if ds is None:
+        ds = snap.today()
+        table_snapshot(spark, source_dir, ds)
+        raw_snapshot(spark, source_dir, ds)
     return snap.snapshot_restore(spark, root, ds, SNAPSHOT_TABLES, store, OBJECTS_TABLE, overwrite=True)
 
 
@@ -574,7 +637,7 @@ def snapshot_rollback(spark: SparkSession, source_dir: str, older: str | None =
 
     def publish_and_save(incidents: DataFrame, ds: str) -> dict[str, int]:
         refresh_warehouse(incidents, index, store)
-        saved = snap.table_snapshot({name: store.read(name) for name in names}, root, ds).collect()
+        saved = snap.table_snapshot({name: store.read(name) for name in names}, root, ds, store).collect()
         failed = [row.table_name for row in saved if row.status == "failed"]
         if failed:
             raise RuntimeError(f"snapshot {ds} lacks {failed}; nothing was rolled back")

@@ -3,8 +3,9 @@
 Serial ids are assigned without a global sort or a single-partition window: the
 new records are materialized once, their per-partition row counts (one number
 per partition) give each partition an offset, and every row's id is
-``previous maximum + partition offset + position in partition``.  That is the
-distributed form of a serial column.
+``first claimed id + partition offset + position in partition``.  Ids are claimed from the
+store before they are used, so appends that run at once get different ones; a failed append
+leaves a gap.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ class AuditResult:
     error: str | None = None
 
 
-def _with_serial_ids(records: DataFrame, after: int, store: TableStore) -> DataFrame:
+def _with_serial_ids(records: DataFrame, store: TableStore, table: str) -> DataFrame:
     spark = records.sparkSession
     tagged = records.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
@@ -42,9 +43,8 @@ def _with_serial_ids(records: DataFrame, after: int, store: TableStore) -> DataF
     offsets = spark.createDataFrame(
         [(int(p), int(s)) for (p, _), s in zip(sizes, starts)], "_part int, _offset bigint"
     )
-    return tagged.join(F.broadcast(offsets), "_part").withColumn(
-        "log_id", F.lit(after) + F.col("_offset") + F.col("_pos") + 1
-    )
+    first = store.claim(f"{table}/next_id", sum(n for _, n in sizes))
+    return tagged.join(offsets, "_part").withColumn("log_id", F.lit(first) + F.col("_offset") + F.col("_pos"))
 
 
 def audit_append(records: DataFrame, store: TableStore, table: str = AUDIT_TABLE) -> AuditResult:
@@ -56,19 +56,11 @@ def audit_append(records: DataFrame, store: TableStore, table: str = AUDIT_TABLE
     audited task is not failed by its audit record.
     """
     try:
-        log = store.read_or_empty(table, AUDIT_LOG)
-        previous = log.agg(F.max("log_id")).first()[0] or 0
         base = records.select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TASK_RUNS.fields]
         ).withColumn("duration_seconds", F.coalesce("duration_seconds", F.lit(0.0)))
-        rows = checkpointed(
-            _with_serial_ids(base, int(previous), store)
-            .withColumn("created_at", F.current_timestamp())
-            .select(*[f.name for f in AUDIT_LOG.fields]),
-            store,
-            "work/audit_rows",
-        )
-        rows.write.mode("append").parquet(store.path(table))
+        numbered = _with_serial_ids(base, store, table).withColumn("created_at", F.current_timestamp())
+        rows = store.append(numbered.select(*[f.name for f in AUDIT_LOG.fields]), table)
     except Exception as err:  # reported, never raised: auditing must not fail the task
         LOG.warning("audit log write failed: %s", err)
         return AuditResult(records.sparkSession.createDataFrame([], AUDIT_LOG), False, str(err))

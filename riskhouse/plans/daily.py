@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskhouse.plans.audit import audit_append
 from riskhouse.plans.warehouse import STAGED_INCIDENTS, refresh_warehouse
-from riskhouse.schemas import TASK_RUNS
+from riskhouse.schemas import INCIDENTS, TASK_RUNS
 from riskhouse.sources.tables import RawTables, TableStore
 
 DAG_ID = "incident_refresh"
@@ -44,8 +44,11 @@ def run_daily_refresh(
         state["index"] = jobs.load_price_index(raw.price_feed, store)
 
     def merge_incidents():
-        merged = jobs.merge_incidents(raw.incidents, state["deliveries"])
-        state["incidents"] = store.write(merged, jobs.MERGED_INCIDENTS_TABLE)
+        # What earlier days stored stays, also when the files it came from are gone.
+        known = raw.incidents.select(*INCIDENTS.names)
+        if store.exists(jobs.MERGED_INCIDENTS_TABLE):
+            known = known.unionByName(store.read(jobs.MERGED_INCIDENTS_TABLE))
+        state["incidents"] = store.write(jobs.merge_incidents(known, state["deliveries"]), jobs.MERGED_INCIDENTS_TABLE)
 
     def build_warehouse():
         refresh_warehouse(state["incidents"], state["index"], store).collect()

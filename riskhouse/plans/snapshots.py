@@ -1,9 +1,10 @@
-"""Dated snapshots of the published tables and the landed raw objects, and restore.
+"""Dated snapshots of stored tables and landed raw objects, and their restore.
 
-Tables are saved as Parquet; a manifest lists those saved whole, with their schema, so a restore
-gives back identical schema and values (NULLs, empty strings and spaces apart).
-Raw objects are archived as rows of (key, length, SHA-256, bytes): one
-distributed write, not a per-file copy loop on one machine.
+A backup folder holds one :class:`TableStore` per date.  A table that hasn't changed since another
+date's snapshot is not copied again: the new snapshot names the same files.  Landed objects are
+kept by the digest of their bytes, so equal bytes are stored once over all dates.
+
+Each snapshot, and each restore, becomes valid with one commit.
 """
 
 from __future__ import annotations
@@ -11,92 +12,91 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from riskhouse.sources.tables import TableStore, checkpointed, list_dir, path_exists
+from riskhouse.sources.tables import TableStore, list_dir, remove_staged
 
 _log = logging.getLogger(__name__)
 
 SNAPSHOT_RESULT = "table_name string, status string, row_count bigint"
 RESTORE_RESULT = "item string, kind string, status string, amount bigint"
 ARCHIVE_COLUMNS = ["snapshot_date", "object_key", "size_bytes", "sha256", "content"]
+OBJECT_LIST = "raw_objects"
+CONTENTS = "contents"
 
 
-def _manifests(root: str, ds: str) -> str:
-    return f"{root}/{ds}/manifests"
-
-
-def saved_tables(spark: SparkSession, root: str, ds: str) -> dict[str, dict]:
-    """What snapshot ``ds`` holds: path, schema and row count of each table saved whole.
-
-    Every run adds a manifest once its tables are written; the newest finished one counts.
-    """
-    folder = _manifests(root, ds)
-    done = [name for name in list_dir(spark, folder) if path_exists(spark, f"{folder}/{name}/_SUCCESS")]
-    if not done:
-        return {}
-    return json.loads(spark.read.text(f"{folder}/{max(done)}", wholetext=True).first()[0])
-
-
-def _raw_path(root: str, ds: str) -> str:
-    return f"{root}/{ds}/raw"
+def snapshot_ids(spark: SparkSession, root: str) -> list[str]:
+    """The dates that have a snapshot, oldest first."""
+    return [name for name in list_dir(spark, root) if name != CONTENTS]
 
 
-def table_snapshot(tables: dict[str, DataFrame], root: str, ds: str) -> DataFrame:
-    """Save each non-empty table in a new folder under ``<root>/<ds>/tables/<name>``.
+def table_snapshot(tables: dict[str, DataFrame], root: str, ds: str, live: TableStore | None = None) -> DataFrame:
+    """Save each non-empty table in the snapshot ``ds`` under ``root``.
 
     Returns (table_name, status, row_count) with status 'saved', 'empty' or 'failed'; a
     failing table does not stop the others.  A rerun replaces the date's snapshot: an
     empty table is no longer part of it, and one that failed keeps its last whole save.
+    Tables of the store ``live`` that some snapshot holds unchanged are not copied.
     """
     spark = next(iter(tables.values())).sparkSession
-    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    manifest, results = saved_tables(spark, root, ds), []
+    backup, changes, results = TableStore(spark, f"{root}/{ds}"), {}, []
+    versions = {n: json.dumps(e["parts"]) for n, e in live.state()[1]["tables"].items()} if live else {}
+    known = _saved_versions(spark, root) if live else {}
     for name, df in tables.items():
         try:
-            if df.isEmpty():
-                manifest.pop(name, None)
-                results.append((name, "empty", 0))
-                continue
-            path = f"{root}/{ds}/tables/{name}/{run}"
-            df.write.parquet(path)
-            rows = spark.read.parquet(path).count()
-            manifest[name] = {"path": path, "schema": df.schema.jsonValue(), "rows": rows}
-            results.append((name, "saved", rows))
+            entry = known.get((name, versions.get(name)))
+            if entry is None and not df.isEmpty():
+                entry = backup.stage(df, f"tables/{name}")
+                entry |= {"rows": backup.open(entry).count(), "version": versions.get(name)}
+            changes[name] = entry
+            results.append((name, "saved" if entry else "empty", entry["rows"] if entry else 0))
         except Exception:  # a failing table is reported and the others go on
             _log.exception("table %s was not saved in snapshot %s", name, ds)
             results.append((name, "failed", 0))
-    text = spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1)
-    text.write.text(f"{_manifests(root, ds)}/{run}")
+    backup.commit(changes)
     return spark.createDataFrame(results, SNAPSHOT_RESULT)
 
 
+def _saved_versions(spark: SparkSession, root: str) -> dict[tuple[str, str], dict]:
+    saved = {}
+    for ds in snapshot_ids(spark, root):
+        for name, entry in TableStore(spark, f"{root}/{ds}").state()[1]["tables"].items():
+            if entry.get("version"):
+                saved[name, entry["version"]] = entry
+    return saved
+
+
 def raw_snapshot(objects: DataFrame, root: str, ds: str) -> DataFrame:
-    """Archive every landed object under ``<root>/<ds>/raw``, replacing that date.
+    """Archive every landed object in the snapshot ``ds``, replacing that date's objects.
 
     With no objects nothing is written and no rows come back.
     """
     spark = objects.sparkSession
-    archive = objects.select(
+    listed = objects.select(
         F.to_date(F.lit(ds)).alias("snapshot_date"),
         "object_key",
         F.length("content").cast("bigint").alias("size_bytes"),
         F.sha2("content", 256).alias("sha256"),
-        "content",
         "last_modified",
     )
     if objects.isEmpty():
-        return spark.createDataFrame([], archive.schema).select(*ARCHIVE_COLUMNS)
-    archive.write.mode("overwrite").parquet(_raw_path(root, ds))
-    return spark.read.parquet(_raw_path(root, ds)).select(*ARCHIVE_COLUMNS)
+        return spark.createDataFrame([], listed.withColumn("content", F.lit(b"")).schema).select(*ARCHIVE_COLUMNS)
+    pool = TableStore(spark, f"{root}/{CONTENTS}")
+    contents = objects.select(F.sha2("content", 256).alias("sha256"), "content").dropDuplicates(["sha256"])
+    if pool.exists(CONTENTS):
+        contents = contents.join(pool.read(CONTENTS).select("sha256"), "sha256", "left_anti")
+    pool.append(contents, CONTENTS)
+    TableStore(spark, f"{root}/{ds}").write(listed, OBJECT_LIST)
+    return archived_objects(spark, root, ds).select(*ARCHIVE_COLUMNS)
 
 
-def snapshot_ids(spark: SparkSession, root: str) -> list[str]:
-    return list_dir(spark, root)
+def archived_objects(spark: SparkSession, root: str, ds: str) -> DataFrame:
+    """The objects of snapshot ``ds`` with their bytes."""
+    listed = TableStore(spark, f"{root}/{ds}").read(OBJECT_LIST)
+    contents = TableStore(spark, f"{root}/{CONTENTS}").read(CONTENTS).join(listed, "sha256", "left_semi")
+    return listed.join(contents.dropDuplicates(["sha256"]), "sha256")  # two runs at once may both have stored some
 
 
 def snapshot_restore(
@@ -108,45 +108,47 @@ def snapshot_restore(
     objects_table: str,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Replace live tables and landed objects with the contents of snapshot ``ds``.
+    """Replace live tables and landed objects with the contents of snapshot ``ds``, all at once.
 
-    An unknown ``ds`` fails and changes nothing; so does a restore over existing
-    live data without ``overwrite``.  A listed table absent from the snapshot is
-    reported as 'missing' and skipped.  Objects are written back under their
-    keys; live objects with other keys are kept.
+    An unknown ``ds`` fails and changes nothing; so does a restore over existing live data without
+    ``overwrite``, and one that finds a damaged table.  A listed table absent from the snapshot is
+    reported as 'missing' and skipped.  Objects are written back under their keys; live objects
+    with other keys are kept.
     """
-    if not path_exists(spark, f"{root}/{ds}"):
+    if ds not in snapshot_ids(spark, root):
         raise ValueError(f"unknown snapshot {ds!r}")
-    saved = saved_tables(spark, root, ds)
-    has_raw = path_exists(spark, _raw_path(root, ds))
+    backup = TableStore(spark, f"{root}/{ds}")
+    saved = backup.state()[1]["tables"]
+    chosen = [name for name in table_names if name in saved]
     if not overwrite:
-        clashes = [n for n in table_names if n in saved and live.exists(n)] + ([objects_table] if has_raw and live.exists(objects_table) else [])
-        if clashes:
+        asked = chosen + ([objects_table] if OBJECT_LIST in saved else [])
+        if clashes := [name for name in asked if live.exists(name)]:
             raise ValueError(f"restore would replace live data {clashes}; pass overwrite=True")
-    results = []
-    for name in table_names:
-        if name not in saved:
-            results.append((name, "table", "missing", 0))
-            continue
-        kept = spark.read.schema(T.StructType.fromJson(saved[name]["schema"])).parquet(saved[name]["path"])
-        if kept.count() != saved[name]["rows"]:
-            raise ValueError(f"snapshot {ds!r} of table {name!r} is damaged; the live table was not touched")
-        results.append((name, "table", "restored", live.write(kept, name).count()))
-    if has_raw:
-        archive = spark.read.parquet(_raw_path(root, ds))
-        back = archive.select("object_key", "last_modified", "size_bytes", "content")
-        if live.exists(objects_table):
-            kept = live.read(objects_table).join(back.select("object_key"), "object_key", "left_anti")
-            back = checkpointed(kept.unionByName(back), live, f"work/{objects_table}_restore")
-        live.write(back, objects_table)
-        restored_objects = archive.select(
-            F.col("object_key").alias("item"),
-            F.lit("object").alias("kind"),
-            F.lit("restored").alias("status"),
-            F.col("size_bytes").cast("bigint").alias("amount"),
-        )
-        return spark.createDataFrame(results, RESTORE_RESULT).unionByName(restored_objects)
-    return spark.createDataFrame(results, RESTORE_RESULT)
+    staged: dict[str, dict] = {}
+    results = [(name, "table", "missing", 0) for name in table_names if name not in saved]
+    committed = False
+    try:
+        for name in chosen:
+            staged[name] = live.stage(backup.open(saved[name]), name)
+            rows = live.open(staged[name]).count()
+            if rows != saved[name]["rows"]:
+                raise ValueError(f"snapshot {ds!r} of table {name!r} is damaged; no live table was touched")
+            results.append((name, "table", "restored", rows))
+        restored = spark.createDataFrame(results, RESTORE_RESULT)
+        if OBJECT_LIST in saved:
+            archive = archived_objects(spark, root, ds)
+            back = archive.select("object_key", "last_modified", "size_bytes", "content")
+            if live.exists(objects_table):
+                back = live.read(objects_table).join(back.select("object_key"), "object_key", "left_anti").unionByName(back)
+            staged[objects_table] = live.stage(back, objects_table)
+            item = [F.col("object_key").alias("item"), F.lit("object").alias("kind"), F.lit("restored").alias("status")]
+            restored = restored.unionByName(backup.read(OBJECT_LIST).select(*item, F.col("size_bytes").alias("amount")))
+        live.commit(dict(staged))
+        committed = True
+        return restored
+    finally:
+        if not committed:
+            remove_staged(spark, staged.values())
 
 
 def today(days_ago: int = 0) -> str:

@@ -1,25 +1,18 @@
 """Full warehouse rebuild, published only when its key checks pass.
 
-Steps, each a distributed write or check:
-
-1. Stage the current incident versions once and write them to a build folder;
-   every dimension and the fact read that saved copy (pruned to their columns)
-   instead of re-running the version shuffle.
-2. Write the nine dimensions, the fact and the mart into the build folder.
-   Writing the date dimension evaluates every calendar date, so an impossible
-   date fails the run here.
-3. Check primary and foreign keys over the built tables.  Any violation fails
-   the run and the published tables stay as they were.
-4. Publish: copy each built table over its published version, then remove the
-   build folder, which this run created.
-
-A restart after a stop simply rebuilds from the raw tables into a new build
-folder; the same inputs give the same tables.
+1. Stage the current incident versions once; every dimension and the fact read that saved copy,
+   pruned to their columns, instead of re-running the version shuffle.
+2. Write the nine dimensions, the fact and the mart to new files.  Writing the date dimension
+   evaluates every calendar date, so an impossible date fails the run here.
+3. Check primary and foreign keys over the new files.  Violations are stored in full, fail the
+   run, and leave the published tables as they were.
+4. Publish all tables with one commit.
+
+A stop at any point leaves the last published state; a restart rebuilds from the raw tables.
 """
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
@@ -27,7 +20,7 @@ from pyspark.sql import DataFrame
 from riskhouse.operators import dimensions as dims
 from riskhouse.operators import marts, quality, staging
 from riskhouse.operators.fact import fact_attacks
-from riskhouse.sources.tables import TableStore, remove_path
+from riskhouse.sources.tables import TableStore, remove_staged
 
 DIMENSIONS = [
     "dim_country",
@@ -42,21 +35,19 @@ DIMENSIONS = [
 ]
 PUBLISHED = DIMENSIONS + ["fact_attacks", "mart_risk_analysis"]
 STAGED_INCIDENTS = "staging/stg_attacks"
+STAGED_INDEX = "staging/stg_economy"
 RELATION_ORDER = ["stg_attacks", "stg_economy"] + PUBLISHED
 
 
+PRIMARY_KEY_VIOLATIONS = "quality/primary_key_violations"
+FOREIGN_KEY_VIOLATIONS = "quality/foreign_key_violations"
+
 # Independent table writes submitted at once; Spark runs them as concurrent jobs.
 CONCURRENT_WRITES = 4
 
 
-def _write_all(store: TableStore, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-        futures = {name: pool.submit(store.write, df, name) for name, df in tables.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 class WarehouseCheckError(RuntimeError):
-    """Raised when a rebuilt warehouse violates a primary or foreign key."""
+    """A rebuilt warehouse violates a primary or foreign key; the store has the full lists."""
 
 
 def build_tables(stg: DataFrame, stg_econ: DataFrame) -> dict[str, DataFrame]:
@@ -79,26 +70,46 @@ def build_tables(stg: DataFrame, stg_econ: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
-def refresh_warehouse(incidents: DataFrame, raw_index: DataFrame, store: TableStore) -> DataFrame:
-    """Rebuild and publish the warehouse; return (relation, row_count) per relation."""
-    spark = incidents.sparkSession
-    build = store.sub("_builds", uuid.uuid4().hex)
+def refresh_warehouse(incidents: DataFrame, raw_index: DataFrame, store: TableStore, notes: dict | None = None) -> DataFrame:
+    """Rebuild and publish the warehouse; return (relation, row_count) per relation.
+
+    ``notes`` are committed with the tables, to say what they were built from.
+    """
+    staged: dict[str, dict] = {}
+    published = False
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        staged[name] = store.stage(df, name)
+        return store.open(staged[name])
+
     try:
-        stg = build.write(staging.stg_attacks(incidents), "stg_attacks")
-        stg_econ = build.write(staging.stg_economy(raw_index), "stg_economy")
-        built = _write_all(build, build_tables(stg, stg_econ))
-        keyed = {name: built[name] for name in quality.WAREHOUSE_PRIMARY_KEYS}
-        pk = quality.primary_key_check(keyed).limit(20).collect()
-        fk = quality.foreign_key_check(keyed).limit(20).collect()
-        if pk or fk:
-            raise WarehouseCheckError(f"key violations, nothing published: primary {pk}, foreign {fk}")
-        counts = {"stg_attacks": stg.count(), "stg_economy": stg_econ.count()}
-        published = _write_all(store, {STAGED_INCIDENTS: stg, **{name: built[name] for name in PUBLISHED}})
-        counts.update({name: published[name].count() for name in PUBLISHED})
+        stg = stage(STAGED_INCIDENTS, staging.stg_attacks(incidents))
+        stg_econ = stage(STAGED_INDEX, staging.stg_economy(raw_index))
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            futures = {name: pool.submit(stage, name, df) for name, df in build_tables(stg, stg_econ).items()}
+            built = {name: future.result() for name, future in futures.items()}
+        check_keys({name: built[name] for name in quality.WAREHOUSE_PRIMARY_KEYS}, store)
+        store.commit(dict(staged), notes)
+        published = True
     finally:
-        remove_path(spark, build.root)
-    rows = [(name, int(counts[name])) for name in RELATION_ORDER]
-    return spark.createDataFrame(rows, "relation string, row_count bigint")
+        if not published:
+            remove_staged(store.spark, staged.values())
+    counted = {"stg_attacks": stg, "stg_economy": stg_econ, **built}
+    rows = [(name, counted[name].count()) for name in RELATION_ORDER]
+    return store.spark.createDataFrame(rows, "relation string, row_count bigint")
+
+
+def check_keys(tables: dict[str, DataFrame], store: TableStore) -> None:
+    """Store all key violations of these tables, and fail if there are any."""
+    found = {
+        PRIMARY_KEY_VIOLATIONS: store.stage(quality.primary_key_check(tables), PRIMARY_KEY_VIOLATIONS),
+        FOREIGN_KEY_VIOLATIONS: store.stage(quality.foreign_key_check(tables), FOREIGN_KEY_VIOLATIONS),
+    }
+    counts = {name: store.open(entry).count() for name, entry in found.items()}
+    if any(counts.values()):
+        store.commit(found)
+        raise WarehouseCheckError(f"nothing published; rows in {store.root}: {counts}")
+    remove_staged(store.spark, found.values())
 
 
 def published_tables(store: TableStore) -> dict[str, DataFrame]:

@@ -2,14 +2,18 @@
 
 ``RawTables`` reads the raw inputs from a folder holding one Parquet table per name.
 ``TableStore`` is a folder of stored Parquet tables (the warehouse, raw batches,
-snapshots); every write replaces the named table as a whole, so a rerun never
-duplicates rows.
+snapshots).  Files are written once and never changed; a commit names those that make
+up each table, so several tables switch together and a stop leaves the last commit.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
+import os
 import uuid
+from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -52,6 +56,40 @@ def remove_path(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file that may exist only once, whole; False when it exists already.
+
+    Of several callers at once, one succeeds.  Beyond local disks this needs a file system whose
+    rename is one step and refuses an existing target, as HDFS's is.
+    """
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.getUri().getScheme() == "file":  # a local rename would replace the target
+        try:
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+            made = True
+        except FileExistsError:
+            made = False
+    else:
+        made = bool(fs.rename(draft, target))
+    fs.delete(draft, False)
+    return made
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table; a missing table reads as an empty one of ``schema``."""
     try:
@@ -79,6 +117,13 @@ class RawTables:
     def table_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         return read_parquet_or_empty(self.spark, self.path(name), schema)
 
+    def changed_at(self, *names: str) -> list[int | None]:
+        """When each table's file or folder last changed; None for one that isn't there."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        paths = [jvm.org.apache.hadoop.fs.Path(self.path(name)) for name in names]
+        found = [(path, path.getFileSystem(conf)) for path in paths]
+        return [fs.getFileStatus(path).getModificationTime() if fs.exists(path) else None for path, fs in found]
+
     @property
     def incidents(self) -> DataFrame:
         return self.table("incidents")
@@ -107,14 +152,19 @@ class RawTables:
 
 
 class TableStore:
-    """A folder of stored Parquet tables, one sub-folder per table name."""
+    """A folder of stored Parquet tables with a log of commits.
+
+    ``_commits/<number>`` lists the folders that make up every table from then on.  Data folders
+    are new for each write, so readers of an earlier version are never disturbed.  A table is
+    one or more parts (months, for example), which can be replaced apart.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     @classmethod
-    def for_source(cls, spark: SparkSession, source_dir: str, area: str = "lake") -> "TableStore":
+    def for_source(cls, spark: SparkSession, source_dir: str, area: str = "lake") -> TableStore:
         """The store that holds what the jobs build from one raw-input folder.
 
         The base folder is ``spark.riskhouse.lake.dir`` when set, else the session's
@@ -128,33 +178,135 @@ class TableStore:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *[p for p in parts if p]])
 
-    def sub(self, *parts: str) -> "TableStore":
+    def sub(self, *parts: str) -> TableStore:
         return TableStore(self.spark, self.path(*parts))
 
-    def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+    # ---- the log
 
-    def write(
-        self, df: DataFrame, name: str, partition_by: list[str] | None = None, replace_partitions: bool = False
-    ) -> DataFrame:
-        """Replace table ``name`` with ``df``; return the stored table read back.
+    def state(self) -> tuple[int, dict]:
+        """The last commit's number and content: ``tables`` and ``notes``, both by name."""
+        done = [name for name in list_dir(self.spark, self.path("_commits")) if name.isdigit()]
+        if not done:
+            return 0, {"tables": {}, "notes": {}}
+        return int(done[-1]), json.loads(read_text(self.spark, self.path("_commits", done[-1])))
 
-        With ``replace_partitions`` only the partitions present in ``df`` are
-        replaced and the table's other partitions are kept.
+    def commit(self, tables: dict | None = None, notes: dict | None = None, change: Callable[[dict], None] | None = None) -> dict:
+        """Switch to a new state: the given tables and notes (None drops one), then ``change`` applied to it.
+
+        If someone else commits first, the change is made again on top of theirs.
         """
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if replace_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name))
-        return self.read(name)
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        while True:
+            number, state = self.state()
+            for kind, given in (("tables", tables), ("notes", notes)):
+                merged = state[kind] | (given or {})
+                state[kind] = {name: value for name, value in merged.items() if value is not None}
+            if change:
+                change(state)
+            if create_once(self.spark, self.path("_commits", f"{number + 1:012d}"), json.dumps(state)):
+                return state
+
+    def note(self, name: str):
+        return self.state()[1]["notes"].get(name)
+
+    def claim(self, counter: str, count: int) -> int:
+        """The first of ``count`` numbers that nobody else gets; the first ever is 1."""
+
+        def take(state: dict) -> None:
+            state["notes"][counter] = state["notes"].get(counter, 0) + count
+
+        return self.commit(change=take)["notes"][counter] - count + 1
+
+    # ---- tables
+
+    def stage(self, df: DataFrame, name: str, part: str | None = None) -> dict:
+        """Write ``df`` to new files that no table has yet; returns what a commit needs to know.
+
+        With ``part``, rows are written apart by that column, which is not stored.
+        """
+        folder = qualified(self.spark, self.path("data", name, uuid.uuid4().hex))
+        schema = df.drop(part).schema if part else df.schema
+        try:
+            (df.write.partitionBy(part) if part else df.write).parquet(folder)
+        except Exception:
+            remove_path(self.spark, folder)  # what a failed write leaves
+            raise
+        parts = {"": [folder]}
+        if part:
+            found = [child for child in list_dir(self.spark, folder) if child.startswith(f"{part}=")]
+            parts = {unquote(child.partition("=")[2]): [f"{folder}/{child}"] for child in found}
+        return {"schema": schema.jsonValue(), "parts": parts}
+
+    def open(self, entry: dict, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows of a staged or committed table, or of some of its parts."""
+        schema = T.StructType.fromJson(entry["schema"])
+        chosen = entry["parts"] if parts is None else [p for p in parts if p in entry["parts"]]
+        folders = [folder for p in chosen for folder in entry["parts"][p]]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace table ``name`` with ``df``; return the stored table."""
+        entry = self.stage(df, name)
+        self.commit({name: entry})
+        return self.open(entry)
+
+    def append(self, df: DataFrame, name: str) -> DataFrame:
+        """Add rows to a table, created when absent; return the added rows as stored."""
+        entry = self.stage(df, name)
+
+        def add(state: dict) -> None:
+            old = state["tables"].get(name, {"parts": {}})["parts"].get("", [])
+            state["tables"][name] = entry | {"parts": {"": old + entry["parts"][""]}}
+
+        self.commit(change=add)
+        return self.open(entry)
+
+    def parts(self, name: str) -> list[str]:
+        """The names of a table's parts; none if there is no such table."""
+        return list(self.state()[1]["tables"].get(name, {"parts": {}})["parts"])
+
+    def with_parts(self, name: str, entry: dict, replaced: Iterable[str]) -> dict:
+        """The table as it is, with the parts of ``entry`` in place of the ``replaced`` ones."""
+        old = self.state()[1]["tables"].get(name, {"parts": {}})["parts"]
+        gone = set(replaced)
+        return entry | {"parts": {p: f for p, f in old.items() if p not in gone} | entry["parts"]}
+
+    def exists(self, name: str) -> bool:
+        return name in self.state()[1]["tables"]
+
+    def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
+        tables = self.state()[1]["tables"]
+        if name not in tables:
+            raise ValueError(f"no table {name!r} in {self.root}")
+        return self.open(tables[name], parts)
 
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
-        return read_parquet_or_empty(self.spark, self.path(name), schema)
+        entry = self.state()[1]["tables"].get(name)
+        return self.open(entry) if entry else self.spark.createDataFrame([], schema)
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that the last commit doesn't name: earlier versions and writes that were stopped.
+
+        Nothing removes them on its own, since readers and snapshots may still use them.
+        """
+        named = {f for entry in self.state()[1]["tables"].values() for folders in entry["parts"].values() for f in folders}
+        used, unused, waiting = {"/".join(f.split("/")[:-1]) for f in named} | named, [], [self.path("data")]
+        while waiting:
+            folder = waiting.pop()
+            for child in list_dir(self.spark, folder):
+                path = f"{folder}/{child}"
+                if len(child) == 32 and all(c in "0123456789abcdef" for c in child):
+                    unused += [path] if qualified(self.spark, path) not in used else []
+                else:
+                    waiting.append(path)
+        return sorted(unused)
+
+
+def remove_staged(spark: SparkSession, entries: Iterable[dict]) -> None:
+    """Delete files that this run staged and didn't commit."""
+    for entry in entries:
+        for folders in entry["parts"].values():
+            for folder in folders:
+                remove_path(spark, folder)
 
 
 def checkpointed(df: DataFrame, store: "TableStore | None" = None, name: str | None = None) -> DataFrame:

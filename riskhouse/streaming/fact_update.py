@@ -1,27 +1,24 @@
 """Keep the incident fact current as incident versions arrive, without a full rebuild.
 
-Each micro-batch holds the events whose newest version changed (see
-:func:`riskhouse.streaming.versions.newest_versions`).  The stored fact and
-narrative tables are partitioned into hash buckets of the event id; a batch
-rewrites only the buckets it touches: the bucket's rows minus the changed events,
-plus the changed events' new rows.  An event whose newest version is undated is
-kept as a tombstone row (``_live`` false), so a bucket never has to be deleted.
-The small dimensions only gain members, appended after an anti join.  Replaying
-a batch gives the same tables, so the sink is idempotent.
+The newest version of each event, the fact and the narratives are stored by event month.  A
+micro-batch merges its versions into the months it touches and derives those months' fact and
+narratives anew; the small dimensions gain the members that are new.  All tables switch with one
+commit that carries the batch number, so readers never see a fact without its dimensions and a
+replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskhouse.operators import dimensions as dims
 from riskhouse.operators import staging
-from riskhouse.operators.fact import FACT_COLUMNS, fact_attacks
+from riskhouse.operators.fact import fact_attacks
+from riskhouse.plans.upserts import stage_by_month, upsert_versions
 from riskhouse.sources.tables import TableStore, checkpointed
-from riskhouse.streaming.versions import newest_versions
 
+VERSIONS = "raw/incident_versions"
 GROWING_DIMENSIONS = {
     "dim_country": ("country_id", dims.dim_country),
     "dim_attack": ("attack_id", dims.dim_attack),
@@ -33,95 +30,43 @@ GROWING_DIMENSIONS = {
 }
 
 
-def _bucket(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _upsert_buckets(store: TableStore, name: str, key: str, changed_keys: DataFrame, rows: DataFrame, buckets: int) -> None:
-    """Replace the touched buckets of table ``name``: old rows minus changed keys, plus ``rows``."""
-    incoming = rows.withColumn("_bucket", _bucket(key, buckets))
-    if store.exists(name):
-        touched = changed_keys.select(_bucket(key, buckets).alias("_bucket")).distinct()
-        current = store.read(name).join(F.broadcast(touched), "_bucket", "left_semi")
-        kept = current.join(changed_keys.select(key), key, "left_anti")
-        incoming = kept.unionByName(incoming)
-    incoming = checkpointed(incoming, store, f"work/{name}_batch")
-    incoming.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(
-        store.path(name)
-    )
-
-
-def default_buckets(spark: SparkSession) -> int:
-    """Buckets of the stored fact: the session's shuffle partition count, its sizing for wide data."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def apply_changed_versions(changed: DataFrame, annual_econ: DataFrame, store: TableStore, buckets: int) -> None:
-    """Upsert one batch of changed current versions into the stored fact and dimensions."""
-    versions = changed.withColumn("ingested_at", F.timestamp_micros("_arrived")).drop("_arrived")
-    stg = staging.stg_attacks(versions)
-    live = fact_attacks(stg, annual_econ).withColumn("_live", F.lit(True))
-    keys = versions.select(F.col("eventid").cast("bigint").alias("event_id")).distinct()
-    gone = keys.join(stg.select("event_id"), "event_id", "left_anti")
-    tombstones = gone.select(
-        *[F.lit(None).cast(live.schema[c].dataType).alias(c) if c != "event_id" else F.col(c) for c in FACT_COLUMNS],
-        F.lit(False).alias("_live"),
-    )
-    _upsert_buckets(store, "fact_attacks", "event_id", keys, live.unionByName(tombstones), buckets)
-    narrative = dims.dim_narrative(stg)
-    narrative_keys = keys.select(F.col("event_id").alias("original_event_id"))
-    narrative_gone = gone.select(
-        F.lit(None).cast("string").alias("narrative_id"),
-        F.col("event_id").alias("original_event_id"),
-        F.lit(None).cast("string").alias("incident_summary"),
-    )
-    _upsert_buckets(
-        store,
-        "dim_narrative",
-        "original_event_id",
-        narrative_keys,
-        narrative.withColumn("_live", F.lit(True)).unionByName(narrative_gone.withColumn("_live", F.lit(False))),
-        buckets,
-    )
-    for name, (key, build) in GROWING_DIMENSIONS.items():
-        members = build(stg)
+def update_fact(batch: DataFrame, batch_id: int, annual_econ: DataFrame, store: TableStore) -> None:
+    """Merge one batch of raw incident versions into the stored fact and its dimensions."""
+    done = store.note("fact_batch")
+    if done is not None and batch_id <= done:
+        return
+    merged = upsert_versions(store, VERSIONS, batch)
+    stg = checkpointed(staging.stg_attacks(merged.after), store, "work/touched_months")
+    changes = {
+        VERSIONS: merged.table,
+        "fact_attacks": stage_by_month(store, "fact_attacks", fact_attacks(stg, annual_econ), "event_id", merged.months),
+        "dim_narrative": stage_by_month(store, "dim_narrative", dims.dim_narrative(stg), "original_event_id", merged.months),
+    }
+    for name, (key, members_of) in GROWING_DIMENSIONS.items():
+        members = members_of(stg)
         if store.exists(name):
-            members = members.join(store.read(name).select(key), key, "left_anti")
-        members.write.mode("append").parquet(store.path(name))
+            stored = store.read(name)
+            members = stored.unionByName(members.join(stored.select(key), key, "left_anti"))
+        changes[name] = store.stage(members, name)
+    countries = store.open(changes["dim_country"])
+    changes["dim_economy"] = store.stage(dims.dim_economy(annual_econ, countries), "dim_economy")
+    store.commit(changes, {"fact_batch": batch_id})
 
 
 def start_fact_updates(
-    arrivals: DataFrame,
-    annual_econ: DataFrame,
-    store: TableStore,
-    checkpoint_path: str,
-    buckets: int | None = None,
-    until_caught_up: bool = True,
+    arrivals: DataFrame, annual_econ: DataFrame, store: TableStore, checkpoint_path: str, until_caught_up: bool = True
 ) -> StreamingQuery:
     """Start the upsert query over a streaming DataFrame of raw incident versions.
 
-    ``buckets`` fixes the stored tables' bucket count for their lifetime; by
-    default it is the session's shuffle partition count at first start.
+    ``annual_econ`` is the yearly index that facts refer to.  Progress lives under
+    ``checkpoint_path``, which belongs to one ``store``.
     """
-    buckets = buckets or default_buckets(arrivals.sparkSession)
     econ = checkpointed(annual_econ, store, "work/annual_economy")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Saved once: the batch feeds a dozen writes, and each would re-run the stateful plan.
-        apply_changed_versions(checkpointed(batch, store, "work/changed_batch"), econ, store, buckets)
-
     writer = (
-        newest_versions(arrivals)
-        .writeStream.outputMode("append")
-        .foreachBatch(upsert)
+        arrivals.writeStream.foreachBatch(lambda batch, batch_id: update_fact(batch, batch_id, econ, store))
         .option("checkpointLocation", checkpoint_path)
         .queryName("fact_updates")
     )
     if until_caught_up:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def current_fact(spark: SparkSession, store: TableStore) -> DataFrame:
-    """The maintained fact: live rows only, in the published column order."""
-    return store.read("fact_attacks").where(F.col("_live")).select(*FACT_COLUMNS)

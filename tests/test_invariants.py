@@ -29,7 +29,7 @@ def test_row_count_invariants(spark, sf001):
 
 def test_rerun_changes_nothing(spark, sf0001):
     first = {r.relation: r.row_count for r in jobs.warehouse_refresh(spark, sf0001).collect()}
-    store = TableStore.for_source(spark, sf0001, area="warehouse_refresh")
+    store = TableStore.for_source(spark, sf0001, area=jobs.WAREHOUSE)
     fact_before = sorted(map(repr, store.read("fact_attacks").collect()))
     second = {r.relation: r.row_count for r in jobs.warehouse_refresh(spark, sf0001).collect()}
     assert first == second

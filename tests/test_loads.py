@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskhouse import jobs
-from riskhouse.sources.incident_files import DELIVERY_COLUMNS, NULL_TOKENS, parse_deliveries
+from riskhouse.sources.incident_files import DELIVERY_COLUMNS, NULL_TOKENS, incident_objects, parse_deliveries
 from riskhouse.sources.price_feed import flatten_fetches
 from riskhouse.sources.tables import TableStore
 
@@ -153,3 +153,15 @@ def test_price_feed_load_fails_without_success(spark):
     )
     with pytest.raises(ValueError):
         jobs.load_price_index(failed, TableStore(spark, "/tmp/unused-store"))
+
+
+def test_incremental_load_ends_like_one_merge(spark, sf0001):
+    first = jobs.incremental_load(spark, sf0001).orderBy("quarter").collect()
+    store = TableStore.for_source(spark, sf0001, area="incremental_load")
+    stored, whole = store.read(jobs.MERGED_INCIDENTS_TABLE), jobs.incident_upsert(spark, sf0001)
+    key = ["eventid", "ingested_at"]
+    assert stored.select(key).exceptAll(whole.select(key)).count() == 0 and stored.count() == whole.count()
+    assert first[-1].stored_events == stored.count() and sum(r.new_events for r in first) > 0
+    assert sum(r.files for r in first) == incident_objects(jobs._raw(spark, sf0001).incident_files).count()
+    assert store.read("fact_attacks").count() > 0
+    assert jobs.incremental_load(spark, sf0001).orderBy("quarter").collect() == first

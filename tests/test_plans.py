@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from riskhouse import jobs
 from riskhouse.plans import snapshots as snap
 from riskhouse.plans.audit import AUDIT_TABLE, audit_append
 from riskhouse.plans.daily import run_daily_refresh
-from riskhouse.plans.warehouse import PUBLISHED, refresh_warehouse
+from riskhouse.plans.warehouse import FOREIGN_KEY_VIOLATIONS, PRIMARY_KEY_VIOLATIONS, PUBLISHED, WarehouseCheckError, check_keys, refresh_warehouse
 from riskhouse.sources.price_feed import flatten_latest
 from riskhouse.sources.tables import export_csv, RawTables, TableStore
 
@@ -72,7 +73,7 @@ def test_failed_refresh_keeps_published_tables(spark, sf0001):
     with pytest.raises(Exception):
         refresh_warehouse(raw.incidents.unionByName(bad), index, store).collect()
     assert {name: store.read(name).count() for name in PUBLISHED} == before
-    assert not os.listdir(store.path("_builds").replace("file:", ""))
+    assert not store.unused_folders()
 
 
 def test_snapshot_then_restore_is_identity(spark, sf0001):
@@ -141,9 +142,8 @@ def test_snapshot_reports_a_failing_table_and_saves_the_rest(spark):
 def test_failed_audit_write_is_reported_not_raised(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="riskhouse-audit-")
     store = TableStore(spark, folder)
-    os.makedirs(os.path.join(folder, "audit"))
-    with open(os.path.join(folder, "audit", "etl_audit_logs"), "w") as blocker:
-        blocker.write("a file where the log folder should be")
+    with open(os.path.join(folder, "data"), "w") as blocker:
+        blocker.write("a file where the data folder should be")
     runs = spark.read.parquet(os.path.join(sf0001, "task_runs.parquet")).limit(3)
     result = audit_append(runs, store)
     assert not result.written and result.error
@@ -168,3 +168,78 @@ def test_csv_export_keeps_padding(spark):
     folder = tempfile.mkdtemp(prefix="riskhouse-csv-")
     export_csv(spark.createDataFrame([(" Padded ",)], "name string"), f"{folder}/out")
     assert [r.value for r in spark.read.text(f"{folder}/out").collect()] == ["name", " Padded "]
+
+
+def test_tables_switch_together_or_not_at_all(spark):
+    store = _store(spark)
+    old, new = spark.createDataFrame([(1,)], "k int"), spark.createDataFrame([(2,)], "k int")
+    store.commit({name: store.stage(old, name) for name in ("a", "b")})
+    reader = store.read("a")
+    staged = {name: store.stage(new, name) for name in ("a", "b")}  # a stop here leaves the old tables
+    assert store.read("a").first().k == store.read("b").first().k == 1 and len(store.unused_folders()) == 2
+    store.commit(staged)
+    assert store.read("a").first().k == store.read("b").first().k == 2
+    assert reader.first().k == 1  # who reads the earlier version isn't disturbed
+
+
+def test_key_violations_block_publishing_and_are_stored_in_full(spark, sf0001):
+    raw, store = RawTables(spark, sf0001), _store(spark)
+    refresh_warehouse(raw.incidents, flatten_latest(raw.price_feed), store)
+    tables = {name: store.read(name) for name in PUBLISHED if name != "mart_risk_analysis"}
+    check_keys(tables, store)
+    # Made-up faults: attack types without their dimension rows, a target listed twice, a date without a key.
+    dates = tables["dim_date"]
+    faulty = tables | {
+        "dim_attack": tables["dim_attack"].limit(0),
+        "dim_target": tables["dim_target"].union(tables["dim_target"].limit(1)),
+        "dim_date": dates.union(dates.limit(1).withColumn("date_id", F.lit(None).cast(dates.schema["date_id"].dataType))),
+    }
+    before = store.state()[1]["tables"]["fact_attacks"]
+    with pytest.raises(WarehouseCheckError):
+        check_keys(faulty, store)
+    assert store.state()[1]["tables"]["fact_attacks"] == before
+    assert store.read(PRIMARY_KEY_VIOLATIONS).count() == 2
+    assert store.read(FOREIGN_KEY_VIOLATIONS).count() >= tables["dim_attack"].count()
+
+
+def test_unchanged_tables_are_saved_without_copies(spark):
+    store, rows = _store(spark), spark.createDataFrame([(1,), (2,)], "k int")
+    root = store.path("snapshots")
+    tables = {name: store.write(rows, name) for name in ("still", "moving")}
+    snap.table_snapshot(tables, root, "2024-01-07", store)
+    tables["moving"] = store.write(rows.limit(1), "moving")
+    assert [r.row_count for r in snap.table_snapshot(tables, root, "2024-01-14", store).collect()] == [2, 1]
+    assert os.listdir(f"{root}/2024-01-14/data/tables") == ["moving"]
+    snap.snapshot_restore(spark, root, "2024-01-07", ["still", "moving"], store, "objects", overwrite=True)
+    assert store.read("moving").count() == 2
+
+
+def test_a_damaged_snapshot_leaves_every_live_table(spark):
+    store, rows = _store(spark), spark.createDataFrame([(1,), (2,)], "k int")
+    root = store.path("snapshots")
+    snap.table_snapshot({"first": rows, "second": rows}, root, "2024-01-07")
+    for name in ("first", "second"):
+        store.write(rows.limit(1), name)
+    (damaged,) = TableStore(spark, f"{root}/2024-01-07").state()[1]["tables"]["second"]["parts"][""]
+    rows.limit(1).write.mode("overwrite").parquet(damaged)
+    with pytest.raises(ValueError):
+        snap.snapshot_restore(spark, root, "2024-01-07", ["first", "second"], store, "objects", overwrite=True)
+    assert store.read("first").count() == store.read("second").count() == 1 and len(store.unused_folders()) == 0
+
+
+def test_equal_objects_are_archived_once(spark):
+    root = _store(spark).root
+    day = dt.datetime(2024, 1, 1)
+    objects = spark.createDataFrame([("a", day, b"x"), ("b", day, b"x"), ("c", day, b"")], "object_key string, last_modified timestamp, content binary")
+    for ds in ("2024-01-07", "2024-01-14"):
+        got = {r.object_key: (r.size_bytes, bytes(r.content)) for r in snap.raw_snapshot(objects, root, ds).collect()}
+        assert got == {"a": (1, b"x"), "b": (1, b"x"), "c": (0, b"")}
+    assert TableStore(spark, f"{root}/{snap.CONTENTS}").read(snap.CONTENTS).count() == 2
+
+
+def test_appends_at_once_get_different_ids(spark, sf0001):
+    store = _store(spark)
+    runs = spark.read.parquet(os.path.join(sf0001, "task_runs.parquet")).limit(50)
+    with ThreadPoolExecutor(4) as pool:
+        assert all(result.written for result in pool.map(lambda _: audit_append(runs, store), range(4)))
+    assert sorted(r.log_id for r in store.read(AUDIT_TABLE).collect()) == list(range(1, 201))

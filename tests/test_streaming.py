@@ -7,12 +7,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from riskhouse.operators import staging
+from riskhouse.operators import dimensions, quality, staging
 from riskhouse.operators.fact import fact_attacks
 from riskhouse.schemas import INCIDENTS
 from riskhouse.sources.tables import TableStore
-from riskhouse.streaming.country_year import current_counts, start_country_year_counts
-from riskhouse.streaming.fact_update import current_fact, start_fact_updates
+from riskhouse.streaming.country_year import count_batch, current_counts, start_country_year_counts
+from riskhouse.streaming.fact_update import start_fact_updates, update_fact
 
 BASE = dict(
     region_txt="R", provstate=None, city="C", latitude=1.0, longitude=2.0, success=1,
@@ -49,52 +49,52 @@ def _stream(spark, landing):
     return spark.readStream.schema(INCIDENTS).option("maxFilesPerTrigger", 1).parquet(landing)
 
 
+def _counts(store):
+    return {(r.country_name, r.year): r.attack_count for r in current_counts(store).collect()}
+
+
 def test_counts_follow_corrections_and_ignore_late_versions(spark):
     landing, everything = _land(spark)
-    root = tempfile.mkdtemp(prefix="riskhouse-stream-")
-    start_country_year_counts(_stream(spark, landing), root + "/counts", root + "/ck").awaitTermination()
-    got = {(r.country_name, r.year): r.attack_count for r in current_counts(spark, root + "/counts").collect()}
+    store = TableStore(spark, tempfile.mkdtemp(prefix="riskhouse-stream-"))
+    start_country_year_counts(_stream(spark, landing), store, store.path("_ck")).awaitTermination()
+    got = _counts(store)
     assert got == {("Y", 2002): 1, ("Z", 2003): 1}
-    # A restart with nothing new changes nothing.
-    start_country_year_counts(_stream(spark, landing), root + "/counts", root + "/ck").awaitTermination()
-    again = {(r.country_name, r.year): r.attack_count for r in current_counts(spark, root + "/counts").collect()}
-    assert again == got
+    # A restart with nothing new changes nothing, and neither does a batch that comes again.
+    start_country_year_counts(_stream(spark, landing), store, store.path("_ck")).awaitTermination()
+    count_batch(everything, 1, store)
+    assert _counts(store) == got
+    # What lands later is counted from where the last run stopped.
+    spark.createDataFrame([_row(5, 2003, "Z", 20), _row(4, 2003, "X", 20)], INCIDENTS).write.mode("append").parquet(landing)
+    start_country_year_counts(_stream(spark, landing), store, store.path("_ck")).awaitTermination()
+    assert _counts(store) == {("Y", 2002): 1, ("Z", 2003): 1, ("X", 2003): 1}
 
 
 def test_fact_updates_equal_a_rebuild(spark):
     landing, everything = _land(spark)
     store = TableStore(spark, tempfile.mkdtemp(prefix="riskhouse-fact-"))
     econ = spark.createDataFrame([("Y", 2002, 101.0)], "country_name string, year bigint, property_index double")
-    start_fact_updates(_stream(spark, landing), econ, store, store.path("_ck"), buckets=4).awaitTermination()
-    got = current_fact(spark, store)
-    want = fact_attacks(staging.stg_attacks(everything), econ)
+    start_fact_updates(_stream(spark, landing), econ, store, store.path("_ck")).awaitTermination()
+    got, stg = store.read("fact_attacks"), staging.stg_attacks(everything)
+    want = fact_attacks(stg, econ)
+    assert got.columns == want.columns
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert sorted(r[0] for r in got.select("event_id").collect()) == [1, 3, 4]
     assert got.where((F.col("event_id") == 1) & F.col("economy_id").isNotNull()).count() == 1
-
-
-def test_newest_version_is_reduced_batch_by_batch():
-    """The batch-by-batch pick equals sorting all of a key's versions at once."""
-    import numpy as np
-    import pandas as pd
-
-    from riskhouse.streaming.versions import _newest
-
-    rng = np.random.default_rng(7)
-    for _ in range(200):
-        n = int(rng.integers(1, 40))
-        rows = pd.DataFrame(
-            {
-                "_arrived": rng.integers(0, 4, n),
-                "country_name": rng.choice(["A", "B", None], n),
-                "year": rng.integers(1990, 1993, n).astype(float),
-            }
-        )
-        rows.loc[rng.random(n) < 0.2, "year"] = np.nan
-        cuts = np.sort(rng.integers(0, n + 1, int(rng.integers(0, 4))))
-        chunks = [rows.iloc[a:b] for a, b in zip([0, *cuts], [*cuts, n])]
-        whole = rows.sort_values(["_arrived", "country_name", "year"], kind="stable", na_position="first").iloc[-1]
-        picked = _newest(iter(chunks))
-        assert picked["_arrived"] == whole["_arrived"]
-        assert picked["country_name"] == whole["country_name"] or (pd.isna(picked["country_name"]) and pd.isna(whole["country_name"]))
-        assert picked["year"] == whole["year"] or (pd.isna(picked["year"]) and pd.isna(whole["year"]))
+    # Each key of the fact has its parent, the economy included.
+    tables = {name: store.read(name) for name in quality.WAREHOUSE_PRIMARY_KEYS}
+    assert quality.foreign_key_check(tables).count() == 0 and quality.primary_key_check(tables).count() == 0
+    narratives = dimensions.dim_narrative(stg)
+    assert tables["dim_narrative"].exceptAll(narratives).count() == 0 and narratives.count() == 3
+
+
+def test_only_touched_months_are_written(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="riskhouse-months-"))
+    econ = spark.createDataFrame([], "country_name string, year bigint, property_index double")
+    month = 10**9
+    rows = [_row(200101 * month + 1, 2001, "X", 0), _row(200102 * month + 1, 2001, "X", 0)]
+    update_fact(spark.createDataFrame(rows, INCIDENTS), 0, econ, store)
+    before = store.state()[1]["tables"]["fact_attacks"]["parts"]
+    update_fact(spark.createDataFrame([_row(200102 * month + 1, 2001, "Y", 3)], INCIDENTS), 1, econ, store)
+    after = store.state()[1]["tables"]["fact_attacks"]["parts"]
+    assert before["200101"] == after["200101"] and before["200102"] != after["200102"]
+    assert store.read("fact_attacks").count() == 2
