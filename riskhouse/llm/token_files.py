@@ -15,17 +15,18 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskhouse.llm.text_hashes import blocks, span_hashes
 from riskhouse.llm.wavelet import WaveletMatrix
-from riskhouse.llm.word_table import encode_by_word, flat_ids, split_words
+from riskhouse.llm.word_table import IdTable, flat_ids, word_spans
 
 END_ID = 1
 SHARD_TOKENS = 4_000_000
-KNOWN_WORDS = 500_000  # words whose ids a worker keeps from batch to batch
 
-SHARDS = "first_doc long, doc_ids array<long>, doc_tokens array<long>, n_tokens long, ids binary"
+SHARDS = "shard long, doc_ids array<long>, doc_tokens array<long>, n_tokens long, ids binary"
 
 _FENCE = "\x01"  # a word of its own between the words of one call
 
@@ -38,7 +39,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
+        self.known = IdTable()
         self.closing = _closing_ids(self.library, json.loads(definition)["model"].get("end_of_word_suffix"))
         self.fence = self.library.encode(_FENCE, add_special_tokens=False).ids
         self.by_word = (
@@ -53,19 +54,23 @@ class WordTokenizer:
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Token counts of the texts, end ids included, and all ids in a row."""
         if self.by_word:
-            counts, ids = encode_by_word(split_words(texts), self._words)
+            parts = [self._by_word(body, bounds) for _, body, bounds in blocks(texts)]
+            counts, ids = (np.concatenate([p[i] for p in parts] or [np.zeros(0, np.int64)]) for i in (0, 1))
         else:
             counts, ids = flat_ids(x.ids for x in self.library.encode_batch_fast(texts.to_pylist(), add_special_tokens=False))
         return counts + 1, np.insert(ids, counts.cumsum(), END_ID)
 
-    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts = [self.known.get(word) for word in words]
-        new = [i for i, part in enumerate(parts) if part is None]
-        for i, part in zip(new, self._encode_apart([words[i] for i in new]), strict=True):
-            parts[i] = part
-        if len(self.known) < KNOWN_WORDS:
-            self.known.update((words[i], parts[i]) for i in new[: KNOWN_WORDS - len(self.known)])
-        return flat_ids(parts)
+    def _by_word(self, body: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        text, starts, ends, first = word_spans(body, bounds)
+
+        def encode(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            whole, spans = text.tobytes(), zip(starts[chosen].tolist(), ends[chosen].tolist())
+            return flat_ids(self._encode_apart([whole[start:end].decode() for start, end in spans]))
+
+        counts, at = self.known.lookup(span_hashes(text, starts, ends), encode)
+        after = np.concatenate([[0], counts.cumsum()])
+        ids = self.known.ids[np.repeat(at - after[:-1], counts) + np.arange(after[-1])]
+        return np.diff(after[first]), ids
 
     def _encode_apart(self, words: list[str]) -> list[list[int]]:
         """Ids of each word; a call takes many words."""
@@ -114,35 +119,40 @@ def token_shards(documents: DataFrame, tokenizer_path: str, shard_tokens: int =
     """One row per shard file; documents ascend by ``doc_id`` through the shards.
 
     NULL texts are empty and hold the end id alone.  A document is never split, so a
-    shard ends with the document that fills it.
+    shard ends with the document that fills it.  Documents with a NULL id come first, and
+    those that share an id stand side by side, each with its own tokens.  An empty table
+    has no shards.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
+        tokenizer, shard = _tokenizer(definition), TaskContext.get().partitionId() << 33
         for batch in batches:
             counts, ids = tokenizer.encode(batch.column("text"))
-            docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
             ends = counts.cumsum()
             cuts = np.flatnonzero(np.diff(ends // shard_tokens)) + 1
-            for at in np.split(np.arange(len(docs)), cuts):
-                if len(at):
-                    part = ids[ends[at[0]] - counts[at[0]] : ends[at[-1]]]
-                    yield pa.RecordBatch.from_pylist([{
-                        "first_doc": docs[at[0]],
-                        "doc_ids": docs[at],
-                        "doc_tokens": counts[at],
-                        "n_tokens": len(part),
-                        "ids": WaveletMatrix.build(part).to_bytes(),
-                    }], schema=_SHARDS)
+            for first, last in zip([0, *cuts], [*cuts, len(counts)]):
+                if last > first:
+                    part = ids[ends[first] - counts[first] : ends[last - 1]]
+                    docs = batch.column("doc_id").slice(first, last - first)
+                    columns = [
+                        pa.array([shard]),
+                        pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
+                        pa.array([counts[first:last]]),
+                        pa.array([len(part)]),
+                        pa.array([WaveletMatrix.build(part).to_bytes()]),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, schema=_SHARDS)
+                    shard += 1
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(write, SHARDS)
+    order = ["doc_id", F.xxhash64("text"), "text"]  # by the text too, so rows without an id spread over tasks
+    return texts.repartitionByRange(*order[:2]).sortWithinPartitions(*order).mapInArrow(write, SHARDS)
 
 
 _SHARDS = pa.schema([
-    ("first_doc", pa.int64()),
+    ("shard", pa.int64()),
     ("doc_ids", pa.list_(pa.int64())),
     ("doc_tokens", pa.list_(pa.int64())),
     ("n_tokens", pa.int64()),
@@ -153,22 +163,19 @@ _SHARDS = pa.schema([
 def read_token_digests(shards: DataFrame) -> DataFrame:
     """Per document of stored shards: ``doc_id``, ``start`` (ids before it in the whole
     corpus), ``n_tokens`` and ``ids_crc32``, all from the decoded files."""
-    before = Window.orderBy("first_doc", "last_doc").rowsBetween(Window.unboundedPreceding, -1)
-    ends = shards.select("first_doc", F.element_at("doc_ids", -1).alias("last_doc"), "n_tokens")
-    starts = ends.withColumn("shard_start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    placed = shards.withColumn("last_doc", F.element_at("doc_ids", -1)).join(
-        starts.drop("n_tokens"), ["first_doc", "last_doc"]
-    )
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = shards.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("shard_start"))
+    placed = shards.join(starts, "shard")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard in batch.to_pylist():
-                ids = memoryview(WaveletMatrix.from_bytes(shard["ids"]).all_ids().astype("<u4").tobytes())
-                counts = np.array(shard["doc_tokens"])
+            for i, ids in enumerate(batch.column("ids")):
+                ids = memoryview(WaveletMatrix.from_bytes(ids.as_buffer()).all_ids().astype("<u4", copy=False).view(np.uint8))
+                counts = batch.column("doc_tokens")[i].values.to_numpy()
                 ends = counts.cumsum()
                 crcs = [zlib.crc32(ids[4 * (end - n) : 4 * end]) for end, n in zip(ends.tolist(), counts.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shard["doc_ids"]), pa.array(shard["shard_start"] + ends - counts), pa.array(counts), pa.array(crcs)],
+                    [batch.column("doc_ids")[i].values, pa.array(batch.column("shard_start")[i].as_py() + ends - counts), pa.array(counts), pa.array(crcs, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 

@@ -9,6 +9,7 @@ into ids first.
 from __future__ import annotations
 
 import struct
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,25 @@ _BLOCK = 64  # bytes of a plane per rank sample
 
 
 class WaveletMatrix:
-    """``planes`` are packed bits, highest first; ``ones`` are 1-bits before each block."""
+    """``planes`` are packed bits, highest first."""
 
     def __init__(self, length: int, planes: list[np.ndarray]):
         self.length = length
         self.planes = planes
-        self.ones = [
+
+    @cached_property
+    def ones(self) -> list[np.ndarray]:
+        """The 1-bits of each plane before each block, made when first asked for."""
+        return [
             np.concatenate([[0], np.add.reduceat(np.bitwise_count(p), np.arange(0, len(p), _BLOCK), dtype=np.int64).cumsum()])
             if len(p)
             else np.zeros(1, np.int64)
-            for p in planes
+            for p in self.planes
         ]
-        self.zeros = [length - int(ones[-1]) for ones in self.ones]
+
+    @cached_property
+    def zeros(self) -> list[int]:
+        return [self.length - int(ones[-1]) for ones in self.ones]
 
     @classmethod
     def build(cls, ids: np.ndarray) -> "WaveletMatrix":
@@ -54,7 +62,7 @@ class WaveletMatrix:
         if magic != _MAGIC:
             raise ValueError("not a wavelet matrix file")
         size = -(-length // 8)
-        body = pa.decompress(file[_HEADER.size :], size * planes, codec="zstd", asbytes=True) if length else b""
+        body = pa.decompress(memoryview(file)[_HEADER.size :], size * planes, codec="zstd", asbytes=True) if length else b""
         return cls(length, [np.frombuffer(body, np.uint8, size, i * size) for i in range(planes)])
 
     def all_ids(self) -> np.ndarray:

@@ -43,28 +43,95 @@ def encode_by_word(
     return np.diff(bounds), out
 
 
-def split_words(texts: pa.StringArray) -> pa.ListArray:
-    """The words of each text for a tokenizer that ignores case and keeps stops apart from letters.
+class IdTable:
+    """Ids of words, kept from text to text, in flat arrays under the words' 64-bit hashes.
 
+    A full table starts anew, so its size is bounded and words that have become common since
+    are learned.
+    """
+
+    def __init__(self, words: int = 1_000_000):
+        self.words = words
+        self._clear(words)
+
+    def _clear(self, words: int) -> None:
+        slots = 1 << (2 * words).bit_length()
+        self.keys, self.entry = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
+        self.starts, self.lengths, self.used = np.zeros(words, np.int32), np.zeros(words, np.int32), 0
+        self.ids, self.n_ids = np.zeros(4 * words, np.int32), 0
+
+    def lookup(self, hashes: np.ndarray, encode: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """Counts and starts in ``ids`` of the words with these hashes.
+
+        ``encode`` gets positions in ``hashes`` of words not known yet, one of each, and returns
+        their lengths and ids as ``flat_ids`` does.
+        """
+        hashes = np.maximum(hashes, np.uint64(1))  # 0 marks a free slot
+        found = self._find(hashes)
+        missing = np.flatnonzero(found < 0)
+        if len(missing):
+            _, first = np.unique(hashes[missing], return_index=True)
+            if self.used + len(first) > len(self.starts):
+                missing = np.arange(len(hashes))
+                _, first = np.unique(hashes, return_index=True)
+                self._clear(max(self.words, len(first)))
+            self._add(hashes[missing[first]], *encode(missing[first]))
+            found[missing] = self._find(hashes[missing])
+        return self.lengths[found].astype(np.int64), self.starts[found]
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        last = np.uint64(len(self.keys) - 1)
+        slots, found = (hashes & last).astype(np.int64), np.full(len(hashes), -1, np.int32)
+        keys = self.keys[slots]
+        same = keys == hashes
+        found[same] = self.entry[slots[same]]
+        going = np.flatnonzero(~same & (keys != 0))
+        while len(going):
+            slots[going] = (slots[going] + 1) & int(last)
+            keys = self.keys[slots[going]]
+            same = keys == hashes[going]
+            found[going[same]] = self.entry[slots[going[same]]]
+            going = going[~same & (keys != 0)]
+        return found
+
+    def _add(self, hashes: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+        new = np.arange(self.used, self.used + len(hashes), dtype=np.int32)
+        if self.n_ids + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.n_ids], np.zeros(self.n_ids + len(ids), np.int32)])
+        self.ids[self.n_ids : self.n_ids + len(ids)] = ids
+        self.starts[new], self.lengths[new] = self.n_ids + lengths.cumsum() - lengths, lengths
+        self.used, self.n_ids = self.used + len(hashes), self.n_ids + len(ids)
+        last = len(self.keys) - 1
+        slots, going = (hashes & np.uint64(last)).astype(np.int64), np.arange(len(hashes))
+        while len(going):
+            free = going[self.keys[slots[going]] == 0]
+            self.keys[slots[free]] = hashes[free]  # where two want a slot, the last one gets it
+            got = free[self.keys[slots[free]] == hashes[free]]
+            self.entry[slots[got]] = new[got]
+            going = going[self.keys[slots[going]] != hashes[going]]
+            slots[going] = (slots[going] + 1) & last
+
+
+def word_spans(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of texts for a tokenizer that ignores case and keeps stops apart from letters.
+
+    Returns the texts' bytes, each word's start and end in them, and each text's first word.
     Words end at blanks and line ends, and before a stop that follows an ASCII letter.  A capital
     that begins a word is lowered, unless an accent might follow it.  So ``Word,`` and ``word``
     share an entry in the table of words.
     """
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    text = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].copy()
-    offsets = offsets - offsets[0]
-    solid = ~_BLANKS[text]
+    text = text.copy()
+    solid = np.zeros(len(text) + 1, bool)
+    solid[:-1] = ~_BLANKS[text]
     begins = np.ones(len(text) + 1, bool)  # what stands here is not joined to what is before it
-    begins[1:-1] = ~solid[:-1] | (_STOPS[text[1:]] & _LETTERS[text[:-1]])
+    begins[1:-1] = ~solid[:-2] | (_STOPS[text[1:]] & _LETTERS[text[:-1]])
     begins[offsets] = True
     capitals = begins[:-1] & (text >= ord("A")) & (text <= ord("Z"))
     capitals[:-1] &= text[1:] < 128
     text[capitals] |= 32
-    starts = np.flatnonzero(begins[:-1] & solid)
-    before = np.concatenate([[0], solid.cumsum()])  # bytes of words before each place
-    bounds = np.append(before[starts], before[-1]).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(text[solid]))
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, offsets), pa.int32()), words)
+    starts = np.flatnonzero(begins[:-1] & solid[:-1])
+    ends = np.flatnonzero(solid[:-1] & (begins[1:] | ~solid[1:])) + 1
+    return text, starts, ends, np.searchsorted(starts, offsets)
 
 
 def _bytes_in(characters: str) -> np.ndarray:
