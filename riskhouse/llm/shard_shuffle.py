@@ -19,11 +19,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskhouse.llm.hypergeometric import split_sample
 from riskhouse.llm.scratch import Scratch
 
 BLOCK_ROWS = 20_000
-# The hypergeometric generator takes fewer rows than this at once.
-WAVE_ROWS = 900_000_000
 _PLACE_BITS = 33  # monotonically_increasing_id: partition above, place in it below
 
 
@@ -50,7 +49,7 @@ def shuffle_into_shards(rows: DataFrame, key: str, shards: int, seed: int = 0, b
     index = F.col("place").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
     sent = (
         local.withColumn("source", source)
-        .join(F.broadcast(ends), "source")  # one row per input partition
+        .join(F.broadcast(ends), "source")  # one row per input partition, gathered above
         .withColumn("shard", F.size(F.filter("ends", lambda end: end <= index)))
         .withColumn("block", F.pmod(draw(1), F.lit(blocks)).cast("int"))
     )
@@ -64,23 +63,24 @@ def shuffle_into_shards(rows: DataFrame, key: str, shards: int, seed: int = 0, b
     return numbered.join(starts, ["shard", "block"]).select("row", "shard", (F.col("start") + F.col("nth")).alias("slot"))
 
 
-def communication_matrix(counts: Iterable[int], shards: int, seed: int) -> list[np.ndarray]:
+def communication_matrix(counts: Iterable[int], shards: int, seed: int) -> np.ndarray:
     """Rows that each partition sends to each shard, drawn as a uniform shuffle would.
 
-    Row sums are ``counts``; column sums differ by one at most.
+    Row sums are ``counts``; column sums differ by one at most.  The shards' room is split
+    between two halves of the partitions, then within each half, down to single ones.
     """
-    draw = np.random.default_rng(seed)
-    share = lambda n: (n + shards - 1 - np.arange(shards)) // shards
-    matrix, wave, total, done = [], [], 0, 0
-    counts = list(counts)
-    for i, n in enumerate(counts):
-        wave.append(n)
-        total += n
-        if i + 1 == len(counts) or total + counts[i + 1] - done > WAVE_ROWS:
-            room = share(total) - share(done)
-            for size in wave:
-                sent = draw.multivariate_hypergeometric(room, size, method="marginals")
-                room = room - sent
-                matrix.append(sent)
-            wave, done = [], total
+    counts = np.array(list(counts), np.int64)
+    draw, matrix = np.random.default_rng(seed), np.zeros((len(counts), shards), np.int64)
+
+    def deal(first: int, last: int, room: np.ndarray) -> None:
+        if last - first == 1:
+            matrix[first] = room
+            return
+        middle = (first + last) // 2
+        sent = split_sample(draw, room, int(counts[first:middle].sum()))
+        deal(first, middle, sent)
+        deal(middle, last, room - sent)
+
+    if len(counts):
+        deal(0, len(counts), (int(counts.sum()) + shards - 1 - np.arange(shards)) // shards)
     return matrix
