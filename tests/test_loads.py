@@ -165,3 +165,18 @@ def test_incremental_load_ends_like_one_merge(spark, sf0001):
     assert sum(r.files for r in first) == incident_objects(jobs._raw(spark, sf0001).incident_files).count()
     assert store.read("fact_attacks").count() > 0
     assert jobs.incremental_load(spark, sf0001).orderBy("quarter").collect() == first
+
+
+def test_one_object_is_parsed_in_pieces(spark):
+    """A made-up delivery with line breaks, quotes and the header's own text inside its fields."""
+    summaries = ["plain", 'said ""no""', "two\nlines", 'a ""quoted\n\nbreak"", eventid', "", "x" * 300, "last\n"]
+    lines = ["eventid,summary,iyear"] + [f'{i},"{summaries[i % 7]}",{1990 + i % 9}' for i in range(60)]
+    for ending, closing in (("\n", ""), ("\r\n", "\r\n")):
+        body = ending.join(lines).encode("latin-1") + closing.encode()
+        day = pd.Timestamp("2024-01-01").to_pydatetime()
+        rows = [("incidents/a.csv", day, body), ("incidents/empty.csv", day, b""), ("incidents/header.csv", day, b"eventid,summary\n"), ("incidents/none.csv", day, None)]
+        objects = spark.createDataFrame(rows, "object_key string, last_modified timestamp, content binary")
+        whole = sorted((r.eventid, r.summary or "", r.iyear) for r in parse_deliveries(objects).collect())
+        assert [r[0] for r in whole] == list(range(60)) and whole[3][1] == 'a "quoted\n\nbreak", eventid'
+        for piece_bytes in (50, 1000):
+            assert sorted((r.eventid, r.summary or "", r.iyear) for r in parse_deliveries(objects, piece_bytes).collect()) == whole
