@@ -1,9 +1,8 @@
 """A Spark session configured for these jobs.
 
 The settings are the ones the jobs rely on at scale: adaptive execution with
-skew-join splitting and partition coalescing, UTC session time, Arrow transfer
-for the grouped fits, and the RocksDB state store for the per-event streaming
-state.  Existing settings of a running session are kept.
+skew-join splitting and partition coalescing, UTC session time, and Arrow transfer
+for the model fits.  Existing settings of a running session are kept.
 """
 
 from __future__ import annotations
@@ -16,9 +15,6 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

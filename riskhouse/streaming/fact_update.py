@@ -9,6 +9,8 @@ replayed batch changes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +18,7 @@ from riskhouse.operators import dimensions as dims
 from riskhouse.operators import staging
 from riskhouse.operators.fact import fact_attacks
 from riskhouse.plans.upserts import stage_by_month, upsert_versions
+from riskhouse.plans.warehouse import CONCURRENT_WRITES
 from riskhouse.sources.tables import TableStore, checkpointed
 
 VERSIONS = "raw/incident_versions"
@@ -37,17 +40,23 @@ def update_fact(batch: DataFrame, batch_id: int, annual_econ: DataFrame, store:
         return
     merged = upsert_versions(store, VERSIONS, batch)
     stg = checkpointed(staging.stg_attacks(merged.after), store, "work/touched_months")
-    changes = {
-        VERSIONS: merged.table,
-        "fact_attacks": stage_by_month(store, "fact_attacks", fact_attacks(stg, annual_econ), "event_id", merged.months),
-        "dim_narrative": stage_by_month(store, "dim_narrative", dims.dim_narrative(stg), "original_event_id", merged.months),
-    }
-    for name, (key, members_of) in GROWING_DIMENSIONS.items():
+    months = merged.months
+
+    def with_new_members(name: str) -> dict:
+        key, members_of = GROWING_DIMENSIONS[name]
         members = members_of(stg)
         if store.exists(name):
             stored = store.read(name)
             members = stored.unionByName(members.join(stored.select(key), key, "left_anti"))
-        changes[name] = store.stage(members, name)
+        return store.stage(members, name)
+
+    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        staged = {name: pool.submit(with_new_members, name) for name in GROWING_DIMENSIONS}
+        fact = fact_attacks(stg, annual_econ)
+        staged["fact_attacks"] = pool.submit(stage_by_month, store, "fact_attacks", fact, "event_id", months)
+        narratives = dims.dim_narrative(stg)
+        staged["dim_narrative"] = pool.submit(stage_by_month, store, "dim_narrative", narratives, "original_event_id", months)
+        changes = {VERSIONS: merged.table} | {name: write.result() for name, write in staged.items()}
     countries = store.open(changes["dim_country"])
     changes["dim_economy"] = store.stage(dims.dim_economy(annual_econ, countries), "dim_economy")
     store.commit(changes, {"fact_batch": batch_id})
