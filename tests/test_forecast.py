@@ -219,3 +219,19 @@ def test_backtest_forecasts_from_earlier_years_only(spark, tmp_path):
     changed = _backtest(spark, tmp_path / "second", [*varied[:13][::-1], ("Testland", 2013, 900), ("Testland", 2014, 1)])
     assert changed["Testland", 2013].predicted_attacks == first["Testland", 2013].predicted_attacks
     assert changed["Testland", 2013].actual_attacks == 900
+
+
+def test_evaluation_stores_detail_and_summary(spark, tmp_path):
+    # Made-up countries: a constant one, which both models meet, and a varying one.
+    rows = [("Flat Land", y, 20) for y in range(2000, 2013)] + [("Testland", y, c) for y, c in zip(YEARS, COUNTS)]
+    counts = spark.createDataFrame(rows, "country_name string, year bigint, attack_count bigint")
+    store = TableStore(spark, str(tmp_path))
+    summary = {r.Model: r for r in jobs.evaluate_series(counts, store).collect()}
+    detail = {(r.Country, r.Model): r for r in store.read("model_evaluation_detail").collect()}
+    assert set(summary) == {"XGBoost", "Random Forest"} and len(detail) == 4
+    for model, row in summary.items():
+        flat, varied = detail["Flat Land", model], detail["Testland", model]
+        assert flat.MAE == pytest.approx(0, abs=1e-6) and varied.MAE > 0
+        assert row.MAE == pytest.approx((flat.MAE + varied.MAE) / 2) and row.RMSE == pytest.approx((flat.RMSE + varied.RMSE) / 2)
+    exported = spark.read.option("header", True).csv(store.path("reports", "model_evaluation_summary"))
+    assert {r.Model for r in exported.collect()} == set(summary)
