@@ -137,7 +137,9 @@ def _series_rows(rows: DataFrame, *fields: Column | str) -> DataFrame:
     yearly = rows.select("country_name", F.struct(F.col("year").cast("long").alias("year"), x, F.col("label").cast("double").alias("label"), *fields).alias("row"))
     gathered = yearly.groupBy("country_name").agg(F.sort_array(F.collect_list("row")).alias("rows"))
     names = yearly.schema["row"].dataType.names
-    return gathered.select("country_name", *[F.col(f"rows.{n}").alias(n) for n in names]).repartition(fitting_partitions(rows.sparkSession))
+    return gathered.select("country_name", *[F.col(f"rows.{n}").alias(n) for n in names]).repartition(
+        fitting_partitions(rows.sparkSession), "country_name"  # no shuffle where the series are spread by country already
+    )
 
 
 def holdout_accuracy(predictions: DataFrame) -> DataFrame:
@@ -222,7 +224,7 @@ def winner_forecasts(
     ahead = next_rows.select("country_name", F.array(*[F.col(f).cast("double") for f in FEATURES]).alias("next_x"))
     asked = ahead.join(winners.select("country_name", "model_used"), "country_name")
     rows = _series_rows(training_rows).join(asked, "country_name")
-    return rows.repartition(fitting_partitions(training_rows.sparkSession)).mapInPandas(refit, FORECAST_SCHEMA)
+    return rows.repartition(fitting_partitions(training_rows.sparkSession), "country_name").mapInPandas(refit, FORECAST_SCHEMA)
 
 
 def risk_predictions(winners: DataFrame, forecasts: DataFrame, next_rows: DataFrame) -> DataFrame:
