@@ -1,14 +1,15 @@
-"""Removing passages that repeat across documents, by hashes of windows of words.
+"""Removing passages that repeat across documents, found by content-defined chunks.
 
 A passage repeats if ``min_words`` words in a row, with what stands between them, are found
 at an earlier place: in a smaller document id, or before it in the same text.  The earliest
 copy stays; all others are cut from their first word to their last, whatever surrounds them.
 
-Hashing every such window of a corpus would make a row per word, so two steps find them:
-
-1. Of every ``min_words`` words, the phrase of half that length with the lowest hash is an
-   anchor.  Equal windows choose equal anchors, so each repeated window holds a repeated one.
-2. Only windows around repeated anchors are hashed and compared.
+1. A gear hash rolls over each text.  Words where it is lowest among their neighbours end a
+   chunk, so an insertion moves the ends near it and no others.
+2. Chunks are told apart by digest.  The ends in the middle of a passage depend on nothing
+   outside it, so all chunks there are repeated wherever the passage is.
+3. Windows of ``min_words`` words are hashed and compared only where that holds, which gives
+   the exact places to cut.
 """
 
 from __future__ import annotations
@@ -27,32 +28,39 @@ from riskhouse.llm.text_hashes import blocks, span_hashes, words
 MIN_WORDS = 50
 
 
+# The gear hash shifts by a byte's width, so eight bytes later a byte has left it.  These
+# can be the ends of four words, whose hashes depend on what stands before them.
+_GEAR_BYTES, _GEAR_WORDS = 8, 4
+_GEAR = np.random.default_rng(20_250_117).integers(1, 2**64, 256, dtype=np.uint64)
+
+
 def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Rows ``(doc, text, cuts)``: each input row as a struct, its remaining text and what
     was cut from it, as ``(start, length)`` in bytes of the UTF-8 text.
 
-    Every row stays, even one whose text is cut whole.  NULL texts stay NULL.  Rows that
-    repeat a ``doc_id`` and text count as one document, so they don't cut each other.
+    Every row stays, even one whose text is cut whole.  NULL texts stay NULL, and a NULL id
+    counts as the smallest.  Rows that repeat a ``doc_id`` and text count as one document, so
+    they don't cut each other.  ``min_words`` is 8 or more.
     """
     scratch = Scratch(documents.sparkSession, "repeated_passages")
     columns = [F.col(f"`{c}`") for c in documents.columns]
-    key = [F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key")]
-    rows = documents.select(*key, F.struct(*columns).alias("doc"))
-    texts = documents.where("text <> ''").select(*key, "text")
+    key = F.xxhash64("doc_id", "text").alias("text_key")
+    rows = documents.select(key, F.struct(*columns).alias("doc"))
+    texts = documents.where("text <> ''").select(F.col("doc_id").cast("long").alias("id"), key, "text")
 
-    found = scratch.save(texts.mapInArrow(lambda batches: _anchors(batches, min_words), _PLACES), "anchors")
-    anchors = scratch.save(_by_text(_repeated(found)), "repeated_anchors")
-    scratch.drop("anchors")
+    # Chunking anew for the count costs less than storing a row per chunk.
+    chunks = texts.mapInArrow(lambda batches: _chunks(batches, min_words), _PLACES)
+    repeated = scratch.save(_by_text(_repeated(chunks)), "repeated_chunks")
 
-    near = texts.join(anchors, ["id", "text_key"])
+    near = texts.join(repeated, "text_key")
     found = scratch.save(near.mapInArrow(lambda batches: _windows(batches, min_words), _PLACES), "windows")
     # A window that overlaps its own first copy, as in "la la la", would cut into it.
-    later = f"filter(places, nth -> id <> first.id or text_key <> first.text_key or nth >= first.nth + {min_words})"
+    later = f"filter(places, nth -> text_key <> first.text_key or nth >= first.nth + {min_words})"
     repeats = _repeated(found).withColumn("places", F.expr(later)).where("size(places) > 0")
     repeats = scratch.save(_by_text(repeats), "repeats")
-    scratch.drop("repeated_anchors", "windows")
+    scratch.drop("repeated_chunks", "windows")
 
-    marked = rows.join(repeats, ["id", "text_key"], "left").select("doc", "places")
+    marked = rows.join(repeats, "text_key", "left").select("doc", "places")
     schema = f"doc {marked.schema['doc'].dataType.simpleString()}, text string, cuts array<struct<start:long,length:long>>"
     return marked.mapInArrow(lambda batches: _cut(batches, min_words), schema)
 
@@ -70,23 +78,45 @@ def _repeated(found: DataFrame) -> DataFrame:
 
 def _by_text(found: DataFrame) -> DataFrame:
     places = F.array_distinct(F.flatten(F.collect_list("places")))
-    return found.groupBy("id", "text_key").agg(F.sort_array(places).alias("places"))
+    return found.groupBy("text_key").agg(F.sort_array(places).alias("places"))
+
+
+def _reach(min_words: int) -> int:
+    """Of how many words in a row one ends a chunk: two do so in the middle of each passage."""
+    return max(1, (min_words - _GEAR_WORDS + 2) // 4)
+
+
+def gear_hashes(body: np.ndarray, ends: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """The rolling hash at each word's end, begun anew with each text."""
+    hashes = np.zeros(len(ends), np.uint64)
+    for back in range(_GEAR_BYTES, 0, -1):
+        at = ends - back
+        gear = np.where(at >= text_starts, _GEAR[body[np.maximum(at, 0)]], np.uint64(0))
+        hashes = (hashes << np.uint64(8)) + gear
+    return hashes
+
+
+def chunk_ends(body: np.ndarray, bounds: np.ndarray, ends: np.ndarray, first: np.ndarray, min_words: int) -> np.ndarray:
+    """The words that end a chunk, in texts that are long enough to hold a passage."""
+    reach, counts = _reach(min_words), np.diff(first)
+    if len(ends) < min_words:
+        return np.zeros(0, np.int64)
+    hashes = gear_hashes(body, ends, np.repeat(bounds[:-1], counts))
+    lowest = _over_run(np.minimum, hashes, reach)
+    # Runs that go on into the next text choose nothing.
+    within = (_words_left(first) >= reach) & (np.repeat(counts, counts) >= min_words)
+    lowest[~within[: len(lowest)]] = 0
+    edge = np.zeros(reach - 1, np.uint64)
+    return np.flatnonzero(hashes == _over_run(np.maximum, np.concatenate([edge, lowest, edge]), reach))
 
 
-def anchor_phrases(body: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word and hash of every anchor of the texts in ``body``, and each text's first word."""
-    starts, ends, first = words(body, bounds)
-    if len(starts) < min_words:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), first
-    size = (min_words + 1) // 2
-    choices = min_words - size + 1  # phrases in a window
-    hashes = span_hashes(body, starts[: len(starts) - size + 1], ends[size - 1 :])
-    lowest = _over_run(np.minimum, hashes, choices)
-    # Windows that go on into the next text choose nothing.
-    lowest[_words_left(first)[: len(lowest)] < min_words] = 0
-    edge = np.zeros(choices - 1, np.uint64)
-    chosen = np.flatnonzero(hashes == _over_run(np.maximum, np.concatenate([edge, lowest, edge]), choices))
-    return chosen, hashes[chosen], first
+def _chunk_words(body: np.ndarray, bounds: np.ndarray, ends: np.ndarray, first: np.ndarray, min_words: int):
+    """Of each chunk, the word before it and its last word; and each text's first chunk."""
+    chosen = chunk_ends(body, bounds, ends, first, min_words)
+    text = np.searchsorted(first, chosen, side="right")
+    whole = text[1:] == text[:-1]
+    before, last = chosen[:-1][whole], chosen[1:][whole]
+    return before, last, np.searchsorted(before, first)
 
 
 def _over_run(extreme: Callable, values: np.ndarray, length: int) -> np.ndarray:
@@ -104,25 +134,32 @@ def _words_left(first: np.ndarray) -> np.ndarray:
     return np.repeat(first[1:], np.diff(first)) - np.arange(first[-1])
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, body, bounds in blocks(batch.column("text")):
-            yield _places(batch, rows, *anchor_phrases(body, bounds, min_words))
+            _, ends, first = words(body, bounds)
+            before, last, first_chunk = _chunk_words(body, bounds, ends, first, min_words)
+            digests = span_hashes(body, ends[before], ends[last])
+            yield _places(batch, rows, np.arange(len(before)), digests, first_chunk)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """All windows that hold one of the given anchors."""
-    before = min_words - (min_words + 1) // 2
+    """All windows in whose middle every chunk is one of the given, repeated ones."""
+    reach = _reach(min_words)
+    head, tail = _GEAR_WORDS + reach - 1, min_words - reach
     for batch in batches:
         for rows, body, bounds in blocks(batch.column("text")):
             starts, ends, first = words(body, bounds)
-            anchors = batch.column("places").slice(rows.start, rows.stop - rows.start)
-            own = np.repeat(first[:-1], pc.list_value_length(anchors).to_numpy(zero_copy_only=False))
-            at = own + anchors.flatten().to_numpy()
-            opened = np.bincount(np.maximum(at - before, own), minlength=len(starts) + 1)
-            closed = np.bincount(at + 1, minlength=len(starts) + 1)
-            inside = (opened - closed).cumsum()[:-1] > 0
-            chosen = np.flatnonzero(inside & (_words_left(first) >= min_words))
+            before, last, first_chunk = _chunk_words(body, bounds, ends, first, min_words)
+            given = batch.column("places").slice(rows.start, rows.stop - rows.start)
+            own = np.repeat(first_chunk[:-1], pc.list_value_length(given).to_numpy(zero_copy_only=False))
+            single = np.ones(len(before), bool)
+            single[own + given.flatten().to_numpy()] = False
+            # A chunk found once rules out the windows that have it in their middle.
+            opened, closed = np.maximum(last[single] - tail, 0), before[single] - head + 1
+            inside = closed > opened
+            ruled = np.bincount(opened[inside], minlength=len(starts) + 1) - np.bincount(closed[inside], minlength=len(starts) + 1)
+            chosen = np.flatnonzero((ruled.cumsum()[:-1] == 0) & (_words_left(first) >= min_words))
             yield _places(batch, rows, chosen, span_hashes(body, starts[chosen], ends[chosen + min_words - 1]), first)
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from riskhouse.llm.repeated_passages import anchor_phrases, remove_repeated_passages
+from riskhouse.llm import text_hashes
+from riskhouse.llm.repeated_passages import chunk_ends, remove_repeated_passages
 
 
 def words(seed, count):
@@ -58,8 +60,48 @@ def test_passages_within_one_text(spark):
     assert got[2].text.split() == ["la"] * 50
 
 
-def test_anchors_resist_insertions():
+def test_chunks_resist_insertions():
     tail = words(4, 400).encode()
-    bodies = [np.frombuffer(text, np.uint8) for text in (tail, b"new start, " + tail)]
-    plain, moved = [anchor_phrases(body, np.array([0, len(body)]), 50)[0] for body in bodies]
-    assert len(plain) > 10 and set(plain + 2) <= set(moved)
+    found = []
+    for text in (tail, b"new start, " + tail):
+        body, bounds = np.frombuffer(text, np.uint8), np.array([0, len(text)])
+        _, ends, first = text_hashes.words(body, bounds)
+        found.append(set(chunk_ends(body, bounds, ends, first, 50)))
+    plain, moved = found
+    assert len(plain) > 40 and len({end + 2 for end in plain} - moved) <= 2
+
+
+def brute_force(rows, min_words):
+    """The words left of each text when every window is compared with all before it."""
+    first, left = {}, {}
+    for doc, text in sorted(rows):
+        listed = text.split(" ")
+        cut = set()
+        for nth in range(len(listed) - min_words + 1):
+            place = first.setdefault(tuple(listed[nth : nth + min_words]), (doc, nth))
+            if place[0] != doc or nth >= place[1] + min_words:
+                cut.update(range(nth, nth + min_words))
+        left[doc] = [word for i, word in enumerate(listed) if i not in cut]
+    return left
+
+
+@pytest.mark.parametrize("min_words,letters", [(8, 2), (50, 1), (50, 6)])
+def test_equals_a_comparison_of_all_windows(spark, min_words, letters):
+    draw = np.random.default_rng(min_words + letters)
+    known = ["".join(map(chr, draw.integers(97, 123, letters))) for _ in range(40)]
+    source = draw.choice(known, 40 * min_words)
+    rows = []
+    for doc in range(150):  # runs of the source, of about a passage's length, between other words
+        text = []
+        for _ in range(4):
+            start, length = draw.integers(0, 38 * min_words), draw.integers(min_words // 2, 2 * min_words)
+            text += [*source[start : start + length], *draw.choice(known, draw.integers(0, 5))]
+        rows.append((doc, " ".join(text)))
+    got = {r.doc_id: r.text.split() for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), min_words).select("doc.doc_id", "text").collect()}
+    assert got == brute_force(rows, min_words)
+
+
+def test_null_ids_come_first(spark):
+    text = words(8, 60)
+    got = remove_repeated_passages(spark.createDataFrame([(1, text), (None, text)], "doc_id long, text string"))
+    assert {(r.doc_id, r.text) for r in got.select("doc.doc_id", "text").collect()} == {(None, text), (1, "")}
