@@ -8,7 +8,8 @@
    hub, the member that shares the most buckets, and every member is compared with it.
    This joins nearly all of a large group of copies at the cost of one check per member.
 4. Where the members around a hub still form several components, those outside the largest
-   are compared with all of them, in blocks of bounded size, so no candidate goes unchecked.
+   are compared with those of other components, in blocks of bounded size, so no candidate
+   goes unchecked.  A block reports only links that join components, never all its pairs.
 5. Every link is confirmed on the full shingle sets; linked nodes form the components.
 
 Candidates are missed only if no band agrees: at the default 24 bands of 5 slots, about
@@ -120,8 +121,8 @@ def _links_across(groups: DataFrame, grown: DataFrame, percent: int, scratch: Sc
     def side(own: str, other: str, only: str) -> DataFrame:
         # Read anew for each side, since the cogroup joins the two.
         rows = scratch.read("labelled").join(scratch.read("parted"), "hub").where(only).join(scratch.read("sets"), "node")
-        dealt = rows.select("hub", part(f"{own}_parts").alias(f"{own}_part"), every(f"{other}_parts").alias(f"{other}_part"), "node", "shingles")
-        return dealt.select(*block, "node", "shingles")
+        dealt = rows.select("hub", part(f"{own}_parts").alias(f"{own}_part"), every(f"{other}_parts").alias(f"{other}_part"), "component", "shingles")
+        return dealt.select(*block, "component", "shingles")
 
     members, queries = side("member", "query", "true"), side("query", "member", "component <> largest")
     links = members.groupBy(*block).cogroup(queries.groupBy(*block)).applyInPandas(
@@ -216,20 +217,35 @@ def _linked_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
 
 
 def _linked_blocks(members: pd.DataFrame, queries: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The fewest links that join all components of a block with near members."""
     if members.empty or queries.empty:
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
     sets = [np.frombuffer(s, np.uint64) for s in members["shingles"]]
     lengths = np.array([len(s) for s in sets])
-    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), lengths)
-    order = np.argsort(flat, kind="stable")
-    flat, owner = flat[order], owner[order]
-    nodes, found = members["node"].to_numpy(), []
-    for node, shingles in zip(queries["node"], queries["shingles"]):
-        asked = np.frombuffer(shingles, np.uint64)
-        low, high = np.searchsorted(flat, asked, "left"), np.searchsorted(flat, asked, "right")
-        hits = high - low
-        at = np.repeat(low - (hits.cumsum() - hits), hits) + np.arange(hits.sum())
-        common = np.bincount(owner[at], minlength=len(sets))
-        near = nodes[100 * common >= percent * (len(asked) + lengths - common)]
-        found.append(pd.DataFrame({"a": node, "b": near}))
-    return pd.concat(found, ignore_index=True).astype("int64")
+    shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), lengths)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owners = shingles[order], owners[order]
+    components = members["component"].to_numpy()
+    joined = components.copy()  # each member's component after the links found so far
+    found = []
+    for component, asking in queries.groupby("component")["shingles"]:
+        own = joined[components == component]
+        now = own[0] if len(own) else component
+        flat, owner = shingles, owners
+        if len(asking) > 1:
+            other = (joined != now)[owners]
+            flat, owner = shingles[other], owners[other]
+        for query in asking:
+            apart = joined != now
+            if not apart.any():
+                break
+            asked = np.frombuffer(query, np.uint64)
+            low, high = np.searchsorted(flat, asked, "left"), np.searchsorted(flat, asked, "right")
+            hits = high - low
+            at = np.repeat(low - (hits.cumsum() - hits), hits) + np.arange(hits.sum())
+            common = np.bincount(owner[at], minlength=len(sets))
+            near = apart & (100 * common >= percent * (len(asked) + lengths - common))
+            for linked in np.unique(joined[near]):
+                found.append((component, linked))
+                joined[joined == linked] = now
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 
-from riskhouse.llm.near_duplicates import near_duplicates, super_minhash
+from riskhouse.llm.near_duplicates import _linked_blocks, near_duplicates, super_minhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -53,3 +54,12 @@ def test_signature_estimates_similarity():
     signatures = super_minhash(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), 250)
     assert abs((signatures[0] == signatures[1]).mean() - 0.7) < 0.1
     assert (signatures[2] < np.iinfo(np.uint64).max).all()
+
+
+def test_blocks_report_one_link_per_pair_of_components():
+    draw = np.random.default_rng(3).integers(0, 2**63, 2000, dtype=np.uint64)
+    near = [np.sort(np.append(draw[:900], draw[900 + i])).tobytes() for i in range(80)]
+    far = np.sort(draw[1000:1900]).tobytes()
+    members = pd.DataFrame({"component": [1] * 40 + [41] * 40 + [99], "shingles": [*near, far]})
+    links = _linked_blocks(members, members[members["component"] != 1], 85)
+    assert links.to_numpy().tolist() == [[41, 1]]
