@@ -9,7 +9,7 @@ copy stays; all others are cut from their first word to their last, whatever sur
 2. Chunks are told apart by digest.  The ends in the middle of a passage depend on nothing
    outside it, so all chunks there are repeated wherever the passage is.
 3. Windows of ``min_words`` words are hashed and compared only where that holds, which gives
-   the exact places to cut.
+   the exact places to cut.  Copies of a whole earlier text are known without that.
 """
 
 from __future__ import annotations
@@ -48,17 +48,19 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     rows = documents.select(key, F.struct(*columns).alias("doc"))
     texts = documents.where("text <> ''").select(F.col("doc_id").cast("long").alias("id"), key, "text")
 
-    # Chunking anew for the count costs less than storing a row per chunk.
+    copies = scratch.save(_whole_copies(texts), "copies")
+    # Chunking anew for the count costs less than storing a row per chunk; so with windows.
     chunks = texts.mapInArrow(lambda batches: _chunks(batches, min_words), _PLACES)
-    repeated = scratch.save(_by_text(_repeated(chunks)), "repeated_chunks")
+    repeated = scratch.save(_by_text(_repeated(chunks)).join(copies, "text_key", "left_anti"), "repeated_chunks")
 
     near = texts.join(repeated, "text_key")
-    found = scratch.save(near.mapInArrow(lambda batches: _windows(batches, min_words), _PLACES), "windows")
+    found = near.mapInArrow(lambda batches: _windows(batches, min_words), _PLACES)
     # A window that overlaps its own first copy, as in "la la la", would cut into it.
     later = f"filter(places, nth -> text_key <> first.text_key or nth >= first.nth + {min_words})"
     repeats = _repeated(found).withColumn("places", F.expr(later)).where("size(places) > 0")
-    repeats = scratch.save(_by_text(repeats), "repeats")
-    scratch.drop("repeated_chunks", "windows")
+    whole = copies.select("text_key", F.array().cast("array<int>").alias("places"))
+    repeats = scratch.save(_by_text(repeats).union(whole), "repeats")
+    scratch.drop("repeated_chunks", "copies")
 
     marked = rows.join(repeats, "text_key", "left").select("doc", "places")
     schema = f"doc {marked.schema['doc'].dataType.simpleString()}, text string, cuts array<struct<start:long,length:long>>"
@@ -69,6 +71,13 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
 _PLACES = "id long, text_key long, places array<int>, digest long"
 
 
+def _whole_copies(texts: DataFrame) -> DataFrame:
+    """The keys of all texts that an earlier document holds whole."""
+    keys = texts.select("id", "text_key", F.xxhash64("text").alias("body"))
+    first = keys.groupBy("body").agg(F.min(F.struct("id", "text_key")).alias("first"), F.count("*").alias("rows"))
+    return keys.join(first.where("rows > 1"), "body").where("text_key <> first.text_key").select("text_key").distinct()
+
+
 def _repeated(found: DataFrame) -> DataFrame:
     """The places whose digest is found more than once, with the first of them."""
     first = F.min(F.struct("id", "text_key", F.element_at("places", 1).alias("nth"))).alias("first")
@@ -196,7 +205,12 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
 
 
 def passage_spans(body: bytes, windows: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """The byte spans to cut from one text, given the first words of its repeated windows."""
+    """The byte spans to cut from one text, given the first words of its repeated windows.
+
+    None given means that all are repeated.
+    """
     starts, ends, _ = words(np.frombuffer(body, np.uint8), np.array([0, len(body)]))
+    if not len(windows):
+        windows = np.arange(len(starts) - min_words + 1)
     runs = np.split(windows, np.flatnonzero(np.diff(windows) > min_words) + 1)
-    return [(int(starts[run[0]]), int(ends[run[-1] + min_words - 1])) for run in runs]
+    return [(int(starts[run[0]]), int(ends[run[-1] + min_words - 1])) for run in runs if len(run)]

@@ -40,6 +40,8 @@ def test_copies_and_repeated_rows(spark):
     got = cleaned(spark, [(1, text, 0), (1, text, 0), (2, text, 0)], "doc_id long, text string, repeats int")
     assert got[1].text == text and got[2].text == ""
     assert cleaned(spark, []) == {}
+    short = cleaned(spark, [(1, "two words"), (2, "two words"), (3, " "), (4, " ")])
+    assert [short[i].text for i in (1, 2, 3, 4)] == ["two words", "two words", " ", " "]
 
 
 def test_passages_are_measured_and_cut_exactly(spark):
