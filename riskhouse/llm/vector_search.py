@@ -2,8 +2,8 @@
 
 Equal vectors are one point of a graph, which carries the smallest ids that hold it; so
 thousands of copies neither clog a graph nor hide each other.  Points are dealt to shards
-of bounded size by a hash.  Queries are searched in blocks in every shard, and the best
-points of all shards are ranked again by their exact cosine in double precision.
+of bounded size by a hash.  Each graph goes to one task, where the queries pass it in blocks,
+and the best points of all shards are ranked again by their exact cosine in double precision.
 """
 
 from __future__ import annotations
@@ -59,8 +59,7 @@ def nearest_vectors(
     graphs = scratch.save(graphs.applyInPandas(_build, _GRAPH), "graphs")
     batches = questions.select(deal("question", blocks).alias("block"), "dim", "question", "v").groupBy("block", "dim")
     batches = scratch.save(batches.applyInPandas(_gather, "dim int, questions binary, asked binary"), "batches")
-    searches = batches.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(graphs, ["shard", "dim"])
-    found = searches.repartition("shard", "questions").mapInPandas(
+    found = _searches(graphs, batches, shards).mapInPandas(
         lambda frames: _search(frames, 2 * k + 2, beam), "question long, point long, cosine float"
     )
     best = Window.partitionBy("question").orderBy(F.desc("cosine"), "point")
@@ -83,6 +82,13 @@ def nearest_vectors(
     )
 
 
+def _searches(graphs: DataFrame, batches: DataFrame, shards: int) -> DataFrame:
+    """Each shard's graph, followed by all blocks of queries, in one partition."""
+    every_shard = batches.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    rows = graphs.unionByName(every_shard, allowMissingColumns=True)
+    return rows.repartition("shard", "dim").sortWithinPartitions("shard", "dim", F.col("points").isNull())
+
+
 def cosine(a: Column, b: Column) -> Column:
     """The cosine of two arrays of doubles."""
     dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, p: total + p)
@@ -118,13 +124,20 @@ def _gather(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _search(frames: Iterator[pd.DataFrame], keep: int, beam: int) -> Iterator[pd.DataFrame]:
+    shard = None
     for frame in frames:
         for row in frame.itertuples():
-            points, questions = np.frombuffer(row.points, np.int64), np.frombuffer(row.questions, np.int64)
-            vectors = np.frombuffer(row.vectors, np.float32).reshape(len(points), -1)
-            edges = np.frombuffer(row.edges, np.int32).reshape(len(points), -1)
+            if row.points is not None:
+                shard, start = (row.shard, row.dim), int(row.start)
+                points = np.frombuffer(row.points, np.int64)
+                vectors = np.frombuffer(row.vectors, np.float32).reshape(len(points), -1)
+                edges = np.frombuffer(row.edges, np.int32).reshape(len(points), -1)
+                continue
+            if (row.shard, row.dim) != shard:
+                continue  # the shard has no vectors of this length
+            questions = np.frombuffer(row.questions, np.int64)
             asked = np.frombuffer(row.asked, np.float32).reshape(len(questions), -1)
-            ids, cosines, _ = search_graph(vectors, edges, row.start, asked, beam)
+            ids, cosines, _ = search_graph(vectors, edges, start, asked, beam)
             ids, cosines = ids[:, :keep], cosines[:, :keep]
             some = ids >= 0
             yield pd.DataFrame({

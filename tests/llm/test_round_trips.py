@@ -89,6 +89,17 @@ def test_nearest_vectors_with_copies(spark):
     assert got[got.query_id == 150].vec_id.tolist() == [100, 101, 102, 103, 104]
 
 
+def test_each_graph_meets_all_query_blocks_in_one_task(spark):
+    graphs = spark.createDataFrame([(s, 8, b"p", b"v", b"e", 0) for s in range(3)], vector_search._GRAPH)
+    blocks = spark.createDataFrame([(8, bytes([b]), b"q") for b in range(5)], "dim int, questions binary, asked binary")
+    searches = vector_search._searches(graphs, blocks, 3)
+    assert "Broadcast" not in searches._jdf.queryExecution().executedPlan().toString()
+    parts = searches.rdd.glom().map(lambda rows: [(r.shard, r.points is not None) for r in rows]).collect()
+    for shard in range(3):
+        (met,) = [found for part in parts if (found := [graph for s, graph in part if s == shard])]
+        assert met == [True] + [False] * 5
+
+
 def test_word_ids_equal_the_library_for_odd_texts():
     """Made-up texts around what the table of words folds: capitals, accents, stops, control strings."""
     with open(path("word_bpe_49k.json"), encoding="utf-8") as file:
