@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Largest relation broadcast to every task; above it the join shuffles both sides.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ID_LIMIT = 4_000_000  # for a single column of whole numbers
 
 
 def broadcast_if_bounded(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

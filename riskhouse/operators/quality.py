@@ -107,6 +107,30 @@ def foreign_key_check(
     return counted.join(parents, ["child_table", "child_column", "key_value"], "left_anti")
 
 
+def keys_hold(
+    tables: dict[str, DataFrame],
+    keys: dict[str, str] = WAREHOUSE_PRIMARY_KEYS,
+    references: list[Reference] = WAREHOUSE_REFERENCES,
+) -> bool:
+    """Whether :func:`primary_key_check` and :func:`foreign_key_check` would find nothing.
+
+    Both are answered by one count per key, told apart by 16-byte digests, which take half the
+    room of the keys in the shuffle.
+    """
+    digest = lambda column: F.unhex(F.md5(F.col(column).cast("string"))).alias("digest")
+    owned = [
+        tables[name].select(F.lit(name).alias("table_name"), digest(key), F.lit(1).alias("owners"), F.lit(0).alias("uses"))
+        for name, key in keys.items()
+    ]
+    used = [
+        tables[r.child_table].where(F.col(r.child_column).isNotNull())
+        .select(F.lit(r.parent_table).alias("table_name"), digest(r.child_column), F.lit(0).alias("owners"), F.lit(1).alias("uses"))
+        for r in references
+    ]
+    counts = _union(owned + used).groupBy("table_name", "digest").agg(F.sum("owners").alias("owners"), F.max("uses").alias("uses"))
+    return counts.where("digest is null or owners <> 1").isEmpty()
+
+
 def incident_validation(incidents: DataFrame, min_year_exclusive: int = 1900) -> DataFrame:
     """Raw incident rows that repeat an event id or break a date, year or coordinate rule.
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskhouse.functions.sqltext import with_relations
+from riskhouse.operators.joins import BROADCAST_ID_LIMIT
+from riskhouse.sources.tables import TableStore, checkpointed
 
 # Feed country names that differ from incident naming, mapped exactly.
 INDEX_COUNTRY_ALIASES = {
@@ -31,6 +33,22 @@ def latest_versions(incidents: DataFrame, key: str = "eventid", version: str = "
     )
 
 
+def newest_versions(incidents: DataFrame, store: TableStore | None = None, key: str = "eventid") -> DataFrame:
+    """The rows of :func:`latest_versions`, for tables that are stored whole.
+
+    Most events have one row.  Only the others go through a shuffle, unless there are too many
+    of them to tell every task which they are.  ``incidents`` is read more than once.
+    """
+    several = incidents.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(key)
+    several = checkpointed(several.where(F.col(key).isNotNull()), store, "work/repeated_events")
+    if several.count() > BROADCAST_ID_LIMIT:
+        return latest_versions(incidents, key)
+    several = F.broadcast(several)
+    repeated = incidents.join(several, key, "left_semi").unionByName(incidents.where(F.col(key).isNull()))
+    single = incidents.where(F.col(key).isNotNull()).join(several, key, "left_anti")
+    return single.unionByName(latest_versions(repeated, key)).select(*incidents.columns)
+
+
 def stg_attacks(incidents: DataFrame, min_year_exclusive: int = 1900) -> DataFrame:
     """Current version of each incident dated after ``min_year_exclusive``, renamed.
 
@@ -38,8 +56,12 @@ def stg_attacks(incidents: DataFrame, min_year_exclusive: int = 1900) -> DataFra
     version is undated is absent even when an older version had a valid year.
     Missing casualty counts become 0; text is carried exactly.
     """
-    current = latest_versions(incidents).where(F.col("iyear") > min_year_exclusive)
-    return current.select(
+    return stage_current(latest_versions(incidents), min_year_exclusive)
+
+
+def stage_current(current: DataFrame, min_year_exclusive: int = 1900) -> DataFrame:
+    """:func:`stg_attacks` over incidents that have one row per event."""
+    return current.where(F.col("iyear") > min_year_exclusive).select(
         F.col("eventid").cast("bigint").alias("event_id"),
         F.col("iyear").cast("bigint").alias("year"),
         F.col("imonth").cast("bigint").alias("month"),

@@ -83,7 +83,7 @@ def refresh_warehouse(incidents: DataFrame, raw_index: DataFrame, store: TableSt
         return store.open(staged[name])
 
     try:
-        stg = stage(STAGED_INCIDENTS, staging.stg_attacks(incidents))
+        stg = stage(STAGED_INCIDENTS, staging.stage_current(staging.newest_versions(incidents, store)))
         stg_econ = stage(STAGED_INDEX, staging.stg_economy(raw_index))
         with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
             futures = {name: pool.submit(stage, name, df) for name, df in build_tables(stg, stg_econ).items()}
@@ -101,6 +101,8 @@ def refresh_warehouse(incidents: DataFrame, raw_index: DataFrame, store: TableSt
 
 def check_keys(tables: dict[str, DataFrame], store: TableStore) -> None:
     """Store all key violations of these tables, and fail if there are any."""
+    if quality.keys_hold(tables):
+        return
     found = {
         PRIMARY_KEY_VIOLATIONS: store.stage(quality.primary_key_check(tables), PRIMARY_KEY_VIOLATIONS),
         FOREIGN_KEY_VIOLATIONS: store.stage(quality.foreign_key_check(tables), FOREIGN_KEY_VIOLATIONS),

@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+# Hexadecimal keys and texts take about half the space that the default codec needs.
+COMPRESSION = "zstd"
+
 LAKE_DIR_CONF = "spark.riskhouse.lake.dir"
 
 
@@ -226,7 +229,7 @@ class TableStore:
         folder = qualified(self.spark, self.path("data", name, uuid.uuid4().hex))
         schema = df.drop(part).schema if part else df.schema
         try:
-            (df.write.partitionBy(part) if part else df.write).parquet(folder)
+            (df.write.partitionBy(part) if part else df.write).parquet(folder, compression=COMPRESSION)
         except Exception:
             remove_path(self.spark, folder)  # what a failed write leaves
             raise
@@ -265,10 +268,11 @@ class TableStore:
         return list(self.state()[1]["tables"].get(name, {"parts": {}})["parts"])
 
     def with_parts(self, name: str, entry: dict, replaced: Iterable[str]) -> dict:
-        """The table as it is, with the parts of ``entry`` in place of the ``replaced`` ones."""
+        """The table as it is without the ``replaced`` parts, and with the files of ``entry`` added."""
         old = self.state()[1]["tables"].get(name, {"parts": {}})["parts"]
         gone = set(replaced)
-        return entry | {"parts": {p: f for p, f in old.items() if p not in gone} | entry["parts"]}
+        kept = {p: f for p, f in old.items() if p not in gone}
+        return entry | {"parts": kept | {p: kept.get(p, []) + f for p, f in entry["parts"].items()}}
 
     def exists(self, name: str) -> bool:
         return name in self.state()[1]["tables"]
@@ -326,7 +330,7 @@ def checkpointed(df: DataFrame, store: "TableStore | None" = None, name: str | N
         folder = store.path("_saved", f"{name or 'rows'}-{uuid.uuid4().hex}")
     else:
         raise RuntimeError("set spark.checkpoint.dir or pass a table store to save into")
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=COMPRESSION)
     return spark.read.parquet(folder)
 
 
