@@ -394,18 +394,18 @@ def incident_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_deliveries(_raw(spark, source_dir).incident_files, _store(spark, source_dir, "incident_file_load"))
 
 
-def merge_incidents(incidents: DataFrame, deliveries: DataFrame) -> DataFrame:
+def merge_incidents(incidents: DataFrame, deliveries: DataFrame, store: TableStore | None = None) -> DataFrame:
     """The newest version of each event over the raw table and parsed deliveries."""
     columns = [f.name for f in INCIDENTS.fields]
     both = incidents.select(*columns).unionByName(deliveries.select(*columns))
-    return staging.latest_versions(both)
+    return staging.newest_versions(both, store)
 
 
 def incident_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the landed deliveries into the raw incident table (stored in the lake)."""
     raw = _raw(spark, source_dir)
     store = _store(spark, source_dir, "incident_upsert")
-    merged = merge_incidents(raw.incidents, load_deliveries(raw.incident_files, store))
+    merged = merge_incidents(raw.incidents, load_deliveries(raw.incident_files, store), store)
     return store.write(merged, MERGED_INCIDENTS_TABLE)
 
 
@@ -644,7 +644,7 @@ def snapshot_rollback(spark: SparkSession, source_dir: str, older: str | None =
         return {row.table_name: row.row_count for row in saved}
 
     before = publish_and_save(raw.incidents, older)
-    after = publish_and_save(merge_incidents(raw.incidents, load_deliveries(raw.incident_files, store)), newer)
+    after = publish_and_save(merge_incidents(raw.incidents, load_deliveries(raw.incident_files, store), store), newer)
     snap.snapshot_restore(spark, root, older, names, store, OBJECTS_TABLE, overwrite=True)
     rows = [(name, before[name], after[name], store.read(name).count()) for name in names]
     return spark.createDataFrame(rows, "table_name string, older_rows bigint, newer_rows bigint, live_rows bigint")

@@ -48,7 +48,7 @@ def run_daily_refresh(
         known = raw.incidents.select(*INCIDENTS.names)
         if store.exists(jobs.MERGED_INCIDENTS_TABLE):
             known = known.unionByName(store.read(jobs.MERGED_INCIDENTS_TABLE))
-        state["incidents"] = store.write(jobs.merge_incidents(known, state["deliveries"]), jobs.MERGED_INCIDENTS_TABLE)
+        state["incidents"] = store.write(jobs.merge_incidents(known, state["deliveries"], store), jobs.MERGED_INCIDENTS_TABLE)
 
     def build_warehouse():
         refresh_warehouse(state["incidents"], state["index"], store).collect()
