@@ -21,7 +21,7 @@ from riskhouse.operators.fact import fact_attacks as build_fact
 from riskhouse.plans import snapshots as snap
 from riskhouse.plans.audit import audit_append as append_audit
 from riskhouse.plans.daily import run_daily_refresh
-from riskhouse.plans.upserts import stage_by_month, upsert_versions
+from riskhouse.plans.upserts import event_month, stage_by_month, upsert_versions
 from riskhouse.plans.warehouse import PUBLISHED, STAGED_INCIDENTS, dashboard_reports, refresh_warehouse
 from riskhouse.schemas import INCIDENTS, PREDICTIONS
 from riskhouse.sources import price_feed as feed
@@ -423,16 +423,14 @@ def load_run(objects: DataFrame, run: str, store: TableStore) -> dict:
         return runs[run]
     delivered = checkpointed(parse_deliveries(objects).select(*INCIDENTS.names), store, "work/delivered")
     merged = upsert_versions(store, MERGED_INCIDENTS_TABLE, delivered)
-    before = merged.before.select("eventid", F.col("ingested_at").alias("stored_at"))
-    changed = merged.after.join(before, "eventid", "left").agg(
-        F.count_if(F.col("stored_at").isNull()).alias("new_events"),
-        F.count_if(F.col("ingested_at") > F.col("stored_at")).alias("replaced_events"),
-    ).first()
+    replaced = merged.replaced.count()
+    new = merged.arrived.count() - replaced
     record = {
         "files": incident_objects(objects).count(),
         "delivered_rows": delivered.count(),
-        **changed.asDict(),
-        "stored_events": store.note("stored_events") + changed.new_events,
+        "new_events": new,
+        "replaced_events": replaced,
+        "stored_events": store.note("stored_events") + new,
     }
     notes = {LOAD_RUNS: runs | {run: record}, "stored_events": record["stored_events"]}
     store.commit({MERGED_INCIDENTS_TABLE: merged.table}, notes)
@@ -444,7 +442,8 @@ def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     raw, store = _raw(spark, source_dir), _store(spark, source_dir, "incremental_load")
     inputs = raw.changed_at("incidents", "incident_files")
     if store.note("load_inputs") != inputs:
-        first = staging.latest_versions(raw.incidents.select(*INCIDENTS.names))
+        first = staging.newest_versions(raw.incidents.select(*INCIDENTS.names), store)
+        first = first.repartition(event_month("eventid"))
         table = stage_by_month(store, MERGED_INCIDENTS_TABLE, first, "eventid", store.parts(MERGED_INCIDENTS_TABLE))
         notes = {"load_inputs": inputs, LOAD_RUNS: {}, "stored_events": store.open(table).count()}
         store.commit({MERGED_INCIDENTS_TABLE: table}, notes)

@@ -1,18 +1,20 @@
 """Merging arriving incident versions into a stored table, month by month.
 
-An incident's id begins with the date of the event, so a delivery touches the months it reports
-on, and only those are read and written again.
+An incident's id begins with the date of the event.  New events are added as files of their
+month; a month is written again only when one of its stored events has a newer version.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskhouse.operators.staging import latest_versions
-from riskhouse.sources.tables import TableStore
+from riskhouse.operators.joins import BROADCAST_ID_LIMIT, broadcast_if_bounded
+from riskhouse.operators.staging import newest_versions
+from riskhouse.sources.tables import TableStore, checkpointed
 
 _MONTH_OF_ID = 10**9  # ids are yyyymmdd and seven more digits
 
@@ -23,17 +25,21 @@ def event_month(event_id: str) -> Column:
 
 @dataclass
 class Upsert:
-    """The rows of the touched months before and after, and the table ready to commit."""
+    """What a merge changes, and the table ready to commit."""
 
-    months: list[str]
-    before: DataFrame
-    after: DataFrame
+    months: list[str]  # written again; the others only gain rows
+    written: DataFrame  # the rows in new files: whole months, and new events
+    arrived: DataFrame  # the new events and newer versions
+    replaced: DataFrame  # the stored versions that give way to newer ones
     table: dict
 
 
-def stage_by_month(store: TableStore, name: str, df: DataFrame, event_id: str, months: list[str]) -> dict:
-    """Table ``name`` with these months replaced by the rows of ``df``, ready to commit."""
-    rows = df.withColumn("event_month", event_month(event_id)).repartition("event_month")
+def stage_by_month(store: TableStore, name: str, df: DataFrame, event_id: str, months: Iterable[str]) -> dict:
+    """Table ``name`` without these months and with the rows of ``df`` added, ready to commit.
+
+    Each task writes a file per month it has, so ``df`` should lie by month.
+    """
+    rows = df.withColumn("event_month", event_month(event_id))
     return store.with_parts(name, store.stage(rows, name, part="event_month"), months)
 
 
@@ -42,8 +48,25 @@ def upsert_versions(store: TableStore, name: str, versions: DataFrame) -> Upsert
 
     The same versions merged again, or older ones, change nothing.
     """
-    newest = latest_versions(versions)
-    months = [r[0] for r in newest.select(event_month("eventid")).distinct().collect()]
-    before = store.read(name, months) if store.exists(name) else newest.limit(0)
-    table = stage_by_month(store, name, latest_versions(before.unionByName(newest)), "eventid", months)
-    return Upsert(months, before, store.open(table, months), table)
+    newest = newest_versions(versions, store)
+    month = event_month("eventid")
+    stored, known = newest.limit(0), None
+    if store.exists(name):
+        touched = [r[0] for r in newest.select(month).distinct().collect()]
+        ids = broadcast_if_bounded(newest.select("eventid", F.col("ingested_at").alias("arrived_at")), BROADCAST_ID_LIMIT)
+        stored = store.read(name, touched)
+        newer = F.coalesce(F.col("arrived_at") > F.col("ingested_at"), F.col("arrived_at").isNotNull() & F.col("ingested_at").isNull())
+        known = checkpointed(stored.join(ids, "eventid").select("eventid", newer.alias("newer")), store, "work/known_events")
+    if known is None:
+        months, arrived, kept, replaced = [], newest, stored, stored
+    else:
+        outdated = broadcast_if_bounded(known.where("newer").select("eventid"), BROADCAST_ID_LIMIT)
+        unchanged = broadcast_if_bounded(known.where("not newer").select("eventid"), BROADCAST_ID_LIMIT)
+        months = [r[0] for r in known.where("newer").select(month).distinct().collect()]
+        arrived = newest.join(unchanged, "eventid", "left_anti")
+        kept = store.read(name, months).join(outdated, "eventid", "left_anti")
+        replaced = store.read(name, months).join(outdated, "eventid", "left_semi")
+    # Kept rows lie by month already.
+    by_month = arrived.withColumn("event_month", month).repartition("event_month")
+    staged = store.stage(kept.withColumn("event_month", month).unionByName(by_month), name, part="event_month")
+    return Upsert(months, store.open(staged), arrived, replaced, store.with_parts(name, staged, months))

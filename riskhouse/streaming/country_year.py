@@ -1,7 +1,7 @@
 """Located-incident counts per country and year, maintained as incident versions arrive.
 
 The newest version of each event is stored by event month.  A micro-batch merges its versions
-into the months it touches and adds the change in those months' counts to the stored counts;
+into them, and adds its events to the stored counts in place of the versions they replace;
 both are committed together with the batch number, so a replayed batch changes nothing.
 """
 
@@ -35,7 +35,7 @@ def count_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
     if done is not None and batch_id <= done:
         return
     merged = upsert_versions(store, VERSIONS, batch.select(*COUNTED_COLUMNS))
-    counts = located_counts(merged.after).union(located_counts(merged.before, -1))
+    counts = located_counts(merged.arrived).union(located_counts(merged.replaced, -1))
     if store.exists(COUNTS):
         counts = counts.union(store.read(COUNTS))
     counts = counts.groupBy("country_name", "year").agg(F.sum("attack_count").alias("attack_count")).where("attack_count > 0")

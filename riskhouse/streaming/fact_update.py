@@ -1,8 +1,8 @@
 """Keep the incident fact current as incident versions arrive, without a full rebuild.
 
 The newest version of each event, the fact and the narratives are stored by event month.  A
-micro-batch merges its versions into the months it touches and derives those months' fact and
-narratives anew; the small dimensions gain the members that are new.  All tables switch with one
+micro-batch merges its versions into them and derives the fact and narratives of the rows that
+this writes: new events, and months with a newer version.  The other dimensions gain the members that are new.  All tables switch with one
 commit that carries the batch number, so readers never see a fact without its dimensions and a
 replayed batch changes nothing.
 """
@@ -39,16 +39,15 @@ def update_fact(batch: DataFrame, batch_id: int, annual_econ: DataFrame, store:
     if done is not None and batch_id <= done:
         return
     merged = upsert_versions(store, VERSIONS, batch)
-    stg = checkpointed(staging.stg_attacks(merged.after), store, "work/touched_months")
+    stg = staging.stage_current(merged.written)
     months = merged.months
 
     def with_new_members(name: str) -> dict:
         key, members_of = GROWING_DIMENSIONS[name]
         members = members_of(stg)
         if store.exists(name):
-            stored = store.read(name)
-            members = stored.unionByName(members.join(stored.select(key), key, "left_anti"))
-        return store.stage(members, name)
+            members = members.join(store.read(name).select(key), key, "left_anti")
+        return store.with_parts(name, store.stage(members, name), [])
 
     with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
         staged = {name: pool.submit(with_new_members, name) for name in GROWING_DIMENSIONS}

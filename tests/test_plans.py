@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskhouse import jobs
+from riskhouse.operators import staging
 from riskhouse.plans import snapshots as snap
 from riskhouse.plans.audit import AUDIT_TABLE, audit_append
 from riskhouse.plans.daily import run_daily_refresh
+from riskhouse.plans.upserts import upsert_versions
 from riskhouse.plans.warehouse import FOREIGN_KEY_VIOLATIONS, PRIMARY_KEY_VIOLATIONS, PUBLISHED, WarehouseCheckError, check_keys, refresh_warehouse
 from riskhouse.sources.price_feed import flatten_latest
 from riskhouse.sources.tables import export_csv, RawTables, TableStore
@@ -243,3 +245,32 @@ def test_appends_at_once_get_different_ids(spark, sf0001):
     with ThreadPoolExecutor(4) as pool:
         assert all(result.written for result in pool.map(lambda _: audit_append(runs, store), range(4)))
     assert sorted(r.log_id for r in store.read(AUDIT_TABLE).collect()) == list(range(1, 201))
+
+
+def test_only_repeated_events_are_shuffled_whole(spark):
+    """Made-up versions: a copy, a correction, an event without a time, and rows without an id."""
+    rows = [(1, 1, "a"), (1, 1, "a"), (2, 1, "old"), (2, 5, "new"), (3, None, "c"), (None, 1, "x"), (None, 2, "y"), (4, 1, "d")]
+    versions = spark.createDataFrame(rows, "eventid long, ingested_at long, summary string")
+    newest = staging.newest_versions(versions)
+    assert _same(newest, staging.latest_versions(versions)) and newest.count() == 5
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(eventid") == 1 and "LeftAnti" in plan and "LeftSemi" in plan
+
+
+def test_new_events_leave_the_files_of_their_month(spark):
+    store, month = _store(spark), 200101 * 10**9
+    schema = "eventid long, ingested_at timestamp, summary string"
+    day = [dt.datetime(2020, 1, 1 + i) for i in range(3)]
+
+    def merge(*rows):
+        merged = upsert_versions(store, "t", spark.createDataFrame(rows, schema))
+        changed = merged.arrived.count(), merged.replaced.count()
+        store.commit({"t": merged.table})
+        return changed, set(store.state()[1]["tables"]["t"]["parts"]["200101"])
+
+    first, files = merge((month + 1, day[1], "a"))
+    second, more = merge((month + 2, day[1], "b"), (month + 1, day[0], "older"))
+    assert (first, second) == ((1, 0), (1, 0)) and files < more
+    third, rewritten = merge((month + 1, day[2], "newer"), (month + 2, day[1], "b"))
+    assert third == (1, 1) and not rewritten & more
+    assert sorted(r.summary for r in store.read("t").collect()) == ["b", "newer"]
