@@ -21,7 +21,7 @@ from riskhouse.operators.fact import fact_attacks as build_fact
 from riskhouse.plans import snapshots as snap
 from riskhouse.plans.audit import audit_append as append_audit
 from riskhouse.plans.daily import run_daily_refresh
-from riskhouse.plans.upserts import event_month, stage_by_month, upsert_versions
+from riskhouse.plans.upserts import append_versions
 from riskhouse.plans.warehouse import PUBLISHED, STAGED_INCIDENTS, dashboard_reports, refresh_warehouse
 from riskhouse.schemas import INCIDENTS, PREDICTIONS
 from riskhouse.sources import price_feed as feed
@@ -422,7 +422,7 @@ def load_run(objects: DataFrame, run: str, store: TableStore) -> dict:
     if run in runs:
         return runs[run]
     delivered = checkpointed(parse_deliveries(objects).select(*INCIDENTS.names), store, "work/delivered")
-    merged = upsert_versions(store, MERGED_INCIDENTS_TABLE, delivered)
+    merged = append_versions(store, MERGED_INCIDENTS_TABLE, delivered)
     replaced = merged.replaced.count()
     new = merged.arrived.count() - replaced
     record = {
@@ -442,9 +442,7 @@ def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     raw, store = _raw(spark, source_dir), _store(spark, source_dir, "incremental_load")
     inputs = raw.changed_at("incidents", "incident_files")
     if store.note("load_inputs") != inputs:
-        first = staging.newest_versions(raw.incidents.select(*INCIDENTS.names), store)
-        first = first.repartition(event_month("eventid"))
-        table = stage_by_month(store, MERGED_INCIDENTS_TABLE, first, "eventid", store.parts(MERGED_INCIDENTS_TABLE))
+        table = store.stage(staging.newest_versions(raw.incidents.select(*INCIDENTS.names), store), MERGED_INCIDENTS_TABLE)
         notes = {"load_inputs": inputs, LOAD_RUNS: {}, "stored_events": store.open(table).count()}
         store.commit({MERGED_INCIDENTS_TABLE: table}, notes)
     uploaded = F.concat_ws("-Q", F.year("last_modified").cast("string"), F.quarter("last_modified").cast("string"))

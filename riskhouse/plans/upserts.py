@@ -1,7 +1,10 @@
-"""Merging arriving incident versions into a stored table, month by month.
+"""Merging arriving incident versions into a stored table.
 
-An incident's id begins with the date of the event.  New events are added as files of their
-month; a month is written again only when one of its stored events has a newer version.
+:func:`append_versions` writes only what arrived, and lists the stored versions that give way to it.
+
+:func:`upsert_versions` is for tables that others are derived from month by month.  An incident's id
+begins with the date of the event.  New events are added as files of their month; a month is written
+again only when one of its stored events has a newer version.
 """
 
 from __future__ import annotations
@@ -43,6 +46,45 @@ def stage_by_month(store: TableStore, name: str, df: DataFrame, event_id: str, m
     return store.with_parts(name, store.stage(rows, name, part="event_month"), months)
 
 
+def _known_events(store: TableStore, stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """The stored version of each arriving event, and whether the arriving one is ``newer``."""
+    ids = broadcast_if_bounded(newest.select("eventid", F.col("ingested_at").alias("arrived_at")), BROADCAST_ID_LIMIT)
+    newer = F.coalesce(F.col("arrived_at") > F.col("ingested_at"), F.col("arrived_at").isNotNull() & F.col("ingested_at").isNull())
+    known = stored.select("eventid", "ingested_at").join(ids, "eventid")
+    return checkpointed(known.select("eventid", "ingested_at", newer.alias("newer")), store, "work/known_events")
+
+
+@dataclass
+class Appended:
+    """What :func:`append_versions` changes, and the table ready to commit."""
+
+    arrived: DataFrame  # the new events and newer versions
+    replaced: DataFrame  # the stored versions that give way to newer ones
+    table: dict
+
+
+def append_versions(store: TableStore, name: str, versions: DataFrame) -> Appended:
+    """The newest version of each event over table ``name`` and ``versions``; nothing is committed yet.
+
+    What is written grows with ``versions``, not with the table.  The same versions merged again,
+    or older ones, change nothing.
+    """
+    newest = newest_versions(versions, store)
+    if not store.exists(name):
+        added = store.stage(newest, name)
+        return Appended(store.open(added), newest.limit(0), store.with_changes(name, added))
+    stored = store.read(name)
+    known = _known_events(store, stored, newest)
+    unchanged = broadcast_if_bounded(known.where("not newer").select("eventid"), BROADCAST_ID_LIMIT)
+    added = store.stage(newest.join(unchanged, "eventid", "left_anti").select(*newest.columns), name)
+    outdated = known.where("newer").select("eventid", "ingested_at")
+    count = outdated.count()
+    gone = store.stage(outdated, f"{name}/replaced") | {"rows": count} if count else None
+    ids = outdated.select("eventid")
+    replaced = stored.join(F.broadcast(ids) if count <= BROADCAST_ID_LIMIT else ids, "eventid", "left_semi")
+    return Appended(store.open(added), replaced, store.with_changes(name, added, gone))
+
+
 def upsert_versions(store: TableStore, name: str, versions: DataFrame) -> Upsert:
     """The newest version of each event over table ``name`` and ``versions``; nothing is committed yet.
 
@@ -53,10 +95,8 @@ def upsert_versions(store: TableStore, name: str, versions: DataFrame) -> Upsert
     stored, known = newest.limit(0), None
     if store.exists(name):
         touched = [r[0] for r in newest.select(month).distinct().collect()]
-        ids = broadcast_if_bounded(newest.select("eventid", F.col("ingested_at").alias("arrived_at")), BROADCAST_ID_LIMIT)
         stored = store.read(name, touched)
-        newer = F.coalesce(F.col("arrived_at") > F.col("ingested_at"), F.col("arrived_at").isNotNull() & F.col("ingested_at").isNull())
-        known = checkpointed(stored.join(ids, "eventid").select("eventid", newer.alias("newer")), store, "work/known_events")
+        known = _known_events(store, stored, newest)
     if known is None:
         months, arrived, kept, replaced = [], newest, stored, stored
     else:

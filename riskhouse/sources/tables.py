@@ -16,11 +16,16 @@ from collections.abc import Callable, Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from riskhouse.operators.joins import BROADCAST_ID_LIMIT
+
 # Hexadecimal keys and texts take about half the space that the default codec needs.
 COMPRESSION = "zstd"
+# Stored tables are written once and read or copied often: ids are kept as differences, texts packed harder.
+FILE_FORMAT = {"parquet.writer.version": "v2", "parquet.compression.codec.zstd.level": 9}
 
 LAKE_DIR_CONF = "spark.riskhouse.lake.dir"
 
@@ -159,7 +164,8 @@ class TableStore:
 
     ``_commits/<number>`` lists the folders that make up every table from then on.  Data folders
     are new for each write, so readers of an earlier version are never disturbed.  A table is
-    one or more parts (months, for example), which can be replaced apart.
+    one or more parts (months, for example), which can be replaced apart.  It may also list rows
+    that are gone from it since, so that taking out a few doesn't write the others again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -229,7 +235,8 @@ class TableStore:
         folder = qualified(self.spark, self.path("data", name, uuid.uuid4().hex))
         schema = df.drop(part).schema if part else df.schema
         try:
-            (df.write.partitionBy(part) if part else df.write).parquet(folder, compression=COMPRESSION)
+            writer = df.write.options(**FILE_FORMAT)
+            (writer.partitionBy(part) if part else writer).parquet(folder, compression=COMPRESSION)
         except Exception:
             remove_path(self.spark, folder)  # what a failed write leaves
             raise
@@ -244,7 +251,10 @@ class TableStore:
         schema = T.StructType.fromJson(entry["schema"])
         chosen = entry["parts"] if parts is None else [p for p in parts if p in entry["parts"]]
         folders = [folder for p in chosen for folder in entry["parts"][p]]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        rows, gone = self.spark.read.schema(schema).parquet(*folders), entry.get("gone")
+        return _without(rows, self.open(gone), gone["rows"]) if gone else rows
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Replace table ``name`` with ``df``; return the stored table."""
@@ -263,6 +273,18 @@ class TableStore:
         self.commit(change=add)
         return self.open(entry)
 
+    def with_changes(self, name: str, added: dict, gone: dict | None = None) -> dict:
+        """The table as it is, with the files of ``added`` and without the rows that ``gone`` lists.
+
+        ``gone`` is a staged table of some of the columns and says how many ``rows`` it has.  No added
+        row may equal one of its rows in these columns.
+        """
+        entry = self.state()[1]["tables"].get(name, added | {"parts": {}})
+        if gone and (earlier := entry.get("gone")):
+            gone = gone | {"parts": _joined(earlier["parts"], gone["parts"]), "rows": earlier["rows"] + gone["rows"]}
+        changed = entry | {"parts": _joined(entry["parts"], added["parts"])}
+        return changed | {"gone": gone} if gone else changed
+
     def parts(self, name: str) -> list[str]:
         """The names of a table's parts; none if there is no such table."""
         return list(self.state()[1]["tables"].get(name, {"parts": {}})["parts"])
@@ -272,7 +294,7 @@ class TableStore:
         old = self.state()[1]["tables"].get(name, {"parts": {}})["parts"]
         gone = set(replaced)
         kept = {p: f for p, f in old.items() if p not in gone}
-        return entry | {"parts": kept | {p: kept.get(p, []) + f for p, f in entry["parts"].items()}}
+        return entry | {"parts": _joined(kept, entry["parts"])}
 
     def exists(self, name: str) -> bool:
         return name in self.state()[1]["tables"]
@@ -292,7 +314,9 @@ class TableStore:
 
         Nothing removes them on its own, since readers and snapshots may still use them.
         """
-        named = {f for entry in self.state()[1]["tables"].values() for folders in entry["parts"].values() for f in folders}
+        tables = self.state()[1]["tables"].values()
+        entries = [*tables, *(entry["gone"] for entry in tables if "gone" in entry)]
+        named = {f for entry in entries for folders in entry["parts"].values() for f in folders}
         used, unused, waiting = {"/".join(f.split("/")[:-1]) for f in named} | named, [], [self.path("data")]
         while waiting:
             folder = waiting.pop()
@@ -305,6 +329,17 @@ class TableStore:
         return sorted(unused)
 
 
+def _joined(parts: dict, added: dict) -> dict:
+    return parts | {p: parts.get(p, []) + folders for p, folders in added.items()}
+
+
+def _without(rows: DataFrame, gone: DataFrame, count: int) -> DataFrame:
+    """The rows that equal no row of ``gone`` in its columns."""
+    listed = gone.toDF(*(f"_gone_{c}" for c in gone.columns))
+    same = [F.col(c).eqNullSafe(F.col(f"_gone_{c}")) for c in gone.columns]
+    return rows.join(F.broadcast(listed) if count <= BROADCAST_ID_LIMIT else listed, same, "left_anti")
+
+
 def remove_staged(spark: SparkSession, entries: Iterable[dict]) -> None:
     """Delete files that this run staged and didn't commit."""
     for entry in entries:

@@ -15,7 +15,7 @@ from riskhouse.operators import staging
 from riskhouse.plans import snapshots as snap
 from riskhouse.plans.audit import AUDIT_TABLE, audit_append
 from riskhouse.plans.daily import run_daily_refresh
-from riskhouse.plans.upserts import upsert_versions
+from riskhouse.plans.upserts import append_versions, upsert_versions
 from riskhouse.plans.warehouse import FOREIGN_KEY_VIOLATIONS, PRIMARY_KEY_VIOLATIONS, PUBLISHED, WarehouseCheckError, check_keys, refresh_warehouse
 from riskhouse.sources.price_feed import flatten_latest
 from riskhouse.sources.tables import export_csv, RawTables, TableStore
@@ -274,3 +274,25 @@ def test_new_events_leave_the_files_of_their_month(spark):
     third, rewritten = merge((month + 1, day[2], "newer"), (month + 2, day[1], "b"))
     assert third == (1, 1) and not rewritten & more
     assert sorted(r.summary for r in store.read("t").collect()) == ["b", "newer"]
+
+
+def test_newer_versions_leave_all_stored_files(spark):
+    """Made-up versions: corrections, repeats, late ones, and one without a time."""
+    store, schema = _store(spark), "eventid long, ingested_at timestamp, summary string"
+    day = [dt.datetime(2020, 1, 1 + i) for i in range(4)]
+    batches = [
+        [(1, day[1], "a"), (2, None, "b"), (3, day[1], "c")],
+        [(1, day[2], "a2"), (2, day[1], "b2"), (3, day[0], "older"), (4, day[1], "d")],
+        [(1, day[1], "a"), (1, day[3], "a3"), (2, day[1], "b2"), (4, day[1], "d")],
+    ]
+    files, changes = set(), []
+    for rows in batches:
+        merged = append_versions(store, "t", spark.createDataFrame(rows, schema))
+        changes.append((merged.arrived.count(), sorted(r.summary for r in merged.replaced.collect())))
+        store.commit({"t": merged.table})
+        now = set(store.state()[1]["tables"]["t"]["parts"][""])
+        assert files < now
+        files = now
+    assert changes == [(3, []), (3, ["a", "b"]), (1, ["a2"])]
+    assert sorted(r.summary for r in store.read("t").collect()) == ["a3", "b2", "c", "d"]
+    assert not store.unused_folders()
