@@ -1,7 +1,7 @@
 """Located-incident counts per country and year, maintained as incident versions arrive.
 
-The newest version of each event is stored by event month.  A micro-batch merges its versions
-into them, and adds its events to the stored counts in place of the versions they replace;
+The newest version of each event is stored.  A micro-batch adds its versions to them, lists those
+that they replace, and adds its events to the stored counts in place of the versions they replace;
 both are committed together with the batch number, so a replayed batch changes nothing.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskhouse.plans.upserts import upsert_versions
+from riskhouse.plans.upserts import append_versions
 from riskhouse.sources.tables import TableStore
 
 COUNTS = "country_year_counts"
@@ -34,7 +34,7 @@ def count_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
     done = store.note("counted_batch")
     if done is not None and batch_id <= done:
         return
-    merged = upsert_versions(store, VERSIONS, batch.select(*COUNTED_COLUMNS))
+    merged = append_versions(store, VERSIONS, batch.select(*COUNTED_COLUMNS))
     counts = located_counts(merged.arrived).union(located_counts(merged.replaced, -1))
     if store.exists(COUNTS):
         counts = counts.union(store.read(COUNTS))

@@ -69,6 +69,15 @@ def test_counts_follow_corrections_and_ignore_late_versions(spark):
     assert _counts(store) == {("Y", 2002): 1, ("Z", 2003): 1, ("X", 2003): 1}
 
 
+def test_a_correction_leaves_the_counted_versions_as_stored(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="riskhouse-stream-"))
+    stored = lambda: set(store.state()[1]["tables"]["counted_versions"]["parts"].get("", []))
+    count_batch(spark.createDataFrame([_row(1, 2001, "X", 0), _row(2, 2001, "X", 0)], INCIDENTS), 0, store)
+    before = stored()
+    count_batch(spark.createDataFrame([_row(1, 2001, "Y", 3)], INCIDENTS), 1, store)
+    assert before and before < stored() and _counts(store) == {("X", 2001): 1, ("Y", 2001): 1}
+
+
 def test_fact_updates_equal_a_rebuild(spark):
     landing, everything = _land(spark)
     store = TableStore(spark, tempfile.mkdtemp(prefix="riskhouse-fact-"))
