@@ -112,23 +112,22 @@ def keys_hold(
     keys: dict[str, str] = WAREHOUSE_PRIMARY_KEYS,
     references: list[Reference] = WAREHOUSE_REFERENCES,
 ) -> bool:
-    """Whether :func:`primary_key_check` and :func:`foreign_key_check` would find nothing.
+    """Whether :func:`primary_key_check` and :func:`foreign_key_check` surely find nothing.
 
-    Both are answered by one count per key, told apart by 16-byte digests, which take half the
-    room of the keys in the shuffle.
+    Both are answered by one count per key, told apart by 64-bit hashes, which take a quarter of
+    the room of the keys in the shuffle.  Two keys of a table with the same hash count as a
+    repeated one, so the full checks have the last word when this is False.
     """
-    digest = lambda column: F.unhex(F.md5(F.col(column).cast("string"))).alias("digest")
-    owned = [
-        tables[name].select(F.lit(name).alias("table_name"), digest(key), F.lit(1).alias("owners"), F.lit(0).alias("uses"))
-        for name, key in keys.items()
-    ]
-    used = [
-        tables[r.child_table].where(F.col(r.child_column).isNotNull())
-        .select(F.lit(r.parent_table).alias("table_name"), digest(r.child_column), F.lit(0).alias("owners"), F.lit(1).alias("uses"))
-        for r in references
-    ]
-    counts = _union(owned + used).groupBy("table_name", "digest").agg(F.sum("owners").alias("owners"), F.max("uses").alias("uses"))
-    return counts.where("digest is null or owners <> 1").isEmpty()
+
+    def hashed(table: str, column: str, owner: str, owners: int) -> DataFrame:
+        key = F.col(column).cast("string")
+        return tables[table].select(
+            F.when(key.isNotNull(), F.xxhash64(F.lit(owner), key)).alias("key"), F.lit(owners).alias("owners")
+        )
+
+    owned = [hashed(name, key, name, 1) for name, key in keys.items()]
+    used = [hashed(r.child_table, r.child_column, r.parent_table, 0).where("key is not null") for r in references]
+    return _union(owned + used).groupBy("key").agg(F.sum("owners").alias("owners")).where("key is null or owners <> 1").isEmpty()
 
 
 def incident_validation(incidents: DataFrame, min_year_exclusive: int = 1900) -> DataFrame:

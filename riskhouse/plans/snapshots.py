@@ -2,7 +2,8 @@
 
 A backup folder holds one :class:`TableStore` per date.  A table that hasn't changed since another
 date's snapshot is not copied again: the new snapshot names the same files.  Landed objects are
-kept by the digest of their bytes, so equal bytes are stored once over all dates.
+kept by the digest of their bytes, so equal bytes are stored once over all dates.  Since files never
+change, a restored table names the snapshot's own files: keep a snapshot while live tables use it.
 
 Each snapshot, and each restore, becomes valid with one commit.
 """
@@ -65,6 +66,7 @@ def _saved_versions(spark: SparkSession, root: str) -> dict[tuple[str, str], dic
         for name, entry in TableStore(spark, f"{root}/{ds}").state()[1]["tables"].items():
             if entry.get("version"):
                 saved[name, entry["version"]] = entry
+            saved[name, json.dumps(entry["parts"])] = entry  # what a restored table looks like
     return saved
 
 
@@ -124,15 +126,18 @@ def snapshot_restore(
         asked = chosen + ([objects_table] if OBJECT_LIST in saved else [])
         if clashes := [name for name in asked if live.exists(name)]:
             raise ValueError(f"restore would replace live data {clashes}; pass overwrite=True")
-    staged: dict[str, dict] = {}
+    changes: dict[str, dict] = {}
+    staged: list[dict] = []
     results = [(name, "table", "missing", 0) for name in table_names if name not in saved]
     committed = False
     try:
         for name in chosen:
-            staged[name] = live.stage(backup.open(saved[name]), name)
-            rows = live.open(staged[name]).count()
+            table = backup.open(saved[name])
+            table.write.format("noop").mode("overwrite").save()  # reads every value, so damaged files fail here
+            rows = table.count()
             if rows != saved[name]["rows"]:
                 raise ValueError(f"snapshot {ds!r} of table {name!r} is damaged; no live table was touched")
+            changes[name] = {"schema": saved[name]["schema"], "parts": saved[name]["parts"]}
             results.append((name, "table", "restored", rows))
         restored = spark.createDataFrame(results, RESTORE_RESULT)
         if OBJECT_LIST in saved:
@@ -140,15 +145,16 @@ def snapshot_restore(
             back = archive.select("object_key", "last_modified", "size_bytes", "content")
             if live.exists(objects_table):
                 back = live.read(objects_table).join(back.select("object_key"), "object_key", "left_anti").unionByName(back)
-            staged[objects_table] = live.stage(back, objects_table)
+            changes[objects_table] = live.stage(back, objects_table)
+            staged.append(changes[objects_table])
             item = [F.col("object_key").alias("item"), F.lit("object").alias("kind"), F.lit("restored").alias("status")]
             restored = restored.unionByName(backup.read(OBJECT_LIST).select(*item, F.col("size_bytes").alias("amount")))
-        live.commit(dict(staged))
+        live.commit(changes)
         committed = True
         return restored
     finally:
         if not committed:
-            remove_staged(spark, staged.values())
+            remove_staged(spark, staged)
 
 
 def today(days_ago: int = 0) -> str:

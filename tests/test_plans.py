@@ -229,6 +229,18 @@ def test_a_damaged_snapshot_leaves_every_live_table(spark):
     assert store.read("first").count() == store.read("second").count() == 1 and len(store.unused_folders()) == 0
 
 
+def test_a_restore_copies_no_table(spark):
+    store, rows = _store(spark), spark.createDataFrame([(1, " a"), (2, None)], "k int, v string")
+    root = store.path("snapshots")
+    snap.table_snapshot({"t": store.write(rows, "t")}, root, "2024-01-07", store)
+    store.write(rows.limit(1), "t")
+    written = os.listdir(store.path("data", "t"))
+    snap.snapshot_restore(spark, root, "2024-01-07", ["t"], store, "objects", overwrite=True)
+    assert os.listdir(store.path("data", "t")) == written and _same(store.read("t"), rows)
+    assert snap.table_snapshot({"t": store.read("t")}, root, "2024-01-14", store).first().row_count == 2
+    assert not os.path.exists(f"{root}/2024-01-14/data")
+
+
 def test_equal_objects_are_archived_once(spark):
     root = _store(spark).root
     day = dt.datetime(2024, 1, 1)
