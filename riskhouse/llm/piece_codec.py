@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from riskhouse.llm.word_table import encode_by_word, flat_ids
 
 MARK = "▁"  # what the model reads for a blank
 _CUT = "\x00\x01\x02"  # put between marked words; a text that holds it is encoded whole
+BYTES_AT_ONCE = 16 << 20  # of text; encoding takes about ten times that
 _MARKED_WORD = re.compile(f"[ {MARK}]+[^ {MARK}]*")
 
 
@@ -68,7 +70,7 @@ def encode_texts(documents: DataFrame, model_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
-        for batch in batches:
+        for batch in chain.from_iterable(map(_bounded, batches)):
             counts, ids = codec.encode(batch.column("text"))
             offsets = np.concatenate([[0], counts.cumsum()]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -80,6 +82,13 @@ def encode_texts(documents: DataFrame, model_path: str) -> DataFrame:
     return texts.mapInArrow(encode, "doc_id long, ids array<int>")
 
 
+def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of about ``BYTES_AT_ONCE``, however long its texts are."""
+    ends = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64).cumsum()
+    cuts = [0, *(np.flatnonzero(np.diff(ends // BYTES_AT_ONCE)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+
+
 def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that the library decodes from them."""
     model = _read(model_path)

@@ -15,6 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 
+WORDS_AT_ONCE = 50_000
+
+
 def flat_ids(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """The lengths of id lists, and all their ids in a row."""
     encoded = list(encoded)
@@ -27,20 +30,25 @@ def encode_by_word(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Token counts of texts given as lists of words, and all their ids in a row.
 
-    ``encode`` gets the distinct words and returns their lengths and ids as ``flat_ids`` does.
+    ``encode`` gets distinct words and returns their lengths and ids as ``flat_ids`` does.  Words and
+    positions are taken some at a time, so that only the ids themselves are held for all of them.
     """
+    last_word = np.concatenate([[0], words_of.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64).cumsum()])
     table = words_of.flatten().dictionary_encode()
+    del words_of
     if isinstance(table, pa.ChunkedArray):
         table = table.combine_chunks()
-    lengths, ids = encode(table.dictionary.to_pylist())
-    at = table.indices.to_numpy()
+    distinct, at = table.dictionary, table.indices.to_numpy()
+    encoded = [encode(distinct.slice(i, WORDS_AT_ONCE).to_pylist()) for i in range(0, len(distinct), WORDS_AT_ONCE)]
+    lengths = np.concatenate([np.zeros(0, np.int64), *(some for some, _ in encoded)])
+    ids = np.concatenate([np.zeros(0, np.int32), *(some for _, some in encoded)])
     starts = lengths.cumsum() - lengths
-    counts = lengths[at]
-    ends = counts.cumsum()
-    out = ids[np.repeat(starts[at] - (ends - counts), counts) + np.arange(counts.sum())]
-    words = words_of.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    bounds = np.concatenate([[0], ends])[np.concatenate([[0], words.cumsum()])]
-    return np.diff(bounds), out
+    ends = np.concatenate([[0], lengths[at].cumsum()])
+    out = np.empty(ends[-1], np.int32)
+    for i in range(0, len(at), WORDS_AT_ONCE):
+        words, to = at[i : i + WORDS_AT_ONCE], ends[i : i + WORDS_AT_ONCE + 1]
+        out[to[0] : to[-1]] = ids[np.repeat(starts[words] - to[:-1], lengths[words]) + np.arange(to[0], to[-1])]
+    return np.diff(ends[last_word]), out
 
 
 class IdTable:

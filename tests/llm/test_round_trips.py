@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from riskhouse.llm import packing, piece_codec, quality_classifier, shard_shuffle, token_files, vector_search
 from riskhouse.llm.wavelet import WaveletMatrix
+from riskhouse.llm.word_table import encode_by_word
 
 TEXTS = ["", " ", "one", "two  words ", "▁a▁ b", "it's 42!\n\tÉtude <|endoftext|> x", "a\x01b \x01", "x" * 20_000, "same same same"]
 
@@ -33,6 +35,32 @@ def test_ids_equal_the_libraries():
     assert [x.tolist() for x in np.split(ids, counts.cumsum()[:-1])] == expected
 
 
+def test_joining_ids_takes_little_more_room_than_the_ids():
+    """Made-up texts of a thousand words each, with one or two ids a word."""
+    at = np.random.default_rng(2).integers(0, 500, 2_000_000, np.int32)
+    words = pa.DictionaryArray.from_arrays(pa.array(at), pa.array([f"w{i}" for i in range(500)])).dictionary_decode()
+    texts = pa.ListArray.from_arrays(pa.array(np.arange(0, len(at) + 1, 1000), pa.int32()), words)
+
+    def encode(distinct):
+        ids = [int(word[1:]) for word in distinct]
+        return np.array([1 + i % 2 for i in ids]), np.concatenate([[i] * (1 + i % 2) for i in ids]).astype(np.int32)
+
+    tracemalloc.start()
+    counts, ids = encode_by_word(texts, encode)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (ids == np.repeat(at, 1 + at % 2)).all() and (counts == (1 + at % 2).reshape(-1, 1000).sum(axis=1)).all()
+    assert peak < 6 * ids.nbytes
+
+
+def test_long_texts_are_encoded_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(piece_codec, "BYTES_AT_ONCE", 10)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array(["abcd", "", "x" * 35, "abcd", "abcd", "abcd"])], ["doc_id", "text"])
+    pieces = list(piece_codec._bounded(batch))
+    assert len(pieces) > 2 and pa.Table.from_batches(pieces).equals(pa.Table.from_batches([batch]))
+    assert [piece.num_rows for piece in piece_codec._bounded(batch.slice(0, 0))] == [0]
+
+
 def test_wavelet_matrix():
     for ids in (np.random.default_rng(1).integers(0, 300, 5000), np.zeros(9, int), np.zeros(0, int)):
         matrix = WaveletMatrix.from_bytes(WaveletMatrix.build(ids).to_bytes())
