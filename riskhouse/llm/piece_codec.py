@@ -23,7 +23,7 @@ from riskhouse.llm.word_table import encode_by_word, flat_ids
 
 MARK = "▁"  # what the model reads for a blank
 _CUT = "\x00\x01\x02"  # put between marked words; a text that holds it is encoded whole
-BYTES_AT_ONCE = 16 << 20  # of text; encoding takes about ten times that
+BYTES_AT_ONCE = 6 << 20  # of text; encoding takes many times that
 _MARKED_WORD = re.compile(f"[ {MARK}]+[^ {MARK}]*")
 
 
